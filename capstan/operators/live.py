@@ -342,5 +342,51 @@ def find_json_keys(captures: DataFrame, keys: list[str] | None = None,
     return find_keys_in_variants(docs, "v", keys)
 
 
+_KEY_SEARCH_SQL = """
+WITH RECURSIVE walk(capture_id, path, held, node) AS (
+  SELECT capture_id, CAST(array() AS array<int>), CAST(array() AS array<string>), {column}
+  FROM {docs}
+  WHERE schema_of_variant({column}) LIKE 'OBJECT%' OR schema_of_variant({column}) LIKE 'ARRAY%'
+  UNION ALL
+  SELECT w.capture_id, concat(w.path, array(e.pos)),
+         array_union(w.held, array_intersect(
+             coalesce(map_keys(try_variant_get(w.node, '$', 'map<string,variant>')), array()), {keys})),
+         e.value
+  FROM walk w, LATERAL variant_explode(w.node) AS e
+  WHERE schema_of_variant(e.value) LIKE 'OBJECT%' OR schema_of_variant(e.value) LIKE 'ARRAY%'
+),
+hits AS (
+  SELECT capture_id, path, k AS key, try_variant_get(node, '$', 'map<string,variant>')[k] AS value
+  FROM walk LATERAL VIEW explode({keys}) t AS k
+  WHERE schema_of_variant(node) LIKE 'OBJECT%' AND NOT array_contains(held, k)
+    AND array_contains(map_keys(try_variant_get(node, '$', 'map<string,variant>')), k)
+)
+SELECT capture_id, key, max_by(value, path) AS value FROM hits GROUP BY capture_id, key
+"""
+
+
 def find_keys_in_variants(docs: DataFrame, column: str, keys: list[str]) -> DataFrame:
-    raise NotImplementedError
+    """Deep key search over a variant column of ``(capture_id, <column>)`` rows.
+
+    A recursive query walks every document level by level, carrying only
+    objects and arrays, with each node's path of child positions.  Variant
+    objects store their fields in sorted key order, so a path compares exactly
+    like the search order: among the objects that hold a key and have no
+    ancestor holding it, the one with the largest path wins.  The walk runs
+    in parallel over all documents; only one row per (document, key) survives
+    the final aggregation.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000") == "1000000":
+        # Large documents exceed the default guard against runaway recursion.
+        spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    key_list = "array(" + ", ".join("'" + k.replace("\\", "\\\\").replace("'", "\\'") + "'" for k in keys) + ")"
+    found = spark.sql(_KEY_SEARCH_SQL.format(column=column, keys=key_list, docs="{docs}"),
+                      docs=docs.select("capture_id", column))
+    v = F.col("value")
+    return found.select(
+        "capture_id", "key",
+        F.when(F.schema_of_variant(v) == "STRING", J.get(v, "$", "string"))
+         .when(F.is_variant_null(v), F.lit(None).cast("string"))
+         .otherwise(F.to_json(v)).alias("value"),
+    )
