@@ -1,0 +1,24 @@
+"""The flagship run against an independent DuckDB formulation of the due rule."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from capstan.plans import live
+
+SQL = Path(live.__file__).with_name("sql") / "due_videos.sql"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_due_videos_matches_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW live_captures AS SELECT * FROM '{folder}/live_captures.parquet'")
+    expected = sorted(tuple(str(v) for v in r) for r in con.execute(SQL.read_text()).fetchall())
+    got = sorted(tuple(str(v) for v in r) for r in live.due_videos(spark, folder).collect())
+    assert got == expected
+    assert len(got) > 0
