@@ -6,7 +6,7 @@ facts come back to Spark:
 
 * the pager (first ``ul`` whose class is exactly ``list-unstyled``): how many
   ``li`` it holds and the ``href`` of the first anchor of its second-last ``li``;
-* the text of the first ``p`` whose class is ``text-lead``;
+* the text of the first ``p`` whose classes include ``text-lead``;
 * the ``href`` of every anchor whose class is exactly the listing class,
   resolved against the page URL;
 * the ``content`` of the first listing-data ``meta`` tag.
@@ -58,7 +58,7 @@ class _PageScanner(HTMLParser):
             if self.anchor_class is not None and a.get("class") == self.anchor_class and "href" in a:
                 self.anchors.append(a.get("href") or "")
         elif tag == "p":
-            if self.lead_state == "before" and a.get("class") == LEAD_CLASS:
+            if self.lead_state == "before" and LEAD_CLASS in (a.get("class") or "").split():
                 self.lead_state, self.lead_depth = "inside", 1
             elif self.lead_state == "inside":
                 self.lead_depth += 1

@@ -16,6 +16,7 @@ from pyspark.sql.functions import pandas_udf
 
 from capstan.functions import html as html_scan
 from capstan.functions import json as J
+from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, first_delivery_rows
 from capstan.functions.html import LISTING_ANCHOR_CLASS, PAGE_FACTS_SCHEMA, scan_page
 
 # The page scanner travels with the UDF, so executors need only the standard
@@ -41,6 +42,7 @@ def page_facts(captures: DataFrame, kind: str, anchor_class: str | None = LISTIN
     return pages.select(
         "capture_id", "url", "captured_at", "search",
         _facts_udf(anchor_class)(F.col("body"), F.col("url")).alias("f"),
+        delivery_order(captures),
     )
 
 
@@ -58,9 +60,9 @@ def search_page_counts(captures: DataFrame, facts: DataFrame | None = None) -> D
     and 1 otherwise.
     """
     facts = facts if facts is not None else page_facts(captures, LISTING_SEARCH, None)
-    return facts.select(
-        "capture_id", "url", "search", _last_page(F.col("f")).cast("int").alias("last_page")
-    ).dropDuplicates(["capture_id"])
+    return first_delivery(facts.select(
+        "capture_id", "url", "search", _last_page(F.col("f")).cast("int").alias("last_page"), DELIVERY
+    ))
 
 
 def has_query_param(url: Column, name: str) -> Column:
@@ -83,11 +85,11 @@ def search_page_requests(counts: DataFrame) -> DataFrame:
 def listing_link_rows(captures: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Resolved listing links of every search page, with the capture time."""
     facts = facts if facts is not None else page_facts(captures, LISTING_SEARCH)
-    return facts.select(
-        "capture_id", "captured_at", F.posexplode(F.col("f.links")).alias("pos", "link")
-    ).select("capture_id", F.col("pos").cast("int").alias("pos"), "link", "captured_at").dropDuplicates(
-        ["capture_id", "pos"]
+    links = facts.select(
+        "capture_id", "captured_at", F.posexplode_outer(F.col("f.links")).alias("pos", "link"), DELIVERY
     )
+    return first_delivery_rows(links).filter(F.col("pos").isNotNull()).select(
+        "capture_id", F.col("pos").cast("int").alias("pos"), "link", "captured_at")
 
 
 def listing_links(captures: DataFrame) -> DataFrame:
@@ -135,16 +137,17 @@ def listing_rows(captures: DataFrame) -> DataFrame:
     """
     facts = page_facts(captures, LISTING, None).select(
         "capture_id", "url", "captured_at", F.col("f.meta_found").alias("found"),
-        J.parse(F.col("f.meta_content")).alias("v"),
+        J.parse(F.col("f.meta_content")).alias("v"), DELIVERY,
     )
     status = (F.when(~F.col("found"), F.lit(UNAVAILABLE))
               .when(F.col("v").isNull(), F.lit(MALFORMED)).otherwise(F.lit(OK)))
-    return facts.withColumn("status", status).select(
+    typed = facts.withColumn("status", status).select(
         "capture_id", "url", "captured_at",
         *[F.when(F.col("status") == OK, J.get("v", path, t)).alias(name) for name, path, t in LISTING_FIELDS],
         F.lit(None).cast("string").alias("response_rate"),
-        "status",
-    ).dropDuplicates(["capture_id"])
+        "status", DELIVERY,
+    )
+    return first_delivery(typed)
 
 
 # The feed's column order.

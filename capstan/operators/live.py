@@ -6,10 +6,10 @@ and a ``status``: ``ok``, ``unavailable`` (a page or response saying the video
 is gone) or ``malformed`` (a body that cannot be read).
 
 Every ``*_rows`` function is a pure per-row projection: no shuffle, and a
-capture delivered twice gives its rows twice.  The public projections drop
-repeated deliveries after projecting, so only the small typed rows are
-shuffled, never the raw bodies.  Jobs whose result does not change under
-repeats (maxima, minima, flags) use the ``*_rows`` form and save that shuffle.
+capture delivered twice gives its rows twice, each carrying its delivery order
+(``capstan.functions.delivery``).  The public projections keep the first
+delivery of each capture after projecting, so only the small typed rows are
+shuffled, never the raw bodies.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from capstan.functions import json as J
 from capstan.functions import pages as P
+from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, first_delivery_rows
 from capstan.functions.values import flag, number, whole_number
 
 LIVE_MAP = "live_map"
@@ -31,7 +32,8 @@ OK, UNAVAILABLE, MALFORMED = "ok", "unavailable", "malformed"
 
 
 def _of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
-    return captures.filter(F.col("kind").isin(*kinds))
+    """Captures of the given kinds, with their delivery order attached."""
+    return captures.filter(F.col("kind").isin(*kinds)).withColumn(DELIVERY, delivery_order(captures))
 
 
 def _when_ok(status: Column, value: Column) -> Column:
@@ -54,22 +56,16 @@ def parsed_live_maps(captures: DataFrame) -> DataFrame:
     return _of_kind(captures, LIVE_MAP).select(
         "capture_id", "capture_date", F.col("captured_at").alias("r_time"),
         F.col("level").alias("row_level"),
-        J.parse(J.after_guard("body")).alias("v"),
+        J.parse(J.after_guard("body")).alias("v"), DELIVERY,
     )
 
 
-def live_snapshot_rows(captures: DataFrame) -> DataFrame:
-    """One row per element of ``payload.streams`` of each live-map capture.
-
-    A body that does not parse gives one ``malformed`` row with NULL ``pos``; a
-    map without streams gives no row; a stream without ``videoID`` is
-    ``malformed``.
-    """
+def _snapshot_candidates(captures: DataFrame) -> DataFrame:
+    """Stream rows plus one ``_marker`` row per parsed map without streams, so
+    that such a map still takes part in choosing a capture's delivery."""
     maps = parsed_live_maps(captures)
     streams = F.when(F.col("v").isNotNull(), J.get("v", "$.payload.streams", "array<variant>"))
-    exploded = maps.select("*", F.posexplode_outer(streams).alias("pos", "s")).filter(
-        F.col("pos").isNotNull() | F.col("v").isNull()
-    )
+    exploded = maps.select("*", F.posexplode_outer(streams).alias("pos", "s"))
     s = "s"
     video_id = J.get(s, "$.videoID", "string")
     status = F.when(F.col("v").isNull() | video_id.isNull(), F.lit(MALFORMED)).otherwise(F.lit(OK))
@@ -93,12 +89,25 @@ def live_snapshot_rows(captures: DataFrame) -> DataFrame:
         J.get(s, "$.message", "string").alias("message"),
         J.get(s, "$.url", "string").alias("u_profile"),
         status.alias("status"),
+        (F.col("pos").isNull() & F.col("v").isNotNull()).alias("_marker"),
+        DELIVERY,
     )
 
 
+def live_snapshot_rows(captures: DataFrame) -> DataFrame:
+    """One row per element of ``payload.streams`` of each live-map capture.
+
+    A body that does not parse gives one ``malformed`` row with NULL ``pos``; a
+    map without streams gives no row; a stream without ``videoID`` is
+    ``malformed``.  Repeated deliveries are all kept.
+    """
+    return _snapshot_candidates(captures).filter(~F.col("_marker")).drop("_marker")
+
+
 def live_snapshots(captures: DataFrame) -> DataFrame:
-    """Typed stream sightings, one row per ``(capture_id, pos)``."""
-    return live_snapshot_rows(captures).dropDuplicates(["capture_id", "pos"])
+    """Typed stream sightings of each capture's first delivery, one row per
+    ``(capture_id, pos)``."""
+    return first_delivery_rows(_snapshot_candidates(captures)).filter(~F.col("_marker")).drop("_marker")
 
 
 def video_id_log(snapshots: DataFrame) -> DataFrame:
@@ -144,7 +153,7 @@ def viewer_interaction_rows(captures: DataFrame) -> DataFrame:
     rows = _of_kind(captures, VIEWERS).select(
         "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
         F.col("body").startswith("for").alias("guarded"),
-        J.parse(J.after_guard("body")).alias("v"),
+        J.parse(J.after_guard("body")).alias("v"), DELIVERY,
     )
     ok = F.col("guarded") & F.col("v").isNotNull()
     lat_longs = F.coalesce(
@@ -158,12 +167,12 @@ def viewer_interaction_rows(captures: DataFrame) -> DataFrame:
         F.when(ok, J.get("v", "$.lid", "string")).alias("lid"),
         F.when(ok, lat_longs).otherwise(F.array().cast("array<string>")).alias("lat_longs"),
         F.when(ok, F.size(lat_longs).cast("bigint")).alias("interaction_count"),
-        status.alias("status"),
+        status.alias("status"), DELIVERY,
     )
 
 
 def viewer_interactions(captures: DataFrame) -> DataFrame:
-    return viewer_interaction_rows(captures).dropDuplicates(["capture_id"])
+    return first_delivery(viewer_interaction_rows(captures))
 
 
 VIDEO_METADATA_FIELDS = [
@@ -178,7 +187,7 @@ def video_metadata_rows(captures: DataFrame) -> DataFrame:
     """Player metadata, typed; ``malformed`` without a parsable body and a video id."""
     rows = _of_kind(captures, VIDEO_META).select(
         "capture_id", "capture_date", F.col("captured_at").alias("r_time"),
-        J.parse("body").alias("v"),
+        J.parse("body").alias("v"), DELIVERY,
     )
     vid = J.get("v", "$.video_id", "string")
     status = F.when(F.col("v").isNotNull() & (F.coalesce(vid, F.lit("")) != ""), F.lit(OK)).otherwise(F.lit(MALFORMED))
@@ -186,12 +195,12 @@ def video_metadata_rows(captures: DataFrame) -> DataFrame:
         "capture_id", "capture_date", "r_time",
         _when_ok(status, vid).alias("video_id"),
         *[_when_ok(status, J.get("v", f"$.{name}", t)).alias(name) for name, t in VIDEO_METADATA_FIELDS],
-        status.alias("status"),
+        status.alias("status"), DELIVERY,
     )
 
 
 def video_metadata(captures: DataFrame) -> DataFrame:
-    return video_metadata_rows(captures).dropDuplicates(["capture_id"])
+    return first_delivery(video_metadata_rows(captures))
 
 
 # --------------------------------------------------------------------------
@@ -201,14 +210,21 @@ def video_metadata(captures: DataFrame) -> DataFrame:
 def page_key_values(captures: DataFrame) -> DataFrame:
     """``(capture_id, key, value)`` of every detail and post-broadcast page.
 
-    One shuffle on ``(capture_id, key)`` both keeps the last occurrence of a
-    repeated key and folds repeated deliveries of a capture.
+    The last occurrence of a repeated key is kept inside each row with array
+    functions, then one shuffle by capture keeps the first delivery.  A page
+    with no pair keeps a marker row until the delivery is chosen.
     """
     pages = _of_kind(captures, VIDEO_DETAIL, VIDEO_PAGE).select(
-        "capture_id", F.posexplode(P.pair_tokens("body")).alias("pos", "token")
+        "capture_id", P.pair_tokens("body").alias("t"), DELIVERY
     )
-    return pages.groupBy("capture_id", P.pair_key(F.col("token")).alias("key")).agg(
-        F.max_by(P.pair_value(F.col("token")), F.col("pos")).alias("value")
+    last_per_key = F.filter(
+        F.col("t"),
+        lambda tok, i: ~F.exists(F.slice(F.col("t"), i + 2, 1 << 30),
+                                 lambda later: P.pair_key(later) == P.pair_key(tok)),
+    )
+    pairs = pages.select("capture_id", F.explode_outer(last_per_key).alias("token"), DELIVERY)
+    return first_delivery_rows(pairs).filter(F.col("token").isNotNull()).select(
+        "capture_id", P.pair_key(F.col("token")).alias("key"), P.pair_value(F.col("token")).alias("value")
     )
 
 
@@ -234,7 +250,7 @@ def engagement_rows(captures: DataFrame) -> DataFrame:
     """
     pages = _of_kind(captures, VIDEO_DETAIL).select(
         "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
-        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"),
+        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"), DELIVERY,
     )
     t = F.col("t")
     complete = None
@@ -263,12 +279,12 @@ def engagement_rows(captures: DataFrame) -> DataFrame:
         whole_number(val("commentcount")).alias("comment_count"),
         whole_number(val("likecount")).alias("like_count"),
         whole_number(val("sharecount")).alias("share_count"),
-        "status",
+        "status", DELIVERY,
     )
 
 
 def engagement_snapshots(captures: DataFrame) -> DataFrame:
-    return engagement_rows(captures).dropDuplicates(["capture_id"])
+    return first_delivery(engagement_rows(captures))
 
 
 POST_BROADCAST_URL_FIELDS = ["hd_src_no_ratelimit", "sd_src_no_ratelimit", "sd_src", "hd_src", "video_url"]
@@ -285,7 +301,7 @@ def post_broadcast_rows(captures: DataFrame) -> DataFrame:
     pages = _of_kind(captures, VIDEO_PAGE).select(
         "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
         F.col("url").alias("video_link"), "body",
-        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"),
+        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"), DELIVERY,
     )
     t = F.col("t")
     status = F.when(F.col("tomb"), F.lit(UNAVAILABLE)).otherwise(F.lit(OK))
@@ -305,12 +321,12 @@ def post_broadcast_rows(captures: DataFrame) -> DataFrame:
         flag(val("isLiveVOD")).alias("is_live_vod"),
         val("ownerName").alias("owner_name"),
         *[_when_ok(F.col("status"), P.quoted_value("body", k)).alias(k) for k in POST_BROADCAST_URL_FIELDS],
-        "status",
+        "status", DELIVERY,
     )
 
 
 def post_broadcast_snapshots(captures: DataFrame) -> DataFrame:
-    return post_broadcast_rows(captures).dropDuplicates(["capture_id"])
+    return first_delivery(post_broadcast_rows(captures))
 
 
 # --------------------------------------------------------------------------
@@ -324,31 +340,27 @@ def find_json_keys(captures: DataFrame, keys: list[str] | None = None,
                    kinds: tuple[str, ...] = (LIVE_MAP, VIEWERS)) -> DataFrame:
     """Find ``keys`` at any depth of guarded JSON responses.
 
-    For each key, searching a node gives: the node's own value when it is an
-    object holding the key (an object's own key hides deeper ones); otherwise
-    the result of the last child that yields one, children of an object in
-    sorted key order and of an array in position order.
-
-    Each document is flattened, level by level, into its nodes with a sort
-    path (for arrays the zero-padded position, for objects the key), a
-    distributed walk that needs no Python.  Among the nodes that hold a key
-    directly, the match that is not below another match and comes last in
-    path order is the result.
+    For each key, searching a node gives the node's own value when it is an
+    object holding the key (an object's own key hides deeper ones).
+    Otherwise it gives the result of the last child that yields one, taking
+    an object's children in sorted key order and an array's in position
+    order.  Strings come back as they are, other values as their JSON text,
+    and JSON null as NULL.  Bodies that do not parse give no rows.
     """
     keys = keys or DEFAULT_SEARCH_KEYS
     docs = _of_kind(captures, *kinds).select(
-        "capture_id", J.parse(J.after_guard("body")).alias("v")
-    ).filter(F.col("v").isNotNull()).dropDuplicates(["capture_id"])
+        "capture_id", J.parse(J.after_guard("body")).alias("v"), DELIVERY
+    ).filter(F.col("v").isNotNull())
     return find_keys_in_variants(docs, "v", keys)
 
 
 _KEY_SEARCH_SQL = """
-WITH RECURSIVE walk(capture_id, path, held, node) AS (
-  SELECT capture_id, CAST(array() AS array<int>), CAST(array() AS array<string>), {column}
+WITH RECURSIVE walk(capture_id, d, path, held, node) AS (
+  SELECT capture_id, d, CAST(array() AS array<int>), CAST(array() AS array<string>), {column}
   FROM {docs}
   WHERE schema_of_variant({column}) LIKE 'OBJECT%' OR schema_of_variant({column}) LIKE 'ARRAY%'
   UNION ALL
-  SELECT w.capture_id, concat(w.path, array(e.pos)),
+  SELECT w.capture_id, w.d, concat(w.path, array(e.pos)),
          array_union(w.held, array_intersect(
              coalesce(map_keys(try_variant_get(w.node, '$', 'map<string,variant>')), array()), {keys})),
          e.value
@@ -356,35 +368,42 @@ WITH RECURSIVE walk(capture_id, path, held, node) AS (
   WHERE schema_of_variant(e.value) LIKE 'OBJECT%' OR schema_of_variant(e.value) LIKE 'ARRAY%'
 ),
 hits AS (
-  SELECT capture_id, path, k AS key, try_variant_get(node, '$', 'map<string,variant>')[k] AS value
+  SELECT capture_id, d, path, k AS key, try_variant_get(node, '$', 'map<string,variant>')[k] AS value
   FROM walk LATERAL VIEW explode({keys}) t AS k
   WHERE schema_of_variant(node) LIKE 'OBJECT%' AND NOT array_contains(held, k)
     AND array_contains(map_keys(try_variant_get(node, '$', 'map<string,variant>')), k)
 )
-SELECT capture_id, key, max_by(value, path) AS value FROM hits GROUP BY capture_id, key
+SELECT capture_id, d, key, max_by(value, path) AS value FROM hits GROUP BY capture_id, d, key
+UNION ALL
+SELECT capture_id, d, CAST(NULL AS string) AS key, CAST(NULL AS variant) AS value FROM {docs}
 """
 
 
 def find_keys_in_variants(docs: DataFrame, column: str, keys: list[str]) -> DataFrame:
-    """Deep key search over a variant column of ``(capture_id, <column>)`` rows.
+    """Deep key search over a variant column of ``(capture_id, <column>,
+    _delivery)`` rows; only each capture's first delivery counts.
 
-    A recursive query walks every document level by level, carrying only
-    objects and arrays, with each node's path of child positions.  Variant
-    objects store their fields in sorted key order, so a path compares exactly
-    like the search order: among the objects that hold a key and have no
+    A recursive query walks every document level by level.  It carries only
+    objects and arrays, each with its path of child positions.  Variant
+    objects store their fields in sorted key order, so paths compare exactly
+    like the search order.  Among the objects that hold a key and have no
     ancestor holding it, the one with the largest path wins.  The walk runs
-    in parallel over all documents; only one row per (document, key) survives
-    the final aggregation.
+    in parallel over all documents, and only one row per (document, key)
+    survives the final aggregation.  One marker row per document makes sure
+    the delivery is chosen among all parsed deliveries, with or without
+    matches.
     """
     spark = docs.sparkSession
     if spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000") == "1000000":
         # Large documents exceed the default guard against runaway recursion.
         spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    key_list = "array(" + ", ".join("'" + k.replace("\\", "\\\\").replace("'", "\\'") + "'" for k in keys) + ")"
+    quoted = ["'" + k.replace("\\", "\\\\").replace("'", "\\'") + "'" for k in keys]
+    key_list = "array(" + ", ".join(quoted) + ")"
     found = spark.sql(_KEY_SEARCH_SQL.format(column=column, keys=key_list, docs="{docs}"),
-                      docs=docs.select("capture_id", column))
+                      docs=docs.select("capture_id", column, F.col(DELIVERY).alias("d")))
+    chosen = first_delivery_rows(found.withColumnRenamed("d", DELIVERY)).filter(F.col("key").isNotNull())
     v = F.col("value")
-    return found.select(
+    return chosen.select(
         "capture_id", "key",
         F.when(F.schema_of_variant(v) == "STRING", J.get(v, "$", "string"))
          .when(F.is_variant_null(v), F.lit(None).cast("string"))

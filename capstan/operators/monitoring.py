@@ -107,16 +107,17 @@ def video_state(sightings: DataFrame, engagement: DataFrame, post_broadcast: Dat
 
     ``sightings`` holds ``(capture_date, video_id)`` of live-map streams (the id
     log, or live snapshot rows), ``engagement`` and ``post_broadcast`` the page
-    rows.  Repeated rows do not change the result, so the undeduplicated row
-    projections can be passed in.
+    rows, each capture's first delivery.  Exact repeats would not change the
+    fold; the delivery choice matters only where one path carries two bodies.
 
     Rules, per day folder and video: post-broadcast history gives the last
     check; otherwise engagement history does, when it never showed the video
     live; otherwise the last check is 0.  The link is the earliest complete
     post-broadcast link, else the earliest complete engagement link.
 
-    The three inputs are stacked and folded in a single aggregation, so the
-    whole state costs one shuffle, with map-side partial aggregation.
+    The three inputs are stacked and folded in a single aggregation (one
+    shuffle by day and video, with map-side partial aggregation) instead of
+    being joined to each other.
     """
     key = ["capture_date", "video_id"]
     seen = sightings.select(*key).select(

@@ -253,7 +253,7 @@ def post_media(documents: DataFrame) -> DataFrame:
     Videos use ``video_url`` and keep its query string in the file name; images
     use ``display_src`` and drop it.
     """
-    ok = documents.filter((F.col("status") == OK) & (F.col("kind") == POST))
+    ok = documents.filter((F.col("status") == OK) & (F.col("kind") == POST) & F.col("code").isNotNull())
     newest = ok.groupBy("code").agg(
         _newest(F.struct("user_id", "is_video", "video_url", "display_src")).alias("n")
     ).select("code", "n.*")
@@ -326,7 +326,7 @@ def profile_harvest(unvisited: DataFrame, timelines: DataFrame, captures: DataFr
     """This round's post requests: timeline codes of unvisited accounts, within
     budget, that have no post capture yet."""
     fetched = captures.filter(F.col("kind") == POST).select("code").filter(F.col("code").isNotNull())
-    return timelines.join(unvisited.select("user_id", "seed"), "user_id").join(
+    return timelines.filter(F.col("code").isNotNull()).join(unvisited.select("user_id", "seed"), "user_id").join(
         fetched, "code", "left_anti"
     ).groupBy("user_id", "code").agg(
         F.min("position").alias("position"), F.first("seed").alias("seed")

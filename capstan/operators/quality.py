@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from capstan.functions import json as J
 from capstan.functions import pages as P
+from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery
 from capstan.operators.live import (ENGAGEMENT_REQUIRED, LIVE_MAP, MALFORMED, OK, UNAVAILABLE,
                                     VIDEO_DETAIL, VIDEO_META, VIDEO_PAGE, VIEWERS)
 
@@ -36,13 +37,14 @@ def capture_status(captures: DataFrame) -> DataFrame:
         .when(kind == VIDEO_PAGE,
               F.when(P.is_tombstone(body), F.lit(UNAVAILABLE)).otherwise(F.lit(OK)))
     )
-    return captures.select("capture_id", "kind", "capture_date", "video_id", status.alias("status"))
+    return captures.select("capture_id", "kind", "capture_date", "video_id", status.alias("status"),
+                           delivery_order(captures))
 
 
 def capture_status_report(captures: DataFrame) -> DataFrame:
     """Per kind and day folder: captures, repeated deliveries and parse outcomes."""
     per_capture = capture_status(captures).groupBy("kind", "capture_date", "capture_id").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.first("status").alias("status")
+        F.count(F.lit(1)).alias("deliveries"), F.min_by("status", DELIVERY).alias("status")
     )
 
     def count_of(s: str) -> Column:
@@ -91,15 +93,17 @@ def viewer_count_quantiles_approx(snapshots: DataFrame, accuracy: int = 10_000)
 
 def live_map_poll_summary(captures: DataFrame) -> DataFrame:
     """Per day folder and map level: polls, broken and empty polls, streams and videos."""
-    polls = captures.filter(F.col("kind") == LIVE_MAP).select(
-        "capture_id", "capture_date", "level", J.parse(J.after_guard("body")).alias("v")
+    polls = first_delivery(captures.filter(F.col("kind") == LIVE_MAP).select(
+        "capture_id", "capture_date", "level", J.parse(J.after_guard("body")).alias("v"),
+        delivery_order(captures),
     ).select(
         "capture_id", "capture_date", "level",
         F.col("v").isNull().alias("broken"),
         F.transform(J.get("v", "$.payload.streams", "array<variant>"),
                     lambda s: J.get(s, "$.videoID", "string")).alias("ids"),
-    ).dropDuplicates(["capture_id"])
-    n = F.coalesce(F.size("ids"), F.lit(0))
+        DELIVERY,
+    ))
+    n = F.when(F.col("ids").isNull(), F.lit(0)).otherwise(F.size("ids"))
     parsed = ~F.col("broken")
     key = ["capture_date", "level"]
     per_poll = polls.groupBy(*key).agg(

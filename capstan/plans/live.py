@@ -102,16 +102,15 @@ def observation_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_complete_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Earliest-row results do not change under repeated deliveries.
     c = _captures(spark, data_dir)
-    return M.first_complete_link(L.engagement_rows(c), L.post_broadcast_rows(c))
+    return M.first_complete_link(L.engagement_snapshots(c), L.post_broadcast_snapshots(c))
 
 
 def _state(captures: DataFrame) -> DataFrame:
     return M.video_state(
-        L.live_snapshot_rows(captures).filter((F.col("status") == L.OK) & (F.col("video_id") != "")),
-        L.engagement_rows(captures),
-        L.post_broadcast_rows(captures),
+        L.live_snapshots(captures).filter((F.col("status") == L.OK) & (F.col("video_id") != "")),
+        L.engagement_snapshots(captures),
+        L.post_broadcast_snapshots(captures),
     )
 
 
@@ -139,7 +138,7 @@ def best_video_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = M.best_video_source(L.post_broadcast_rows(_captures(spark, data_dir)))
+    sources = M.best_video_source(L.post_broadcast_snapshots(_captures(spark, data_dir)))
     return M.missing_media(sources, read_table(spark, data_dir, "media_files"))
 
 
@@ -170,7 +169,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_distinct_videos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.daily_distinct_videos_approx(L.live_snapshot_rows(_captures(spark, data_dir)))
+    return Q.daily_distinct_videos_approx(L.live_snapshots(_captures(spark, data_dir)))
 
 
 def viewer_count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

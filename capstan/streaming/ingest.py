@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from capstan import session as S
 from capstan.operators import live as L
+from capstan.functions.delivery import first_delivery
 from capstan.operators.quality import capture_status
 from capstan.sources.sinks import append_new, read_if_exists
 from capstan.sources.tables import TABLE_SCHEMAS, read_table
@@ -37,7 +38,7 @@ LEDGER_COLUMNS = ["capture_id", "kind", "video_id", "capture_date", "status", "r
 
 def ledger(captures: DataFrame) -> DataFrame:
     """One row per capture: kind, video, day, status and rows emitted."""
-    status = capture_status(captures).dropDuplicates(["capture_id"])
+    status = first_delivery(capture_status(captures))
     snapshot_rows = L.live_snapshots(captures).groupBy("capture_id").agg(F.count(F.lit(1)).alias("n"))
     return status.join(snapshot_rows, "capture_id", "left").select(
         "capture_id", "kind", "video_id", "capture_date", "status",
