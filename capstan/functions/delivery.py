@@ -23,10 +23,10 @@ DELIVERY = "_delivery"
 def delivery_order(df: DataFrame) -> Column:
     """Ordering of the deliveries of one capture: smaller is earlier."""
     first = F.col("ingested_at") if "ingested_at" in df.columns else F.col("captured_at")
-    return F.struct(
-        first.alias("at"), F.xxhash64("body").alias("body_hash"),
-        F.monotonically_increasing_id().alias("row"),
-    ).alias(DELIVERY)
+    # Streams fold their state without ranking deliveries, and row ids are not
+    # available there.
+    row = F.lit(0).cast("bigint") if df.isStreaming else F.monotonically_increasing_id()
+    return F.struct(first.alias("at"), F.xxhash64("body").alias("body_hash"), row.alias("row")).alias(DELIVERY)
 
 
 def first_delivery(rows: DataFrame, key: str = "capture_id") -> DataFrame:

@@ -14,7 +14,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the cluster's file system; None when
+    the session gives no access to it."""
+    try:
+        jvm, jsc = spark._jvm, spark._jsc
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(jsc.hadoopConfiguration()).exists(hadoop_path))
+    except Exception:
+        return None
+
+
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    if path_exists(spark, path) is False:
+        return None
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException:

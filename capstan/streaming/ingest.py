@@ -76,6 +76,6 @@ def capture_stream_ingest(spark: SparkSession, data_dir: str, work: str | None =
     source = f"{work}/source"
     if read_if_exists(spark, source) is None:
         write_replay(read_table(spark, data_dir, "live_captures"), source)
-    stream = read_replay(spark, source, TABLE_SCHEMAS["live_captures"], files_per_batch=4)
+    stream = read_replay(spark, source, TABLE_SCHEMAS["live_captures"], files_per_batch=8)
     start_ingest(stream, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/tables/ledger").select(*LEDGER_COLUMNS)

@@ -92,3 +92,27 @@ def test_ingest_stream_restart_adds_nothing(spark, tmp_path):
     batch = L.live_snapshots(caps)
     assert sorted(map(tuple, batch.select("capture_id", "pos").collect())) == \
         sorted(map(tuple, snaps.select("capture_id", "pos").collect()))
+
+
+def test_due_stream_emits_when_watermark_passes(spark, tmp_path):
+    from capstan.sources.tables import TABLE_SCHEMAS
+    from capstan.streaming import monitor
+    from capstan.streaming.replay import read_replay, write_replay
+
+    guard = "for (;;);"
+    page = ('<script>handle({"__bbox":1,"video_id":"a","__done":0});</script>')
+    caps = live_rows(spark, [
+        ("m1", "live_map", None, "2026-03-02T00:00:00", None, guard + '{"lid":"1","payload":{"streams":[{"videoID":"a"}]}}'),
+        ("p1", "video_page", "https://w.test/a/", "2026-03-02T01:00:00", "a", page),
+        # A later day moves the watermark past the due time.
+        ("m2", "live_map", None, "2026-03-03T12:00:00", None, guard + '{"lid":"2","payload":{"streams":[]}}'),
+    ])
+    work = str(tmp_path / "due")
+    write_replay(caps, f"{work}/source")
+    stream = read_replay(spark, f"{work}/source", TABLE_SCHEMAS["live_captures"])
+    query = monitor.due_stream(stream).writeStream.format("parquet").option("path", f"{work}/out").option(
+        "checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    rows = spark.read.schema(monitor.OUTPUT_SCHEMA).parquet(f"{work}/out").collect()
+    assert [(r.video_id, r.check_source, r.page_url) for r in rows] == [("a", "post_broadcast", "https://w.test/a/")]
+    assert rows[0].last_check == int(ts("2026-03-02T01:00:00").timestamp())
