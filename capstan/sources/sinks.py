@@ -25,6 +25,22 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+def matching_globs(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """The glob patterns that match at least one path (all of them when the
+    session gives no access to the file system)."""
+    kept = []
+    for pattern in patterns:
+        try:
+            jvm, jsc = spark._jvm, spark._jsc
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+            found = hadoop_path.getFileSystem(jsc.hadoopConfiguration()).globStatus(hadoop_path)
+            if found is not None and len(found) > 0:
+                kept.append(pattern)
+        except Exception:
+            kept.append(pattern)
+    return kept
+
+
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     if path_exists(spark, path) is False:
