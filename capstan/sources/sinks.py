@@ -74,3 +74,16 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a written table back with its columns in the given order."""
     return spark.read.parquet(path).select(*columns)
+
+
+def write_captures(captures: DataFrame, path: str) -> None:
+    """Append raw captures to a compressed Parquet archive partitioned by kind
+    and day; captures already archived (same source, path and time) are
+    skipped.  ``captures`` holds each capture once."""
+    append_new(captures, path, ["source", "capture_id", "captured_at"], ["kind", "capture_date"])
+
+
+def write_media(media: DataFrame, path: str) -> None:
+    """Append stored media rows partitioned by owner kind, skipping paths
+    already stored."""
+    append_new(media, path, ["path"], ["owner_kind"])
