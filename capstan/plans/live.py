@@ -16,6 +16,7 @@ from capstan import session as S
 from capstan.operators import live as L
 from capstan.operators import monitoring as M
 from capstan.operators import quality as Q
+from capstan.operators import requests as R
 from capstan.sources.sinks import append_new, read_table_at
 from capstan.sources.tables import read_table
 
@@ -122,15 +123,20 @@ def due_videos(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                out_dir: str | None = None) -> DataFrame:
     """The flagship run: videos of the last seven day folders due for another look.
 
-    Reads only the day folders up to ``as_of`` and writes the due list as the
-    next page-request work list.
+    Reads only the day folders up to ``as_of``.  Writes the due list, then the
+    work list of page requests derived from it (``kind``, ``url``, ``context``
+    with the video and day), and returns the due list as written.  Rerunning
+    into the same ``out_dir`` adds nothing twice.
     """
+    root = _out(spark, out_dir, "due_videos")
     recent = M.recent_days(_captures(spark, data_dir), as_of, DAYS)
     due = M.due_videos(_state(recent), as_of, COOLDOWN_SECONDS, PAGE_HOST)
-    if out_dir is None:
-        return due
-    append_new(due, out_dir, ["capture_date", "video_id"])
-    return read_table_at(spark, out_dir, due.columns)
+    append_new(due, f"{root}/due", ["capture_date", "video_id"])
+    written = read_table_at(spark, f"{root}/due", due.columns)
+    requests = R.to_requests(written.withColumn("url_text", F.col("page_url")), L.VIDEO_PAGE, "{url_text}",
+                             ["video_id", "capture_date"], encode=False)
+    append_new(requests, f"{root}/requests", ["url"])
+    return written
 
 
 def best_video_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,15 @@ def test_due_videos_matches_sql(spark, data_root, scale):
     got = sorted(tuple(str(v) for v in r) for r in live.due_videos(spark, folder).collect())
     assert got == expected
     assert len(got) > 0
+
+
+def test_due_run_writes_requests_once(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    out = str(tmp_path / "due")
+    due = live.due_videos(spark, folder, out_dir=out).count()
+    requests = spark.read.parquet(f"{out}/requests")
+    assert requests.count() == due and due > 0
+    assert {r.kind for r in requests.select("kind").distinct().collect()} == {"video_page"}
+    live.due_videos(spark, folder, out_dir=out)
+    assert spark.read.parquet(f"{out}/due").count() == due
+    assert spark.read.parquet(f"{out}/requests").count() == due
