@@ -210,21 +210,26 @@ def video_metadata(captures: DataFrame) -> DataFrame:
 def page_key_values(captures: DataFrame) -> DataFrame:
     """``(capture_id, key, value)`` of every detail and post-broadcast page.
 
-    The last occurrence of a repeated key is kept inside each row with array
-    functions, then one shuffle by capture keeps the first delivery.  A page
-    with no pair keeps a marker row until the delivery is chosen.
+    The last occurrence of a repeated key is kept inside each row: pairs are
+    sorted by key and then by position, latest first, and the first pair of
+    each key is kept (n log n in the number of pairs, no shuffle).  Then one
+    shuffle by capture keeps the first delivery.  A page with no pair keeps a
+    marker row until the delivery is chosen.
     """
     pages = _of_kind(captures, VIDEO_DETAIL, VIDEO_PAGE).select(
         "capture_id", P.pair_tokens("body").alias("t"), DELIVERY
     )
-    last_per_key = F.filter(
+    ranked = F.array_sort(F.transform(
         F.col("t"),
-        lambda tok, i: ~F.exists(F.slice(F.col("t"), i + 2, 1 << 30),
-                                 lambda later: P.pair_key(later) == P.pair_key(tok)),
+        lambda tok, i: F.struct(P.pair_key(tok).alias("k"), (-i).alias("neg_pos"), P.pair_value(tok).alias("v")),
+    ))
+    pages = pages.select("capture_id", ranked.alias("r"), DELIVERY)
+    last_per_key = F.filter(
+        F.col("r"), lambda p, i: (i == 0) | (p["k"] != F.get(F.col("r"), i - 1)["k"])
     )
-    pairs = pages.select("capture_id", F.explode_outer(last_per_key).alias("token"), DELIVERY)
-    return first_delivery_rows(pairs).filter(F.col("token").isNotNull()).select(
-        "capture_id", P.pair_key(F.col("token")).alias("key"), P.pair_value(F.col("token")).alias("value")
+    pairs = pages.select("capture_id", F.explode_outer(last_per_key).alias("pair"), DELIVERY)
+    return first_delivery_rows(pairs).filter(F.col("pair").isNotNull()).select(
+        "capture_id", F.col("pair.k").alias("key"), F.col("pair.v").alias("value")
     )
 
 
