@@ -20,7 +20,7 @@ from capstan.operators import requests as R
 from capstan.sources.sinks import append_new, read_table_at
 from capstan.sources.tables import read_table
 
-# The run's reference time: the flagship run looks back from here.
+# The run's point in time: the due-list run looks back from here.
 AS_OF = dt.datetime(2026, 3, 14, 12, 0, 0, tzinfo=dt.timezone.utc)
 DAYS = 7
 COOLDOWN_SECONDS = 900

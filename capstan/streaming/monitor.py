@@ -10,7 +10,7 @@ be, so it is emitted as soon as the watermark passes that point.  Each
 after its day folder ends.
 
 Rows behind the watermark may be dropped by the stateful operator, so the
-batch due list stays the reference result; the stream is the low-latency
+batch due list stays the authoritative result; the stream is the low-latency
 version of it.
 """
 

@@ -3,7 +3,7 @@
 The file source hands out files in the order they were written, so writing
 one day folder after another gives a stream whose event time moves forward
 the way live collection did.  Each day is written by a distributed job; only
-the list of day folders passes through the driver.
+the list of day folders passes through the Spark driver.
 """
 
 from __future__ import annotations
