@@ -121,7 +121,7 @@ def video_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def due_videos(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                out_dir: str | None = None) -> DataFrame:
-    """The flagship run: videos of the last seven day folders due for another look.
+    """The main monitoring run: videos of the last seven day folders due for another look.
 
     Reads only the day folders up to ``as_of``.  Writes the due list, then the
     work list of page requests derived from it (``kind``, ``url``, ``context``

@@ -1,4 +1,4 @@
-"""The flagship run against an independent DuckDB formulation of the due rule."""
+"""The due-list run against an independent DuckDB formulation of the due rule."""
 
 from __future__ import annotations
 
