@@ -280,3 +280,24 @@ __all__ = [
     "tombstoned_videos", "video_audience_summary", "video_engagement_delta",
     "owner_video_counts", "MALFORMED",
 ]
+
+
+def viewer_location_summary(viewers: DataFrame) -> DataFrame:
+    """Per day folder and video: viewer-list captures by outcome and how many
+    viewer locations the readable ones listed.
+
+    Input: viewer-list rows, each capture once.  Sizes the audience map of a
+    video per day and shows how often its viewer lists were unavailable.
+    """
+    rows = viewers.filter(F.col("video_id").isNotNull())
+    ok = F.col("status") == OK
+    return rows.groupBy("capture_date", "video_id").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count(F.when(ok, F.lit(1))).alias("ok_captures"),
+        F.count(F.when(F.col("status") == UNAVAILABLE, F.lit(1))).alias("unavailable"),
+        F.count(F.when(F.col("status") == MALFORMED, F.lit(1))).alias("malformed"),
+        F.coalesce(F.sum(F.when(ok, F.col("interaction_count"))), F.lit(0)).cast("bigint").alias("locations"),
+        F.max(F.when(ok, F.col("interaction_count"))).alias("max_locations"),
+        F.min("r_time").alias("first_at"),
+        F.max("r_time").alias("last_at"),
+    )

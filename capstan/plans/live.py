@@ -184,3 +184,7 @@ def viewer_count_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def live_map_poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.live_map_poll_summary(_captures(spark, data_dir))
+
+
+def viewer_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.viewer_location_summary(L.viewer_interactions(_captures(spark, data_dir)))
