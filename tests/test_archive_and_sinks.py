@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import live_rows, ts
+from capture_builders import live_rows, ts
 
 from capstan.operators import archive as A
 from capstan.operators import live as L

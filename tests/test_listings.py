@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import ts
+from capture_builders import ts
 
 from capstan.functions.html import scan_page
 from capstan.operators import listings as L

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import live_rows, ts
+from capture_builders import live_rows, ts
 
 from capstan.operators import live as L
 from capstan.operators import monitoring as M

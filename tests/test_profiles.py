@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import ts
+from capture_builders import ts
 
 from capstan.operators import profiles as P
 

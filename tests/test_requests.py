@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import ts
+from capture_builders import ts
 
 from capstan.operators.requests import latest_documents, to_requests
 
