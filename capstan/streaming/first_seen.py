@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from capstan import session as S
 from capstan.functions import json as J
-from capstan.functions.values import utc_date
 from capstan.operators.profiles import PROFILE, TIMELINE_PAGE, USER_SEARCH
-from capstan.sources.sinks import read_if_exists
-from capstan.sources.tables import TABLE_SCHEMAS, read_table
-from capstan.streaming.replay import read_replay, write_replay
+from capstan.sources.tables import TABLE_SCHEMAS
+from capstan.streaming.replay import table_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,16 +52,13 @@ def start_first_seen(stream: DataFrame, out_dir: str, checkpoint: str, available
 
 
 def first_seen_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Replay ``profile_captures`` through the first-seen stream; return its output.
+    """Run ``profile_captures`` as a stream through the first-seen job; return
+    its output.
 
     Running it again with the same ``work`` folder resumes from the checkpoint
     and emits no entity twice.
     """
     work = work or S.work_dir(spark, "first_seen")
-    source = f"{work}/source"
-    if read_if_exists(spark, source) is None:
-        captures = read_table(spark, data_dir, "profile_captures")
-        write_replay(captures.withColumn("replay_day", utc_date("captured_at")), source, day_column="replay_day")
-    stream = read_replay(spark, source, TABLE_SCHEMAS["profile_captures"], files_per_batch=8)
+    stream = table_stream(spark, data_dir, "profile_captures", TABLE_SCHEMAS["profile_captures"])
     start_first_seen(stream, f"{work}/entities", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/entities").select("entity_kind", "entity_key", "first_seen_at")

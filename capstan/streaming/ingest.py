@@ -20,9 +20,9 @@ from capstan import session as S
 from capstan.operators import live as L
 from capstan.functions.delivery import first_delivery
 from capstan.operators.quality import capture_status
-from capstan.sources.sinks import append_new, read_if_exists
-from capstan.sources.tables import TABLE_SCHEMAS, read_table
-from capstan.streaming.replay import read_replay, write_replay
+from capstan.sources.sinks import append_new
+from capstan.sources.tables import TABLE_SCHEMAS
+from capstan.streaming.replay import table_stream
 
 # Projection of each capture kind: (table name, function, key columns).
 PROJECTIONS = {
@@ -67,15 +67,12 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now
 
 
 def capture_stream_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Replay ``live_captures`` as a stream through the ingest job; return the ledger.
+    """Run ``live_captures`` as a stream through the ingest job; return the ledger.
 
     Running it again with the same ``work`` folder resumes from the checkpoint
     and adds nothing.
     """
     work = work or S.work_dir(spark, "ingest")
-    source = f"{work}/source"
-    if read_if_exists(spark, source) is None:
-        write_replay(read_table(spark, data_dir, "live_captures"), source)
-    stream = read_replay(spark, source, TABLE_SCHEMAS["live_captures"], files_per_batch=8)
+    stream = table_stream(spark, data_dir, "live_captures", TABLE_SCHEMAS["live_captures"])
     start_ingest(stream, f"{work}/tables", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/tables/ledger").select(*LEDGER_COLUMNS)

@@ -24,3 +24,12 @@ def write_replay(captures: DataFrame, path: str, day_column: str = "capture_date
 def read_replay(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """The replayed table as a stream, ``files_per_batch`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 64) -> DataFrame:
+    """A stored table (``<folder>/<name>.parquet``, a file or a folder of files)
+    as a file stream.  New files landing there are picked up by later batches.
+    The path is given as a one-character glob so a single file is accepted as
+    a stream source."""
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
