@@ -7,7 +7,7 @@ the video when ``watermark >= last_check + cooldown`` and a link is known.  If
 the video is not due yet, an event-time timeout is set for the moment it will
 be, so it is emitted as soon as the watermark passes that point.  Each
 ``(day, video, last_check)`` is emitted once.  State is dropped seven days
-after its day folder ends.
+after its day folder ends; a video that is due by then is emitted first.
 
 Rows behind the watermark may be dropped by the stateful operator, so the
 batch due list stays the authoritative result; the stream is the low-latency
@@ -26,9 +26,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from capstan import session as S
 from capstan.operators import live as L
 from capstan.operators.monitoring import ENGAGEMENT, POST_BROADCAST, engagement_complete, post_broadcast_complete
-from capstan.sources.sinks import read_if_exists
-from capstan.sources.tables import TABLE_SCHEMAS, read_table
-from capstan.streaming.replay import read_replay, write_replay
+from capstan.sources.tables import TABLE_SCHEMAS
+from capstan.streaming.replay import table_stream
 
 STATE_SCHEMA = (
     "sighted boolean, pb_last long, eng_last long, eng_live boolean, "
@@ -91,9 +90,6 @@ def _state_function(cooldown: int, days: int, host: str):
         watermark_ms = state.getCurrentWatermarkMs()
         day_end = dt.datetime.combine(capture_date, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
         expire_ms = int((day_end + dt.timedelta(days=days)).timestamp() * 1000)
-        if watermark_ms >= expire_ms:
-            state.remove()
-            return
         if pb_last is not None:
             last_check, source = pb_last // 1_000_000, "post_broadcast"
         elif eng_last is not None and not eng_live:
@@ -106,6 +102,8 @@ def _state_function(cooldown: int, days: int, host: str):
         if sighted and link is not None and emitted != last_check:
             due_ms = (last_check + cooldown) * 1000
             if watermark_ms >= due_ms:
+                # Emitted as soon as it is due, and at the latest before the
+                # state expires, even when the watermark jumped past both.
                 url = link if "https:" in link else host + link
                 out = pd.DataFrame([{
                     "capture_date": capture_date, "video_id": video_id, "last_check": last_check,
@@ -114,9 +112,12 @@ def _state_function(cooldown: int, days: int, host: str):
                 emitted = last_check
             else:
                 timeout_ms = min(expire_ms, due_ms)
-        state.update((sighted, pb_last, eng_last, eng_live, pb_link, pb_link_us, pb_link_id,
-                      eng_link, eng_link_us, eng_link_id, emitted))
-        state.setTimeoutTimestamp(max(timeout_ms, watermark_ms + 1))
+        if watermark_ms >= expire_ms:
+            state.remove()
+        else:
+            state.update((sighted, pb_last, eng_last, eng_live, pb_link, pb_link_us, pb_link_id,
+                          eng_link, eng_link_us, eng_link_id, emitted))
+            state.setTimeoutTimestamp(max(timeout_ms, watermark_ms + 1))
         if out is not None:
             yield out
 
@@ -136,14 +137,12 @@ def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7, lateness
 
 
 def due_videos_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Replay ``live_captures`` day by day through the due-video stream; return
-    every emitted due video.  Rerunning with the same ``work`` folder resumes
-    from the checkpoint."""
+    """Run ``live_captures`` as a stream through the due-video monitor; return
+    every emitted due video.  When the stream has caught up, a final batch
+    without data moves the watermark so due videos and expiries fire.
+    Rerunning with the same ``work`` folder resumes from the checkpoint."""
     work = work or S.work_dir(spark, "due_stream")
-    source = f"{work}/source"
-    if read_if_exists(spark, source) is None:
-        write_replay(read_table(spark, data_dir, "live_captures"), source)
-    stream = read_replay(spark, source, TABLE_SCHEMAS["live_captures"], files_per_batch=8)
+    stream = table_stream(spark, data_dir, "live_captures", TABLE_SCHEMAS["live_captures"])
     query = due_stream(stream).writeStream.format("parquet").option("path", f"{work}/due").option(
         "checkpointLocation", f"{work}/checkpoint").outputMode("append").trigger(availableNow=True).start()
     query.awaitTermination()
