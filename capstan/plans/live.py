@@ -20,6 +20,9 @@ from capstan.operators import requests as R
 from capstan.sources.sinks import append_new, read_table_at
 from capstan.sources.tables import read_table
 
+# Files per day folder of the typed tables.
+FILES_PER_DAY = 4
+
 # The run's point in time: the due-list run looks back from here.
 AS_OF = dt.datetime(2026, 3, 14, 12, 0, 0, tzinfo=dt.timezone.utc)
 DAYS = 7
@@ -40,7 +43,8 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def live_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream sightings appended to the snapshot time series (by day)."""
     path = _out(spark, out_dir, "live_snapshots")
-    append_new(L.live_snapshots(_captures(spark, data_dir)), path, ["capture_id", "pos"], ["capture_date"])
+    append_new(L.live_snapshots(_captures(spark, data_dir)), path, ["capture_id", "pos"], ["capture_date"],
+               FILES_PER_DAY)
     return read_table_at(spark, path, L.LIVE_SNAPSHOT_COLUMNS)
 
 
@@ -55,7 +59,7 @@ def live_followup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "viewer_interactions")
     df = L.viewer_interactions(_captures(spark, data_dir))
-    append_new(df, path, ["capture_id"], ["capture_date"])
+    append_new(df, path, ["capture_id"], ["capture_date"], FILES_PER_DAY)
     return read_table_at(spark, path, df.columns)
 
 
@@ -69,13 +73,15 @@ def page_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "engagement_snapshots")
-    append_new(L.engagement_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"])
+    append_new(L.engagement_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"],
+               FILES_PER_DAY)
     return read_table_at(spark, path, L.ENGAGEMENT_COLUMNS)
 
 
 def post_broadcast_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "post_broadcast_snapshots")
-    append_new(L.post_broadcast_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"])
+    append_new(L.post_broadcast_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"],
+               FILES_PER_DAY)
     return read_table_at(spark, path, L.POST_BROADCAST_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool | None:
@@ -51,11 +52,17 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         return None
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int | None:
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
+               files_per_partition: int | None = None) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
-    ``df`` must be unique on ``keys``.  Returns nothing; the table at ``path``
-    then holds every key of ``df`` exactly once.
+    ``df`` must be unique on ``keys``.  The table at ``path`` then holds every
+    key of ``df`` exactly once.
+
+    With ``partition_by`` and ``files_per_partition``, the new rows are
+    shuffled once more by the partition columns and a hash bucket of the key
+    before writing, so each partition folder gets at most that many files
+    instead of one per task.  That matters for backfills spanning many days.
     """
     spark = df.sparkSession
     partition_by = partition_by or []
@@ -64,11 +71,13 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     if existing is not None:
         join_keys = list(dict.fromkeys([*partition_by, *keys]))
         new_rows = df.join(existing.select(*join_keys), join_keys, "left_anti")
+    if partition_by and files_per_partition:
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
+        new_rows = new_rows.repartition(*[F.col(c) for c in partition_by], bucket)
     writer = new_rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return None
 
 
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -79,7 +88,8 @@ def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 def write_captures(captures: DataFrame, path: str) -> None:
     """Append raw captures to a compressed Parquet archive partitioned by kind
     and day; captures already archived (same source, path and time) are
-    skipped.  ``captures`` holds each capture once."""
+    skipped.  ``captures`` holds each capture once, already laid out by
+    ``capstan.operators.archive.compact_rows``."""
     append_new(captures, path, ["source", "capture_id", "captured_at"], ["kind", "capture_date"])
 
 
