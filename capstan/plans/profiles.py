@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capstan import session as S
 from capstan.operators import profiles as P
+from capstan.operators import requests as R
 from capstan.sources.sinks import append_new, read_if_exists, read_table_at
 from capstan.sources.tables import read_table
 
 BUDGET_SPEC = 100
 PAGE_CHUNK = 12
+# Request templates of the profile collector; {columns} are filled per row.
+TIMELINE_PAGE_URL = "https://photo.example/graphql/query/?id={user_id}&first=12&after={cursor}"
+POST_URL = "https://photo.example/p/{code}/?__a=1"
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +115,11 @@ def child_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole profile run, from seeds and captures to this round's post requests.
 
-    Writes the search hits and the assembled timelines, extends a copy of the
-    visited store with the accounts collected, and returns the post requests
-    of unvisited accounts within their budget.
+    Writes the search hits and the assembled timelines, and extends a copy of
+    the visited store with the accounts collected.  Emits the next
+    timeline-page requests of unvisited accounts still within their page
+    budget, and the post requests of their assembled timelines.  Returns the
+    post codes requested.  Private and visited accounts give nothing.
     """
     root = out_dir or S.work_dir(spark, "profile_run")
     c = _captures(spark, data_dir)
@@ -132,12 +137,22 @@ def profile_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = No
         visited.write.mode("overwrite").parquet(store)
     merged = P.visited_store_update(spark.read.parquet(store), P.collected_profiles(c))
     append_new(merged.filter("is_new").select("user_id", "added_at"), store, ["user_id"])
-    requests = P.profile_harvest(unvisited, timelines, c)
-    return requests.select("user_id", "code", "position", "seed")
+    # Next timeline pages of unvisited accounts, while within their budget.
+    budgets = P.post_budgets(pages, BUDGET_SPEC, PAGE_CHUNK)
+    next_pages = P.child_requests(_seeds(spark, data_dir), unvisited, pages, c).filter(
+        "kind = 'timeline_page'").withColumnRenamed("key", "user_id").join(
+        budgets.select("user_id", "extra_pages"), "user_id").filter("page_no <= extra_pages").join(
+        unvisited.select("user_id"), "user_id", "left_semi")
+    append_new(R.to_requests(next_pages, P.TIMELINE_PAGE, TIMELINE_PAGE_URL, ["user_id", "page_no"]),
+               f"{root}/timeline_requests", ["url"])
+    requests = P.profile_harvest(unvisited, timelines, c).select("user_id", "code", "position", "seed")
+    requests.write.mode("overwrite").parquet(f"{root}/post_codes")
+    written = spark.read.parquet(f"{root}/post_codes")
+    append_new(R.to_requests(written, P.POST, POST_URL, ["user_id", "code", "seed"]),
+               f"{root}/post_requests", ["url"])
+    return written
 
 
 def seed_account_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.seed_account_overlap(P.search_hits(_captures(spark, data_dir)))
 
-
-__all__ = ["F"]

@@ -4,7 +4,6 @@ run over the small tables, or against exact answers for the estimates."""
 from __future__ import annotations
 
 import csv
-import datetime as dt
 import io
 import json
 from collections import Counter
