@@ -147,3 +147,31 @@ def test_first_seen_stream_entities_and_restart(spark, data_root, tmp_path):
     assert set(keys) == expected
     again = first_seen.first_seen_stream(spark, folder, work=work)
     assert again.count() == len(keys)
+
+
+def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from capstan.operators import monitoring as M
+    from capstan.streaming import monitor
+
+    folder = f"{data_root}/sf0.001"
+    emitted = monitor.due_videos_stream(spark, folder, work=str(tmp_path / "due"))
+    got = {(r.capture_date, r.video_id): (r.last_check, r.check_source, r.page_url) for r in emitted.collect()}
+    assert len(got) == emitted.count()
+
+    captures = read_table(spark, folder, "live_captures")
+    newest = captures.agg(F.max("captured_at")).collect()[0][0]
+    watermark = int(newest.replace(tzinfo=dt.timezone.utc).timestamp()) - 6 * 3600
+    state = M.video_state(
+        L.live_snapshots(captures).filter("status = 'ok' and video_id != ''"),
+        L.engagement_snapshots(captures), L.post_broadcast_snapshots(captures))
+    host = "https://www.social.example"
+    expected = {
+        (r.capture_date, r.video_id): (r.last_check, r.check_source,
+                                       r.video_link if "https:" in r.video_link else host + r.video_link)
+        for r in state.collect() if r.video_link is not None and watermark >= r.last_check + 900
+    }
+    assert got == expected and len(got) > 0
