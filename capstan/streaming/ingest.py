@@ -13,6 +13,8 @@ projection produced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,20 @@ def ledger(captures: DataFrame) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, out_dir: str) -> None:
-    """Append one micro-batch to the typed tables and the ledger."""
+    """Append one micro-batch to the typed tables and the ledger.
+
+    The batch is cached once, and the six independent appends are submitted
+    as concurrent Spark jobs, which share the cluster instead of running one
+    after another.
+    """
     batch = batch.persist()
+    writes = [(project(batch), f"{out_dir}/{table}", keys, ["capture_date"])
+              for table, project, keys in PROJECTIONS.values()]
+    writes.append((ledger(batch), f"{out_dir}/ledger", ["capture_id"], None))
     try:
-        for table, project, keys in PROJECTIONS.values():
-            append_new(project(batch), f"{out_dir}/{table}", keys, ["capture_date"])
-        append_new(ledger(batch), f"{out_dir}/ledger", ["capture_id"])
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(append_new, *w) for w in writes]:
+                done.result()
     finally:
         batch.unpersist()
 
