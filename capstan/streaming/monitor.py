@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,12 @@ def monitoring_facts(captures: DataFrame) -> DataFrame:
     pb = L.post_broadcast_rows(captures).filter(F.col("video_id").isNotNull()).select(
         *key, F.lit(POST_BROADCAST).alias("source"), "capture_id", "r_time", "video_link",
         post_broadcast_complete().alias("complete"), F.lit(None).cast("boolean").alias("live"))
-    return sightings.unionByName(eng).unionByName(pb).withColumn("r_us", F.unix_micros("r_time"))
+    # Only what the state needs crosses into Python.  The state reads times as
+    # epoch microseconds; the event-time column stays because the watermark
+    # is defined on it.
+    return sightings.unionByName(eng).unionByName(pb).select(
+        *key, "source", "capture_id", "r_time", F.unix_micros("r_time").alias("r_us"), "video_link",
+        "complete", "live")
 
 
 def _state_function(cooldown: int, days: int, host: str):
@@ -68,25 +74,27 @@ def _state_function(cooldown: int, days: int, host: str):
         for pdf in batches:
             if pdf.empty:
                 continue
-            src = pdf["source"]
+            src = pdf["source"].to_numpy()
+            r_us = pdf["r_us"].to_numpy()
+            complete = np.fromiter((c is True for c in pdf["complete"]), dtype=bool, count=len(pdf))
             sighted = sighted or bool((src == "sighting").any())
-            pb = pdf[src == "post_broadcast"]
-            if not pb.empty:
-                m = int(pb["r_us"].max())
+            pb = src == "post_broadcast"
+            if pb.any():
+                m = int(r_us[pb].max())
                 pb_last = m if pb_last is None else max(pb_last, m)
-                done = pb[pb["complete"].eq(True)]
-                for link, us, cid in zip(done["video_link"], done["r_us"], done["capture_id"]):
-                    if pb_link_us is None or (int(us), cid) < (pb_link_us, pb_link_id):
-                        pb_link, pb_link_us, pb_link_id = link, int(us), cid
-            eng = pdf[src == "engagement"]
-            if not eng.empty:
-                m = int(eng["r_us"].max())
+                for i in np.flatnonzero(pb & complete):
+                    key = (int(r_us[i]), pdf["capture_id"].iat[i])
+                    if pb_link_us is None or key < (pb_link_us, pb_link_id):
+                        pb_link, (pb_link_us, pb_link_id) = pdf["video_link"].iat[i], key
+            eng = src == "engagement"
+            if eng.any():
+                m = int(r_us[eng].max())
                 eng_last = m if eng_last is None else max(eng_last, m)
-                eng_live = eng_live or bool(eng["live"].ne(False).any())
-                done = eng[eng["complete"].eq(True)]
-                for link, us, cid in zip(done["video_link"], done["r_us"], done["capture_id"]):
-                    if eng_link_us is None or (int(us), cid) < (eng_link_us, eng_link_id):
-                        eng_link, eng_link_us, eng_link_id = link, int(us), cid
+                eng_live = eng_live or any(v is not False for v in pdf["live"].to_numpy()[eng])
+                for i in np.flatnonzero(eng & complete):
+                    key = (int(r_us[i]), pdf["capture_id"].iat[i])
+                    if eng_link_us is None or key < (eng_link_us, eng_link_id):
+                        eng_link, (eng_link_us, eng_link_id) = pdf["video_link"].iat[i], key
         watermark_ms = state.getCurrentWatermarkMs()
         day_end = dt.datetime.combine(capture_date, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
         expire_ms = int((day_end + dt.timedelta(days=days)).timestamp() * 1000)
