@@ -98,7 +98,7 @@ def listing_links(captures: DataFrame) -> DataFrame:
 
 def listing_requests(links: DataFrame, captures: DataFrame) -> DataFrame:
     """Listing pages to fetch: each linked page once, unless already captured."""
-    captured = captures.filter(F.col("kind") == LISTING).select(F.col("url").alias("link"))
+    captured = captures.filter(F.col("kind") == LISTING).select(F.col("url").alias("link")).distinct()
     return links.join(captured, "link", "left_anti").groupBy("link").agg(
         F.count_distinct("capture_id").alias("pages"), F.min("captured_at").alias("first_seen")
     )
@@ -222,5 +222,5 @@ def pending_requests(queue: DataFrame, captured_urls: DataFrame | None = None) -
     ).select("run_id", "url", "first.kind", "first.queued_at", "times_queued")
     if captured_urls is None:
         return folded
-    done = captured_urls.filter(F.col("url").isNotNull()).select(normalize_url(F.col("url")).alias("url"))
+    done = captured_urls.filter(F.col("url").isNotNull()).select(normalize_url(F.col("url")).alias("url")).distinct()
     return folded.join(done, "url", "left_anti").select("run_id", "url", "kind", "queued_at", "times_queued")

@@ -214,7 +214,7 @@ def missing_media(sources: DataFrame, media_files: DataFrame) -> DataFrame:
     newest = candidates.groupBy("video_id").agg(
         _newest(F.struct("source_url", "file_name")).alias("n")
     ).select("video_id", "n.source_url", "n.file_name")
-    stored = media_files.filter(F.col("owner_kind") == "video").select(F.col("owner_key").alias("video_id"))
+    stored = media_files.filter(F.col("owner_kind") == "video").select(F.col("owner_key").alias("video_id")).distinct()
     return newest.join(stored, "video_id", "left_anti")
 
 

@@ -71,7 +71,7 @@ def unvisited_users(public: DataFrame, visited: DataFrame, seeds: DataFrame) ->
     Hits are ordered by the seed's line in the seed file (seeds not in it come
     after, by text), then by rank.  A visited account only removes itself.
     """
-    fresh = public.join(visited.select("user_id"), "user_id", "left_anti")
+    fresh = public.join(visited.select("user_id").distinct(), "user_id", "left_anti")
     ranked = fresh.join(seeds.select("seed", "first_line"), "seed", "left")
     order = F.struct(
         F.col("first_line").isNull().alias("unlisted"), F.col("first_line"), F.col("seed"), F.col("rank")
@@ -287,7 +287,7 @@ def post_catalog(hits: DataFrame, pages: DataFrame, documents: DataFrame, media:
 
 def untracked_video_posts(media: DataFrame, pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Video posts of profiled accounts that no tracked-post capture covers yet."""
-    tracked = captures.filter(F.col("kind") == TRACKED_POST).select("code").filter(F.col("code").isNotNull())
+    tracked = captures.filter(F.col("kind") == TRACKED_POST).select("code").filter(F.col("code").isNotNull()).distinct()
     return media.filter(F.col("is_video") == F.lit(True)).join(
         profiled_users(pages), "user_id", "left_semi"
     ).join(tracked, "code", "left_anti").select("code", "user_id")
@@ -301,20 +301,20 @@ def child_requests(seeds: DataFrame, unvisited: DataFrame, pages: DataFrame, cap
     and every listed post code without a post capture.
     """
     null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
-    searched = captures.filter(F.col("kind") == USER_SEARCH).select("seed").filter(F.col("seed").isNotNull())
+    searched = captures.filter(F.col("kind") == USER_SEARCH).select("seed").filter(F.col("seed").isNotNull()).distinct()
     search = seeds.select("seed").join(searched, "seed", "left_anti").select(
         F.lit(USER_SEARCH).alias("kind"), F.col("seed").alias("key"), null_int.alias("page_no"), null_str.alias("cursor"))
-    profiled = captures.filter(F.col("kind") == PROFILE).select("user_id").filter(F.col("user_id").isNotNull())
+    profiled = captures.filter(F.col("kind") == PROFILE).select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     profile = unvisited.select("user_id").join(profiled, "user_id", "left_anti").select(
         F.lit(PROFILE).alias("kind"), F.col("user_id").alias("key"), null_int.alias("page_no"), null_str.alias("cursor"))
     have_page = captures.filter(F.col("kind") == TIMELINE_PAGE).select("user_id", "page_no").filter(
-        F.col("user_id").isNotNull() & F.col("page_no").isNotNull())
+        F.col("user_id").isNotNull() & F.col("page_no").isNotNull()).distinct()
     following = newest_pages(pages).filter(
         (F.col("has_next_page") == F.lit(True)) & (F.coalesce(F.col("end_cursor"), F.lit("")) != "")
     ).select("user_id", (F.col("page_no") + 1).cast("int").alias("page_no"), F.col("end_cursor").alias("cursor"))
     timeline = following.join(have_page, ["user_id", "page_no"], "left_anti").select(
         F.lit(TIMELINE_PAGE).alias("kind"), F.col("user_id").alias("key"), "page_no", "cursor")
-    fetched = captures.filter(F.col("kind") == POST).select("code").filter(F.col("code").isNotNull())
+    fetched = captures.filter(F.col("kind") == POST).select("code").filter(F.col("code").isNotNull()).distinct()
     listed = pages.filter(F.col("status") == OK).select(F.explode("codes").alias("code")).filter(
         F.col("code").isNotNull())
     post = listed.join(fetched, "code", "left_anti").select(
@@ -325,7 +325,7 @@ def child_requests(seeds: DataFrame, unvisited: DataFrame, pages: DataFrame, cap
 def profile_harvest(unvisited: DataFrame, timelines: DataFrame, captures: DataFrame) -> DataFrame:
     """This round's post requests: timeline codes of unvisited accounts, within
     budget, that have no post capture yet."""
-    fetched = captures.filter(F.col("kind") == POST).select("code").filter(F.col("code").isNotNull())
+    fetched = captures.filter(F.col("kind") == POST).select("code").filter(F.col("code").isNotNull()).distinct()
     return timelines.filter(F.col("code").isNotNull()).join(unvisited.select("user_id", "seed"), "user_id").join(
         fetched, "code", "left_anti"
     ).groupBy("user_id", "code").agg(
