@@ -29,12 +29,13 @@ def delivery_order(df: DataFrame) -> Column:
     return F.struct(first.alias("at"), F.xxhash64("body").alias("body_hash"), row.alias("row")).alias(DELIVERY)
 
 
-def first_delivery(rows: DataFrame, key: str = "capture_id") -> DataFrame:
+def first_delivery(rows: DataFrame, key: str | list[str] = "capture_id") -> DataFrame:
     """One row per capture (projections with one row per capture)."""
+    keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in rows.columns if c != DELIVERY]
-    others = [c for c in cols if c != key]
-    picked = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.col(DELIVERY)).alias("_row"))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*cols)
+    others = [c for c in cols if c not in keys]
+    picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(DELIVERY)).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*cols)
 
 
 def first_delivery_rows(rows: DataFrame, key: str = "capture_id") -> DataFrame:

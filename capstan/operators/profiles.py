@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.functions import json as J
+from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery
 
 USER_SEARCH, PROFILE, TIMELINE_PAGE, POST, TRACKED_POST = (
     "user_search", "profile", "timeline_page", "post", "tracked_post")
@@ -126,7 +127,7 @@ def profile_pages(captures: DataFrame) -> DataFrame:
     """One row per profile (page 0) or timeline page capture."""
     pages = captures.filter(F.col("kind").isin(PROFILE, TIMELINE_PAGE)).select(
         "capture_id", "captured_at", "kind", F.col("user_id").alias("row_user"),
-        F.col("page_no").alias("row_page"), J.parse("body").alias("v"),
+        F.col("page_no").alias("row_page"), J.parse("body").alias("v"), delivery_order(captures),
     )
     is_profile = F.col("kind") == PROFILE
     ok = F.col("v").isNotNull()
@@ -135,7 +136,7 @@ def profile_pages(captures: DataFrame) -> DataFrame:
         F.transform(J.get(media, "$.nodes", "array<variant>"), lambda n: J.get(n, "$.code", "string")),
         F.array().cast("array<string>"),
     )
-    return pages.select(
+    typed = pages.select(
         "capture_id", "captured_at",
         F.when(is_profile & ok, J.get("v", "$.user.id", "string")).otherwise(F.col("row_user")).alias("user_id"),
         F.when(is_profile, F.lit(0)).otherwise(F.col("row_page")).cast("int").alias("page_no"),
@@ -143,8 +144,9 @@ def profile_pages(captures: DataFrame) -> DataFrame:
         F.when(ok, J.get(media, "$.page_info.end_cursor", "string")).alias("end_cursor"),
         F.when(ok, J.get(media, "$.page_info.has_next_page", "boolean")).alias("has_next_page"),
         F.when(ok, codes).alias("codes"),
-        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"),
-    ).dropDuplicates(["capture_id", "captured_at"])
+        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"), DELIVERY,
+    )
+    return first_delivery(typed, ["capture_id", "captured_at"])
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:
@@ -211,14 +213,15 @@ def assemble_timelines(pages: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def latest_profiles(captures: DataFrame) -> DataFrame:
     """The newest profile document per account, and how many versions exist."""
-    profiles = captures.filter(F.col("kind") == PROFILE).select(
-        "capture_id", "captured_at", J.parse("body").alias("v")
+    profiles = first_delivery(captures.filter(F.col("kind") == PROFILE).select(
+        "capture_id", "captured_at", J.parse("body").alias("v"), delivery_order(captures)
     ).select(
         "capture_id", "captured_at",
         J.get("v", "$.user.id", "string").alias("user_id"),
         J.get("v", "$.user.username", "string").alias("username"),
         J.get("v", "$.user.media.count", "bigint").alias("media_count"),
-    ).filter(F.col("user_id").isNotNull()).dropDuplicates(["capture_id", "captured_at"])
+        DELIVERY,
+    ).filter(F.col("user_id").isNotNull()), ["capture_id", "captured_at"])
     return profiles.groupBy("user_id").agg(
         _newest(F.struct("capture_id", "captured_at", "username", "media_count")).alias("n"),
         F.count(F.lit(1)).alias("versions"),
@@ -234,17 +237,19 @@ POST_DOCUMENT_COLUMNS = [
 def post_documents(captures: DataFrame) -> DataFrame:
     """Every post and tracked-post capture typed."""
     posts = captures.filter(F.col("kind").isin(POST, TRACKED_POST)).select(
-        "capture_id", "captured_at", "kind", "code", "user_id", "tracker", J.parse("body").alias("v")
+        "capture_id", "captured_at", "kind", "code", "user_id", "tracker", J.parse("body").alias("v"),
+        delivery_order(captures),
     )
     media = J.get("v", "$.media", "variant")
     ok = F.coalesce(F.schema_of_variant(media).startswith("OBJECT"), F.lit(False))
-    return posts.select(
+    typed = posts.select(
         "capture_id", "captured_at", "kind", "code", "user_id", "tracker",
         F.when(ok, J.get(media, "$.is_video", "boolean")).alias("is_video"),
         F.when(ok, J.get(media, "$.video_url", "string")).alias("video_url"),
         F.when(ok, J.get(media, "$.display_src", "string")).alias("display_src"),
-        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"),
-    ).dropDuplicates(["capture_id", "captured_at"])
+        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"), DELIVERY,
+    )
+    return first_delivery(typed, ["capture_id", "captured_at"])
 
 
 def post_media(documents: DataFrame) -> DataFrame:
