@@ -175,3 +175,31 @@ def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, t
         for r in state.collect() if r.video_link is not None and watermark >= r.last_check + 900
     }
     assert got == expected and len(got) > 0
+
+
+def test_legacy_live_snapshots_match_python_typing(spark, data_root):
+    from capstan.plans import archive as plans
+
+    files = read_table(spark, f"{data_root}/sf0.01", "legacy_csv_files").filter("path like '%/vid_data.csv'")
+
+    def num(text, kind):
+        if text is None or text == "-1":
+            return None
+        try:
+            return kind(text) if kind is float else int(float(text)) if text.replace(".", "", 1).lstrip("-").isdigit() else None
+        except ValueError:
+            return None
+
+    expected = {}
+    for f in files.collect():
+        records = _records(f.content)
+        header = records[0]
+        kept = [r for r in records[1:] if r != header and len(r) <= len(header)]
+        for no, rec in enumerate(kept, start=1):
+            cells = {name: rec[i] for i, name in enumerate(header) if name and i < len(rec)}
+            expected[(f.path, no)] = (num(cells.get("level"), int), num(cells.get("lat"), float),
+                                     num(cells.get("viewer_count"), float),
+                                     None if cells.get("name") in (None, "-1") else cells.get("name"))
+    got = {(r.path, r.record_no): (r.level, r.lat, r.viewer_count, r.name)
+           for r in plans.legacy_live_snapshots(spark, f"{data_root}/sf0.01").collect()}
+    assert got == expected and len(got) > 100
