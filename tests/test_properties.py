@@ -57,3 +57,23 @@ def test_due_state_does_not_depend_on_partitioning(spark, data_root):
     one = _rows(due(captures.coalesce(1)))
     many = _rows(due(captures.repartition(7, "body")))
     assert one == many and len(one) > 0
+
+
+URL_PART = st.text(alphabet="ab=&?#/", max_size=12)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(URL_PART, min_size=1, max_size=8))
+def test_pending_requests_idempotent(spark, tails):
+    from pyspark.sql import functions as F
+
+    from capstan.operators.listings import normalize_url, pending_requests
+
+    queue = spark.createDataFrame(
+        [("r", "k", "https://h.test/p" + t, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), {}) for t in tails],
+        "run_id string, kind string, url string, queued_at timestamp, context map<string,string>")
+    once = pending_requests(queue)
+    twice = pending_requests(once.select("run_id", "kind", "url", "queued_at", F.create_map().alias("context")))
+    assert sorted(r.url for r in once.collect()) == sorted(r.url for r in twice.collect())
+    urls = queue.select(normalize_url(F.col("url")).alias("u"))
+    assert urls.filter(normalize_url(F.col("u")) != F.col("u")).count() == 0
