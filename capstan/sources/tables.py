@@ -61,3 +61,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         col_name, col_type = part.split(" ", 1)
         cols.append(F.col(col_name).cast(col_type).alias(col_name))
     return df.select(*cols)
+
+
+def read_archive_as(spark: SparkSession, archive_path: str, name: str, kinds: list[str] | None = None) -> DataFrame:
+    """One capture table's rows out of the compacted archive, in that table's
+    layout, so every job can run on the archive.
+
+    The archive is partitioned by ``kind`` and ``capture_date``, so filters on
+    either column prune whole folders; ``kinds`` narrows the read up front.
+    Parent keys come back out of ``context``; ``ingested_at`` is not kept in
+    the archive and reads as the capture time (the archive holds first
+    deliveries only).
+    """
+    archive = spark.read.parquet(archive_path).filter(F.col("source") == name)
+    if kinds:
+        archive = archive.filter(F.col("kind").isin(*kinds))
+    cols = []
+    for part in TABLE_SCHEMAS[name].split(", "):
+        col_name, col_type = part.split(" ", 1)
+        if col_name in ("capture_id", "kind", "url", "captured_at", "capture_date", "body"):
+            value = F.col(col_name)
+        elif col_name == "ingested_at":
+            value = F.col("captured_at")
+        else:
+            value = F.col("context").getItem(col_name)
+        cols.append(value.cast(col_type).alias(col_name))
+    return archive.select(*cols)
