@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capstan import session as S
 from capstan.operators import listings as L
+from capstan.sources.sinks import append_new
 from capstan.sources.tables import read_table
 
 
@@ -21,8 +23,25 @@ def search_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.search_page_requests(L.search_page_counts(_captures(spark, data_dir)))
 
 
-def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.listing_links(_captures(spark, data_dir))
+# The run id given to the listing requests found on search pages.
+LISTING_LINK_RUN = "listing-links"
+
+
+def listing_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listing links of every search page, also emitted as the listing work
+    list through ``pending_requests`` (one request per normalised URL, none for
+    pages already captured)."""
+    root = out_dir or S.work_dir(spark, "listing_links")
+    c = _captures(spark, data_dir)
+    rows = L.listing_link_rows(c)
+    rows.write.mode("overwrite").parquet(f"{root}/links")
+    links = spark.read.parquet(f"{root}/links")
+    queue = links.select(
+        F.lit(LISTING_LINK_RUN).alias("run_id"), F.lit(L.LISTING).alias("kind"), F.col("link").alias("url"),
+        F.col("captured_at").alias("queued_at"),
+        F.create_map(F.lit("capture_id"), F.col("capture_id")).alias("context"))
+    append_new(L.pending_requests(queue, c.select("url")), f"{root}/requests", ["run_id", "url"])
+    return links.select("capture_id", "pos", "link")
 
 
 def listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ PAGE_CHUNK = 12
 # Request templates of the profile collector; {columns} are filled per row.
 TIMELINE_PAGE_URL = "https://photo.example/graphql/query/?id={user_id}&first=12&after={cursor}"
 POST_URL = "https://photo.example/p/{code}/?__a=1"
+TRACKED_POST_URL = "https://photo.example/p/{code}/?__a=1&track=1"
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +56,21 @@ def unvisited_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def visited_store_update(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge collected accounts into the visited store.
 
-    The merged set is computed from the given store and the profile captures.
-    When ``store_dir`` names a store folder, only the new ids are appended to it,
-    so a rerun adds nothing.
+    The store starts as a copy of ``visited_users`` in ``store_dir`` (by
+    default a new work folder) when it does not exist yet.  The merge is
+    computed against the store, and only the new ids are appended, so a rerun
+    adds nothing.  Returns the merge as computed.
     """
-    visited = read_table(spark, data_dir, "visited_users")
-    merged = P.visited_store_update(visited, P.collected_profiles(_captures(spark, data_dir)))
-    if store_dir is not None:
-        append_new(merged.filter("is_new").select("user_id", "added_at"), store_dir, ["user_id"])
+    store = store_dir or S.work_dir(spark, "visited_store")
+    if read_if_exists(spark, store) is None:
+        read_table(spark, data_dir, "visited_users").write.mode("overwrite").parquet(store)
+    merged = P.visited_store_update(spark.read.parquet(store), P.collected_profiles(_captures(spark, data_dir)))
+    # The merge is written before the store grows, so the rows returned are
+    # the ones computed against the store as it was.
+    snapshot = S.work_dir(spark, "visited_merge")
+    merged.write.parquet(snapshot)
+    merged = spark.read.parquet(snapshot)
+    append_new(merged.filter("is_new").select("user_id", "added_at"), store, ["user_id"])
     return merged
 
 
@@ -102,9 +110,17 @@ def post_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_table(spark, data_dir, "media_files"))
 
 
-def untracked_video_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def untracked_video_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Video posts still to capture again, written with their tracked-post
+    request work list."""
+    root = out_dir or S.work_dir(spark, "tracked_posts")
     c = _captures(spark, data_dir)
-    return P.untracked_video_posts(P.post_media(P.post_documents(c)), P.profile_pages(c), c)
+    untracked = P.untracked_video_posts(P.post_media(P.post_documents(c)), P.profile_pages(c), c)
+    untracked.write.mode("overwrite").parquet(f"{root}/codes")
+    written = spark.read.parquet(f"{root}/codes")
+    append_new(R.to_requests(written, P.TRACKED_POST, TRACKED_POST_URL, ["code", "user_id"]),
+               f"{root}/requests", ["url"])
+    return written.select("code", "user_id")
 
 
 def child_requests(spark: SparkSession, data_dir: str) -> DataFrame:
