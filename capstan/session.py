@@ -59,12 +59,17 @@ def build_session(master: str | None = None, app_name: str = "capstan",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set to shared storage.  Only when it is unset, as in a
-    local test session, a new local folder is created and registered.
+    On a cluster this must name shared storage; a session that is not local
+    and has no setting is refused.  Only a local session without the setting,
+    as in tests, gets a new local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to shared storage: work tables and stream "
+                "checkpoints must survive the loss of any one machine")
         root = tempfile.mkdtemp(prefix="capstan-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
