@@ -116,3 +116,17 @@ def test_due_stream_emits_when_watermark_passes(spark, tmp_path):
     rows = spark.read.schema(monitor.OUTPUT_SCHEMA).parquet(f"{work}/out").collect()
     assert [(r.video_id, r.check_source, r.page_url) for r in rows] == [("a", "post_broadcast", "https://w.test/a/")]
     assert rows[0].last_check == int(ts("2026-03-02T01:00:00").timestamp())
+
+
+def test_legacy_typed_has_unique_columns(spark):
+    from capstan.operators.archive import LEGACY_LAYOUTS, legacy_csv_records, legacy_typed
+
+    files = spark.createDataFrame(
+        [("d/video_logs/v7/vid_data.csv", ts("2026-03-13T00:00:00"), ",video_id,level,r_time\n0,,2,1773311813.5\n")],
+        "path string, modified_at timestamp, content string")
+    records = legacy_csv_records(files)
+    for file in LEGACY_LAYOUTS:
+        columns = legacy_typed(records, file).columns
+        assert len(columns) == len(set(columns)), file
+    row = legacy_typed(records, "vid_data.csv").collect()[0]
+    assert row.video_id == "v7" and row.level == 2
