@@ -77,3 +77,22 @@ def test_pending_requests_idempotent(spark, tails):
     assert sorted(r.url for r in once.collect()) == sorted(r.url for r in twice.collect())
     urls = queue.select(normalize_url(F.col("url")).alias("u"))
     assert urls.filter(normalize_url(F.col("u")) != F.col("u")).count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from capstan.plans import archive, channels, live
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+    folder = f"{data_root}/sf0.001"
+
+    def instants(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                for f in df.schema.fields]
+        return sorted(repr(tuple(r)) for r in df.select(*cols).collect())
+
+    for job in (live.due_videos, channels.broadcast_snapshots, archive.legacy_csv_import):
+        assert instants(job(spark, folder)) == instants(job(other, folder)), job.__name__
