@@ -158,9 +158,12 @@ def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, t
     from capstan.streaming import monitor
 
     folder = f"{data_root}/sf0.001"
-    emitted = monitor.due_videos_stream(spark, folder, work=str(tmp_path / "due"))
+    work = str(tmp_path / "due")
+    emitted = monitor.due_videos_stream(spark, folder, work=work)
     got = {(r.capture_date, r.video_id): (r.last_check, r.check_source, r.page_url) for r in emitted.collect()}
     assert len(got) == emitted.count()
+    # A restart from the checkpoint emits nothing again.
+    assert monitor.due_videos_stream(spark, folder, work=work).count() == len(got)
 
     captures = read_table(spark, folder, "live_captures")
     newest = captures.agg(F.max("captured_at")).collect()[0][0]
