@@ -172,7 +172,8 @@ def post_budgets(pages: DataFrame, spec: int | str = 100, chunk: int = 12) -> Da
     else:
         if isinstance(spec, str) and spec.endswith("%"):
             pct = float(spec[:-1])
-            raw = F.greatest(F.lit(MIN_PERCENT_BUDGET).cast("bigint"), F.ceil(c * F.lit(pct) / F.lit(100)).cast("bigint"))
+            share = F.ceil(c * F.lit(pct) / F.lit(100)).cast("bigint")
+            raw = F.greatest(F.lit(MIN_PERCENT_BUDGET).cast("bigint"), share)
         else:
             raw = F.lit(int(spec)).cast("bigint")
         budget = F.when((raw == 0) | (raw > c), c).otherwise(raw)
@@ -197,7 +198,8 @@ def assemble_timelines(pages: DataFrame, budgets: DataFrame) -> DataFrame:
     flagged = within.select(
         "user_id", "page_no", "codes",
         F.count(F.lit(1)).over(before).alias("pages_before"),
-        F.coalesce(F.bool_and(F.coalesce("has_next_page", F.lit(False))).over(before), F.lit(True)).alias("more_before"),
+        F.coalesce(F.bool_and(F.coalesce("has_next_page", F.lit(False))).over(before), F.lit(True))
+         .alias("more_before"),
     )
     kept = flagged.filter((F.col("pages_before") == F.col("page_no")) & F.col("more_before"))
     offsets = kept.select(
@@ -308,10 +310,13 @@ def child_requests(seeds: DataFrame, unvisited: DataFrame, pages: DataFrame, cap
     null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
     searched = captures.filter(F.col("kind") == USER_SEARCH).select("seed").filter(F.col("seed").isNotNull()).distinct()
     search = seeds.select("seed").join(searched, "seed", "left_anti").select(
-        F.lit(USER_SEARCH).alias("kind"), F.col("seed").alias("key"), null_int.alias("page_no"), null_str.alias("cursor"))
-    profiled = captures.filter(F.col("kind") == PROFILE).select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+        F.lit(USER_SEARCH).alias("kind"), F.col("seed").alias("key"), null_int.alias("page_no"),
+        null_str.alias("cursor"))
+    profiled = captures.filter(F.col("kind") == PROFILE).select("user_id").filter(
+        F.col("user_id").isNotNull()).distinct()
     profile = unvisited.select("user_id").join(profiled, "user_id", "left_anti").select(
-        F.lit(PROFILE).alias("kind"), F.col("user_id").alias("key"), null_int.alias("page_no"), null_str.alias("cursor"))
+        F.lit(PROFILE).alias("kind"), F.col("user_id").alias("key"), null_int.alias("page_no"),
+        null_str.alias("cursor"))
     have_page = captures.filter(F.col("kind") == TIMELINE_PAGE).select("user_id", "page_no").filter(
         F.col("user_id").isNotNull() & F.col("page_no").isNotNull()).distinct()
     following = newest_pages(pages).filter(

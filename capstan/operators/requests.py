@@ -49,7 +49,8 @@ def to_requests(parents: DataFrame, kind: str, template: str, context_columns: l
                           context.alias("context")).filter(F.col("url").isNotNull())
 
 
-def latest_documents(df: DataFrame, keys: list[str], order: tuple[str, ...] = ("captured_at", "capture_id")) -> DataFrame:
+def latest_documents(df: DataFrame, keys: list[str],
+                     order: tuple[str, ...] = ("captured_at", "capture_id")) -> DataFrame:
     """The newest row per key: largest ``order`` values, compared in turn.
 
     Written as a ``max_by`` aggregation rather than a ranking window, so rows
