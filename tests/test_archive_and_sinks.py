@@ -70,6 +70,8 @@ def test_ingest_stream_restart_adds_nothing(spark, tmp_path):
         ("m1", "live_map", None, "2026-03-02T00:00:00", None, guard + '{"lid":"1","payload":{"streams":[{"videoID":"a"},{"videoID":"b"}]}}'),
         ("m1", "live_map", None, "2026-03-02T00:00:00", None, guard + '{"lid":"1","payload":{"streams":[{"videoID":"a"},{"videoID":"b"}]}}'),
         ("v1", "viewers", None, "2026-03-03T00:00:00", "a", "<html>gone</html>"),
+        # Captured before everything else, delivered only with the later file.
+        ("late", "viewers", None, "2026-02-27T00:00:00", "a", "<html>gone</html>"),
     ])
     work = str(tmp_path / "ingest")
     caps.filter("capture_date = '2026-03-02'").write.parquet(f"{work}/source")
@@ -88,7 +90,7 @@ def test_ingest_stream_restart_adds_nothing(spark, tmp_path):
     snaps = spark.read.parquet(f"{work}/tables/live_snapshots")
     assert snaps.count() == 2
     ledger = {r.capture_id: (r.status, r.rows_emitted) for r in spark.read.parquet(f"{work}/tables/ledger").collect()}
-    assert ledger == {"m1": ("ok", 2), "v1": ("unavailable", 1)}
+    assert ledger == {"m1": ("ok", 2), "v1": ("unavailable", 1), "late": ("unavailable", 1)}
     batch = L.live_snapshots(caps)
     assert sorted(map(tuple, batch.select("capture_id", "pos").collect())) == \
         sorted(map(tuple, snaps.select("capture_id", "pos").collect()))
