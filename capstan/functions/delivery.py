@@ -8,8 +8,8 @@ body hash.  Identical rows are interchangeable, and a per-row id settles any
 remaining tie.
 
 Projections carry the ``_delivery`` order from the raw row.  The choice is
-made afterwards on the small projected rows, so raw bodies are never
-shuffled for it.
+made afterwards on the small projected rows, with a window per capture, so
+raw bodies are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -30,12 +30,17 @@ def delivery_order(df: DataFrame) -> Column:
 
 
 def first_delivery(rows: DataFrame, key: str | list[str] = "capture_id") -> DataFrame:
-    """One row per capture (projections with one row per capture)."""
+    """One row per capture (projections with one row per capture).
+
+    A window over each capture keeps the row with the smallest delivery order;
+    the row id in that order makes it exactly one row.  Repeats are rare, so
+    a map-side partial aggregation would shrink little; the window sorts only
+    on the reduce side.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in rows.columns if c != DELIVERY]
-    others = [c for c in cols if c not in keys]
-    picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(DELIVERY)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*cols)
+    first = F.min(DELIVERY).over(Window.partitionBy(*keys))
+    return rows.withColumn("_first", first).filter(F.col(DELIVERY) == F.col("_first")).select(*cols)
 
 
 def first_delivery_rows(rows: DataFrame, key: str = "capture_id") -> DataFrame:
