@@ -70,7 +70,10 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     new_rows = df
     if existing is not None:
         join_keys = list(dict.fromkeys([*partition_by, *keys]))
-        new_rows = df.join(existing.select(*join_keys), join_keys, "left_anti")
+        lookup = existing.select(*join_keys)
+        if partition_by:
+            lookup = _only_partitions_of(df, lookup, partition_by[0])
+        new_rows = df.join(lookup, join_keys, "left_anti")
     if partition_by and files_per_partition:
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
         new_rows = new_rows.repartition(*[F.col(c) for c in partition_by], bucket)
@@ -80,6 +83,29 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     writer.parquet(path)
 
 
+# Most partition values a batch may name for the existing table to be pruned to
+# them; a wider backfill reads all existing keys instead.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def _only_partitions_of(df: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
+    """``lookup`` cut to the partitions ``df`` writes into.
+
+    Spark does not prune partitions dynamically for anti joins, so the few
+    partition values of the new rows (days, kinds) are listed first and
+    filter the existing table at its scan.  Without this, every batch would
+    read the keys of the whole table.
+    """
+    values = [r[0] for r in df.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+    if len(values) > MAX_PRUNED_PARTITIONS:
+        return lookup
+    kept = [v for v in values if v is not None]
+    cond = F.col(column).isin(kept) if kept else F.lit(False)
+    if len(kept) < len(values):
+        cond = cond | F.col(column).isNull()
+    return lookup.filter(cond)
+
+
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a written table back with its columns in the given order."""
     return spark.read.parquet(path).select(*columns)

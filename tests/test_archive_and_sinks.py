@@ -132,3 +132,18 @@ def test_legacy_typed_has_unique_columns(spark):
         assert len(columns) == len(set(columns)), file
     row = legacy_typed(records, "vid_data.csv").collect()[0]
     assert row.video_id == "v7" and row.level == 2
+
+
+def test_existing_table_is_pruned_to_the_new_rows_partitions(spark, tmp_path):
+    import re
+
+    from capstan.sources.sinks import _only_partitions_of
+
+    path = str(tmp_path / "t")
+    spark.createDataFrame([("a", "2026-03-01"), ("b", "2026-03-02"), ("c", "2026-03-03")],
+                          "k string, d string").write.partitionBy("d").parquet(path)
+    new = spark.createDataFrame([("x", "2026-03-02")], "k string, d string").filter("k != 'y'")
+    lookup = _only_partitions_of(new, spark.read.parquet(path).select("d", "k"), "d")
+    assert sorted(r.k for r in lookup.collect()) == ["b"]
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert any("2026-03-02" in f for f in re.findall(r"PartitionFilters: \[([^\]]*)", plan))
