@@ -3,9 +3,10 @@
 ``append_new`` is the one write pattern the jobs use: append only rows whose
 key is not in the table yet.  A rerun after a failure, or a batch that repeats
 deliveries already stored, therefore adds nothing twice.  When the table is
-partitioned (by day), the partition columns are part of the join key, so the
-lookup of existing keys is pruned to the partitions the batch touches
-(dynamic partition pruning).
+partitioned (by day), the existing keys are read only from the partitions
+the new rows touch: their few partition values are listed first and filter
+the table at its scan, since Spark does not prune partitions dynamically for
+anti joins.
 """
 
 from __future__ import annotations
