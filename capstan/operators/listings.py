@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -224,3 +224,26 @@ def pending_requests(queue: DataFrame, captured_urls: DataFrame | None = None) -
         return folded
     done = captured_urls.filter(F.col("url").isNotNull()).select(normalize_url(F.col("url")).alias("url")).distinct()
     return folded.join(done, "url", "left_anti").select("run_id", "url", "kind", "queued_at", "times_queued")
+
+
+def listing_price_history(rows: DataFrame) -> DataFrame:
+    """Per listing URL: captures, the first and latest nightly price, and how
+    many times the price changed between consecutive readable captures.
+
+    Only ``ok`` rows count.  The window runs per URL; a listing page is
+    captured a bounded number of times, so no group grows with the data.
+    """
+    ok = rows.filter(F.col("status") == OK)
+    by_url = Window.partitionBy("url").orderBy("captured_at", "capture_id")
+    changed = ok.withColumn(
+        "changed", (F.lag("nightly_price").over(by_url) != F.col("nightly_price")).cast("int"))
+    order = F.struct("captured_at", "capture_id")
+    return changed.groupBy("url").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.min("captured_at").alias("first_at"),
+        F.max("captured_at").alias("last_at"),
+        F.min_by("nightly_price", order).alias("first_price"),
+        F.max_by("nightly_price", order).alias("last_price"),
+        F.count_distinct("nightly_price").alias("prices"),
+        F.coalesce(F.sum("changed"), F.lit(0)).cast("bigint").alias("price_changes"),
+    )

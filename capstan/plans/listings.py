@@ -70,3 +70,7 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     captured = read_table(spark, data_dir, "live_captures").select("url").unionByName(
         _captures(spark, data_dir).select("url"))
     return L.pending_requests(read_table(spark, data_dir, "request_queue"), captured)
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.listing_price_history(L.listing_rows(_captures(spark, data_dir)))
