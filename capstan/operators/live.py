@@ -372,11 +372,14 @@ WITH RECURSIVE walk(capture_id, d, path, held, node) AS (
   FROM walk w, LATERAL variant_explode(w.node) AS e
   WHERE schema_of_variant(e.value) LIKE 'OBJECT%' OR schema_of_variant(e.value) LIKE 'ARRAY%'
 ),
+objects AS (
+  SELECT capture_id, d, path, held, try_variant_get(node, '$', 'map<string,variant>') AS fields
+  FROM walk WHERE schema_of_variant(node) LIKE 'OBJECT%'
+),
 hits AS (
-  SELECT capture_id, d, path, k AS key, try_variant_get(node, '$', 'map<string,variant>')[k] AS value
-  FROM walk LATERAL VIEW explode({keys}) t AS k
-  WHERE schema_of_variant(node) LIKE 'OBJECT%' AND NOT array_contains(held, k)
-    AND array_contains(map_keys(try_variant_get(node, '$', 'map<string,variant>')), k)
+  SELECT capture_id, d, path, k AS key, fields[k] AS value
+  FROM objects LATERAL VIEW explode({keys}) t AS k
+  WHERE NOT array_contains(held, k) AND map_contains_key(fields, k)
 )
 SELECT capture_id, d, key, max_by(value, path) AS value FROM hits GROUP BY capture_id, d, key
 UNION ALL
