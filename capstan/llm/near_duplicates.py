@@ -10,9 +10,9 @@ similarity of 0.8 or more; linked texts form groups.
    sharply where few do, so most false candidates end there.
 3. What remains is confirmed on the full shingle sets.
 4. Candidates of a band key are never all paired.  First each class is
-   compared with the key's smallest one, which joins most groups.  Then only
-   classes still in different groups are compared, each with its nearest few,
-   and with more of them until no unchecked candidate is left.
+   compared with the key's smallest one, which joins most groups.  Where a key
+   still holds several groups, its classes are compared where they lie, a
+   bounded block at a time, and only links that join two groups come out.
 
 A pair at similarity 0.8 shares no band with a probability of about 5e-8.
 """
@@ -36,9 +36,8 @@ SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 512
 # At similarity 0.8, 26 of 128 samples differ on average and 48 at five
 # standard deviations; so many flip about 80 of the 512 bits.
 MOST_BITS = 84
-# Classes of one band key compared with each other in one task.
-BLOCK = 4000
-NEAREST, MORE = 8, 8
+# Shingles of one band key that are compared with each other at once.
+BLOCK_SHINGLES = 2_000_000
 
 _U = np.uint64
 _SEEDS = W.mix(np.arange(1, 2 * SAMPLES + 1, dtype=_U))
@@ -126,29 +125,52 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> Dat
     return both.filter(100 * shared >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _nearest(limit: int):
-    """For one pair of blocks of a band key: per class outside the largest
-    group, its nearest classes of other groups."""
-
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, group, part = (rows[c].to_numpy() for c in ("id", "component", "part"))
-        sketch = np.stack(rows["sketch"].to_numpy()).astype(np.int64).view(_U)
-        left, right = (np.flatnonzero(part == p) for p in (rows["lo"].iloc[0], rows["hi"].iloc[0]))
-        values, sizes = np.unique(group, return_counts=True)
-        largest = values[sizes.argmax()]
-        out = []
-        for own, other in ((left, right), (right, left))[: 1 + (rows["lo"].iloc[0] != rows["hi"].iloc[0])]:
-            for i in own[group[own] != largest]:
-                bits = np.bitwise_count(sketch[other] ^ sketch[i]).sum(axis=1)
-                near = np.flatnonzero((bits <= MOST_BITS) & (group[other] != group[i]))
-                picked = near[np.lexsort((ids[other][near], bits[near]))[:limit]]
-                partner = ids[other][picked]
-                out.append(pd.DataFrame({"a": np.minimum(ids[i], partner), "b": np.maximum(ids[i], partner),
-                                         "more": len(near) > limit}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "more": []}).astype(
-            {"a": "int64", "b": "int64", "more": "bool"})
-
-    return find
+def _short_sets(column):
+    """Shingle sets as 32-bit values, to compare many sets in one task."""
+    for first, last, texts in W.slices(column, W.lower_ascii()):
+        row, hashes = _shingles(texts)
+        bounds = pa.array(np.searchsorted(row, np.arange(texts.rows + 1)), pa.int32())
+        yield first, last, [pa.ListArray.from_arrays(bounds, pa.array((hashes >> _U(32)).astype(np.uint32).view(np.int32)))]
+
+
+def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between different groups of one band key (of two blocks of it),
+    enough to join all groups that have any."""
+    ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
+    names, group = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    sketch = np.concatenate(rows["sketch"].to_numpy()).astype(np.int64).view(_U).reshape(len(rows), -1)
+    sizes = np.array([len(s) for s in rows["set"]])
+    begin = np.cumsum(sizes) - sizes
+    _, shingle = np.unique(np.concatenate(rows["set"].to_numpy()), return_inverse=True)
+    held = np.zeros(shingle.max() + 1, np.int32)
+    lo, hi = rows["lo"].iloc[0], rows["hi"].iloc[0]
+    links = []
+    # Every link between groups has an end outside the largest one.
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        other = (group != group[i]) & ((part != part[i]) | (lo == hi))
+        near = np.flatnonzero(other)
+        near = near[np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1) <= MOST_BITS]
+        if not len(near):
+            continue
+        own = shingle[begin[i]: begin[i] + sizes[i]]
+        held[own] = 1
+        if len(near) * 4 > len(rows):
+            common = np.add.reduceat(held[shingle], begin)[near]
+        else:
+            common = np.array([held[shingle[begin[k]: begin[k] + sizes[k]]].sum() for k in near])
+        held[own] = 0
+        # Different shingles rarely share a 32-bit value.  Links are confirmed
+        # on full sets later, so one in doubt comes out but joins nothing yet.
+        slack = 1 + sizes[i] // 5000
+        similar = lambda c: 100 * c >= SIMILAR_PERCENT * (sizes[i] + sizes[near] - c)
+        sure = similar(common - slack)
+        for k in near[sure]:
+            if group[k] != group[i]:
+                links.append((min(ids[i], ids[k]), max(ids[i], ids[k])))
+                group[group == group[k]] = group[i]
+        links += [(min(ids[i], ids[k]), max(ids[i], ids[k])) for k in near[similar(common + slack) & ~sure]
+                  if group[k] != group[i]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,34 +210,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     checked = _written(near(heads_first), f"{folder}/checked-0")
     links = _written(_confirmed(checked, slim, "doc_id", "text"), f"{folder}/links-0")
     component = connected(links, f"{folder}/groups-0")
-    # Keys with the same members are one; a key of two is settled already.
-    members = shared.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id") / 2**20).alias("sum"),
-                                        F.min("id").alias("head"), F.max("id").alias("tail")).filter("n > 2")
-    distinct_keys = _written(members.groupBy("n", "sum", "head", "tail").agg(F.min("key").alias("key"))
-                             .select("key", "n"), f"{folder}/keys")
-    open_rows = _written(shared.select("key", "id").join(distinct_keys, "key").join(sketch, "id"), f"{folder}/open")
-    limit, step, unsettled = NEAREST, 0, True
-    while unsettled:
-        step += 1
-        grouped = open_rows.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("x"))
-        blocks = F.ceil(F.col("n") / BLOCK)
-        dealt = (grouped.join(mixed.filter("m < x").select("key"), "key")
-                 .withColumn("part", F.pmod(F.xxhash64("id"), blocks))
-                 .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                 .select("key", "id", "component", "sketch", "part", F.least("part", "other").alias("lo"),
-                         F.greatest("part", "other").alias("hi")))
-        found = _written(dealt.groupBy("key", "lo", "hi").applyInPandas(
-            _nearest(limit), "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more")),
-            f"{folder}/found-{step}")
-        unsettled = bool(found.filter("more").take(1))
-        new = _written(found.select("a", "b").join(checked, ["a", "b"], "left_anti"), f"{folder}/checked-{step}")
-        if new.take(1):
-            checked = checked.unionByName(new)
-            confirmed = _written(_confirmed(new, slim, "doc_id", "text"), f"{folder}/links-{step}")
-            links = links.unionByName(confirmed)
-            component = connected(links, f"{folder}/groups-{step}")
-        limit *= MORE
+    # Keys that still hold several groups.  Keys with the same members are one,
+    # and a key of two is settled already.
+    grouped = shared.select("key", "id", "n").filter("n > 2").join(component, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    spread = grouped.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"),
+        F.min("component").alias("m"), F.max("component").alias("x")).filter("m < x")
+    open_keys = spread.groupBy("n", "sum").agg(F.min("key").alias("key")).select("key")
+    open_rows = _written(grouped.select("key", "id", "component").join(open_keys, "key"), f"{folder}/open")
+    texts = slim.join(open_rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = W.with_text_struct(texts, "text", "s", T.StructType([T.StructField("set", T.ArrayType(T.IntegerType()))]),
+                              _short_sets, ["doc_id"]).groupBy(F.col("doc_id").alias("id")).agg(
+        F.first("s.set").alias("set")).join(sketch, "id")
+    weight = open_rows.join(sets.select("id", F.size("set").alias("size")), "id").groupBy("key").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = (open_rows.join(weight, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", "id", "component", "part", F.least("part", "other").alias("lo"),
+                     F.greatest("part", "other").alias("hi")).join(sets, "id"))
+    joining = _written(dealt.groupBy("key", "lo", "hi").applyInPandas(_joining_links, "a long, b long").distinct(),
+                       f"{folder}/joining")
+    links = links.unionByName(_confirmed(joining, slim, "doc_id", "text"))
+    component = connected(links, f"{folder}/groups-1")
     classes = classes.select("low", "high", "id").join(component, "id", "left").select(
         "low", "high", F.coalesce("component", "id").alias("component"))
     return (sketched.select("doc_id", "text_hash", "n_shingles", "low", "high")
