@@ -6,11 +6,15 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstan import session as S
+from capstan.llm import contamination as C
 from capstan.llm import near_duplicates as N
+from capstan.llm import pieces as P
 from capstan.llm import quality as Q
 from capstan.sources.tables import table_path
 
@@ -33,3 +37,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the group of near duplicates it belongs to, and whether it stays."""
     return N.near_duplicates(_read(spark, data_dir, "documents")).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words inside passages of the ``benchmark`` table, and the items found."""
+    found = C.find_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), keep=["doc_id"])
+    items = F.col("passages.items")
+    return found.select("doc_id", "passages.n_words", "passages.n_hit", F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "passages.contaminated",
+                        "passages.spans")
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: number and digest of its SentencePiece ids, and digest of the text they decode to."""
+    made = P.encode_and_decode(_read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                               keep=["doc_id"])
+    ids = F.array_join(F.col("pieces.ids").cast("array<string>"), " ")
+    return made.select("doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
+                       F.sha2(ids, 256).alias("ids_sha256"), F.sha2("pieces.decoded", 256).alias("decoded_sha256"))

@@ -169,14 +169,15 @@ def slices(column: pa.Array, fold: np.ndarray | None = None) -> Iterator[tuple[i
 
 
 def with_text_struct(docs: DataFrame, text: str, name: str, added: T.StructType,
-                     compute: Callable[[pa.Array], Iterator[tuple[int, int, list]]],
-                     keep: list[str] | None = None) -> DataFrame:
+                     compute: Callable[..., Iterator[tuple[int, int, list]]],
+                     keep: list[str] | None = None, also: str | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (all by default) and a last struct
     column ``name`` holding what ``compute`` works out from each text.
 
     ``compute`` takes the texts of one Arrow batch and yields, slice by slice,
     the first row, the last row (exclusive) and one array per field of
-    ``added``.  The text itself leaves Python again only if it is kept.
+    ``added``.  The text itself leaves Python again only if it is kept.  With
+    ``also``, a kept column, ``compute`` gets that column as well.
     """
     keep = docs.columns if keep is None else keep
     source = docs.select(*[F.col(f"`{c}`") for c in keep])
@@ -185,13 +186,16 @@ def with_text_struct(docs: DataFrame, text: str, name: str, added: T.StructType,
     place, n_kept = source.columns.index(text), len(keep)
     schema = T.StructType([*source.schema.fields[:n_kept], T.StructField(name, added)])
 
+    def others(batch):
+        return [batch.column(keep.index(also))] if also else []
+
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(schema)
         inner = list(arrow.field(n_kept).type)
         for batch in batches:
-            for first, last, columns in compute(batch.column(place)):
+            for first, last, columns in compute(batch.column(place), *others(batch)):
                 made = pa.StructArray.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)
                      for c, f in zip(columns, inner)], fields=inner)
