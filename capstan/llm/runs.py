@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from capstan import session as S
 from capstan.llm import contamination as C
+from capstan.llm import language as L
 from capstan.llm import near_duplicates as N
 from capstan.llm import pieces as P
 from capstan.llm import quality as Q
+from capstan.llm import secret_spans as X
+from capstan.llm import toxicity as T
 from capstan.sources.tables import table_path
 
 
@@ -60,3 +63,46 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.col("pieces.ids").cast("array<string>"), " ")
     return made.select("doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
+
+
+def secrets_in_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: secrets found by each pattern, and all spans with those of the tagger."""
+    docs = _read(spark, data_dir, "documents")
+    spans = F.col("secrets.spans")
+
+    def joined(part):
+        return F.array_join(F.transform(part, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return X.find_secrets(docs, X.train(docs), keep=["doc_id"]).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(joined(F.filter(spans, lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+        joined(spans).alias("spans"))
+
+
+def _learnable(docs: DataFrame, folds: int, held_out: int):
+    """Rows a model may learn from: all but one fold of the documents, by id."""
+    return docs.filter(F.crc32(F.col("doc_id").cast("string")) % folds != held_out)
+
+
+def _held_out(folds: int, held_out: int):
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == held_out).alias("held_out")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language its text is written in, learned from three quarters of the documents."""
+    docs = _read(spark, data_dir, "documents")
+    models = L.train(_learnable(docs, 4, 2), tokenizer_file("piece_bpe_32k.model"))
+    return L.identify(docs, models, keep=["doc_id"]).select(
+        "doc_id", _held_out(4, 2), F.col("language.name").alias("lang_pred"), "language.score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how toxic its text is, learned from four fifths of the ``labels``."""
+    docs = _read(spark, data_dir, "documents")
+    labelled = _learnable(docs, 5, 0).join(_read(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    grammar = T.learn(labelled)
+    return T.score(docs, grammar, keep=["doc_id"]).select(
+        "doc_id", _held_out(5, 0), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"))

@@ -110,6 +110,13 @@ class Words:
     row: np.ndarray
     hash: np.ndarray
     rows: int
+    # Running byte hash of the slice, from which the hash of any part follows.
+    _bytes: tuple[np.ndarray, np.ndarray] | None = None
+
+    def parts(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of byte ranges, equal to those of words with the same bytes."""
+        total, down = self._bytes
+        return mix((total[end] - total[start]) * down[start])
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.row, minlength=self.rows)
@@ -148,7 +155,20 @@ def find_words(texts: Texts, is_word: np.ndarray) -> Words:
         return Words(start, end, row, np.empty(0, dtype=_U), texts.rows)
     up, down = _BYTE_POWERS.get(len(data))
     total = _running(_BYTE_CODES[data] * up)
-    return Words(start, end, row, mix((total[end] - total[start]) * down[start]), texts.rows)
+    return Words(start, end, row, mix((total[end] - total[start]) * down[start]), texts.rows, (total, down))
+
+
+def phrase_hashes(phrases: list[bytes]) -> np.ndarray:
+    """The hashes words with these bytes have in any text."""
+    data = np.frombuffer(b"".join(phrases), dtype=np.uint8)
+    sizes = np.array([len(p) for p in phrases], dtype=np.int64)
+    if not len(data):
+        return np.zeros(len(phrases), dtype=_U)
+    end = np.cumsum(sizes)
+    up, down = _BYTE_POWERS.get(len(data))
+    total = _running(_BYTE_CODES[data] * up)
+    start = end - sizes
+    return mix((total[end] - total[start]) * down[np.minimum(start, len(data) - 1)])
 
 
 def slices(column: pa.Array, fold: np.ndarray | None = None) -> Iterator[tuple[int, int, Texts]]:
