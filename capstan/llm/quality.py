@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan import session as S
 from capstan.llm import words as W
 
 MIN_WORDS = 50
@@ -143,3 +144,16 @@ def judge(measured: DataFrame, ranges: DataFrame, lang: str = "lang", source: st
     for share in LEAST_SPREAD:
         above = above | F.coalesce(F.col(f"m.{quality}.{share}") > F.col(f"r.limit.{share}"), F.lit(False))
     return joined.select("m.*", (~F.col(f"m.{quality}.base_failed") & ~above).alias(kept))
+
+
+def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` worth keeping.
+
+    The measured documents are written once, since the ranges must be known
+    before the first row can be judged.
+    """
+    path = S.work_dir(docs.sparkSession, "quality")
+    measure(docs, text).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    judged = judge(measured, usual_ranges(measured, lang, source), lang, source)
+    return judged.filter(F.col(judged.columns[-1])).select(*[F.col(f"`{c}`") for c in docs.columns])

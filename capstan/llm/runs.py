@@ -7,6 +7,7 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from capstan.llm import near_duplicates as N
 from capstan.llm import pieces as P
 from capstan.llm import quality as Q
 from capstan.llm import secret_spans as X
+from capstan.llm import shards as H
+from capstan.llm import surrogates as U
 from capstan.llm import toxicity as T
 from capstan.sources.tables import table_path
 
@@ -106,3 +109,18 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     grammar = T.learn(labelled)
     return T.score(docs, grammar, keep=["doc_id"]).select(
         "doc_id", _held_out(5, 0), "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shard_plan(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Per document: its size, its shard among ``shards`` of equal bytes, and its place there."""
+    placed = H.balanced_shards(_read(spark, data_dir, "documents"), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def private_data_replaced(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Documents with surrogates for personal data.  The key is that of the
+    setting ``spark.capstan.surrogate.key`` unless given; without either, each
+    run draws a new one."""
+    key = key or spark.conf.get("spark.capstan.surrogate.key", None) or uuid.uuid4().hex
+    return U.replace_entities(_read(spark, data_dir, "documents").select("doc_id", "text"), key)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan import session as S
 from capstan.llm import words as W
 
 # Labelled documents the words are learned from, on average, chosen by the hash
@@ -150,6 +151,9 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Gram
     rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int((1 << 30) * min(1.0, TRAINING_DOCUMENTS / total)))
     rows = rows.dropDuplicates(["toxic", "text"]).withColumn("start", F.substring("text", 1, 60)).dropDuplicates(
         ["toxic", "start"]).select("text", "toxic")
+    path = S.work_dir(labelled.sparkSession, "toxicity")
+    rows.write.parquet(path)
+    rows = labelled.sparkSession.read.parquet(path)
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
 
@@ -175,8 +179,13 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Gram
         best = max((w for w in found if w.startswith(start) and found[w][0] >= 0.95 * found[start][0]),
                    key=lambda w: (len(w), w))
         (words if best[-1] == " " else stems)[best.strip()] = found[best][1]
-    prior = math.log((n_toxic + 0.5) / (n_clean + 0.5)) if sizes else -2.0
-    return Grammar(words, stems, min(prior, 0.0) - 1.0)
+    # The base that makes the labels of the sample likeliest.
+    seen = score(rows, Grammar(words, stems, 0.0), keep=["toxic"]).select("toxic", "toxicity.score").collect()
+    sign = np.array([2 * r["toxic"] - 1 for r in seen])
+    total = np.array([math.log(r["score"] / max(1e-22, 1 - r["score"])) for r in seen])
+    bases = np.arange(-1.0, -10.25, -0.25)
+    loss = [np.logaddexp(0, -sign * (total + base)).sum() + 0.5 * abs(base + 3) for base in bases]
+    return Grammar(words, stems, float(bases[int(np.argmin(loss))]))
 
 
 def _score(grammar: Grammar):
