@@ -11,7 +11,8 @@ similarity of 0.8 or more; linked texts form groups.
 3. What remains is confirmed on the full shingle sets.
 4. Candidates of a band key are never all paired.  First each class is
    compared with the key's smallest one, which joins most groups.  Where a key
-   still holds several groups, its classes are compared where they lie, a
+   still holds several groups, the sketches gather its classes into clusters
+   that no link can leave.  Each cluster is then compared on its full sets, a
    bounded block at a time, and only links that join two groups come out.
 
 A pair at similarity 0.8 shares no band with a probability of about 5e-8.
@@ -36,7 +37,8 @@ SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 512
 # At similarity 0.8, 26 of 128 samples differ on average and 48 at five
 # standard deviations; so many flip about 80 of the 512 bits.
 MOST_BITS = 84
-# Shingles of one band key that are compared with each other at once.
+# Classes whose sketches, and shingles whose sets, are compared at once.
+BLOCK_CLASSES = 5000
 BLOCK_SHINGLES = 2_000_000
 
 _U = np.uint64
@@ -133,12 +135,32 @@ def _short_sets(column):
         yield first, last, [pa.ListArray.from_arrays(bounds, pa.array((hashes >> _U(32)).astype(np.uint32).view(np.int32)))]
 
 
+def _bits(sketches: pd.Series) -> np.ndarray:
+    return np.concatenate(sketches.to_numpy()).astype(np.int64).view(_U).reshape(len(sketches), -1)
+
+
+def _near_tree(rows: pd.DataFrame) -> pd.DataFrame:
+    """For the classes of one band key (of two blocks of it): just enough pairs
+    with close sketches to connect all that such pairs connect."""
+    ids, sketch = rows["id"].to_numpy(), _bits(rows["sketch"])
+    left, pairs = np.arange(len(ids)), []
+    while len(left):
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            i = todo.pop()
+            close = np.bitwise_count(sketch[left] ^ sketch[i]).sum(axis=1) <= MOST_BITS
+            pairs += [(ids[i], ids[k]) for k in left[close]]
+            todo += left[close].tolist()
+            left = left[~close]
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+
 def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between different groups of one band key (of two blocks of it),
+    """Links between different groups of one cluster (of two blocks of it),
     enough to join all groups that have any."""
     ids, part = rows["id"].to_numpy(), rows["part"].to_numpy()
     names, group = np.unique(rows["component"].to_numpy(), return_inverse=True)
-    sketch = np.concatenate(rows["sketch"].to_numpy()).astype(np.int64).view(_U).reshape(len(rows), -1)
+    sketch = _bits(rows["sketch"])
     sizes = np.array([len(s) for s in rows["set"]])
     begin = np.cumsum(sizes) - sizes
     _, shingle = np.unique(np.concatenate(rows["set"].to_numpy()), return_inverse=True)
@@ -173,6 +195,15 @@ def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _in_blocks(rows: DataFrame, blocks) -> DataFrame:
+    """``rows`` once per pair of blocks (``lo``, ``hi``) that their own block
+    ``part`` belongs to, so that all blocks meet."""
+    return (rows.withColumn("blocks", blocks).withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("lo", F.least("part", "other")).withColumn("hi", F.greatest("part", "other"))
+            .drop("blocks", "other"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``kept`` per row.
 
@@ -218,18 +249,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"),
         F.min("component").alias("m"), F.max("component").alias("x")).filter("m < x")
     open_keys = spread.groupBy("n", "sum").agg(F.min("key").alias("key")).select("key")
-    open_rows = _written(grouped.select("key", "id", "component").join(open_keys, "key"), f"{folder}/open")
-    texts = slim.join(open_rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = W.with_text_struct(texts, "text", "s", T.StructType([T.StructField("set", T.ArrayType(T.IntegerType()))]),
-                              _short_sets, ["doc_id"]).groupBy(F.col("doc_id").alias("id")).agg(
-        F.first("s.set").alias("set")).join(sketch, "id")
-    weight = open_rows.join(sets.select("id", F.size("set").alias("size")), "id").groupBy("key").agg(
+    dealt = _in_blocks(grouped.select("key", "id", "n").join(open_keys, "key"), F.ceil(F.col("n") / BLOCK_CLASSES))
+    near_pairs = _written(dealt.select("key", "lo", "hi", "id").join(sketch, "id").groupBy("key", "lo", "hi")
+                          .applyInPandas(_near_tree, "a long, b long").distinct(), f"{folder}/near")
+    members = (near_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+               .join(connected(near_pairs, f"{folder}/clusters").withColumnRenamed("component", "cluster"), "id", "left")
+               .join(component, "id", "left")
+               .select("id", F.coalesce("cluster", "id").alias("cluster"), F.coalesce("component", "id").alias("component")))
+    unsettled = members.groupBy("cluster").agg(F.min("component").alias("m"), F.max("component").alias("x")).filter("m < x")
+    members = _written(members.join(unsettled.select("cluster"), "cluster"), f"{folder}/members")
+    texts = slim.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    sets = _written(W.with_text_struct(
+        texts, "text", "s", T.StructType([T.StructField("set", T.ArrayType(T.IntegerType()))]), _short_sets, ["doc_id"])
+        .groupBy(F.col("doc_id").alias("id")).agg(F.first("s.set").alias("set")).join(sketch, "id"), f"{folder}/sets")
+    weight = members.join(sets.select("id", F.size("set").alias("size")), "id").groupBy("cluster").agg(
         F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    dealt = (open_rows.join(weight, "key").withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "id", "component", "part", F.least("part", "other").alias("lo"),
-                     F.greatest("part", "other").alias("hi")).join(sets, "id"))
-    joining = _written(dealt.groupBy("key", "lo", "hi").applyInPandas(_joining_links, "a long, b long").distinct(),
+    dealt = _in_blocks(members.join(weight, "cluster"), F.col("blocks")).join(sets, "id")
+    joining = _written(dealt.groupBy("cluster", "lo", "hi").applyInPandas(_joining_links, "a long, b long").distinct(),
                        f"{folder}/joining")
     links = links.unionByName(_confirmed(joining, slim, "doc_id", "text"))
     component = connected(links, f"{folder}/groups-1")
