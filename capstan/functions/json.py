@@ -22,7 +22,8 @@ def col_of(c) -> Column:
 
 def after_guard(body) -> Column:
     """The body without its first 9 characters (the guard)."""
-    return F.substring(col_of(body), len(GUARD) + 1, 1 << 30)
+    body = col_of(body)
+    return F.substring(body, F.lit(len(GUARD) + 1), F.char_length(body))
 
 
 def parse(text) -> Column:

@@ -58,7 +58,7 @@ def quoted_value(body, key: str) -> Column:
     Unlike the loose rule this keeps absolute URLs and commas.  NULL when the key
     is absent or its value is not a string.
     """
-    pattern = '"' + key + r'"\s*:\s*"((?:[^"\\]|\\.)*)"'
+    pattern = '"' + key + r'"\s*:\s*"((?:[^"\\]++|\\.)*+)"'
     found = F.regexp_extract_all(col_of(body), F.lit(pattern), 1)
     last = F.try_element_at(found, F.lit(-1))
     return F.replace(last, F.lit("\\/"), F.lit("/"))

@@ -168,7 +168,10 @@ FEED_SCHEMA = (
 
 # CSV dialect of the feed: RFC 4180 quoting, quotes doubled, values may span lines.
 FEED_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                    "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
+                    "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Stands for a quoted empty text while the feed is read; an unquoted one is NULL.
+_EMPTY = "\u0001"
 
 
 def feed_rows(rows: DataFrame) -> DataFrame:
@@ -191,7 +194,9 @@ def export_listings(feed: DataFrame, path: str) -> None:
 
 def read_listings(spark, path: str) -> DataFrame:
     """Read a feed written by ``export_listings`` back with its declared types."""
-    return spark.read.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS).csv(path)
+    feed = spark.read.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS | {"emptyValue": _EMPTY}).csv(path)
+    return feed.select(*[F.when(F.col(c) != _EMPTY, F.col(c)).when(F.col(c) == _EMPTY, "").alias(c)
+                         if kind == "string" else F.col(c) for c, kind in feed.dtypes])
 
 
 def host_listing_counts(feed: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def live_followups(snapshots: DataFrame, min_viewers: int = 10) -> DataFrame:
         F.struct(F.lit(VIDEO_META).alias("kind"), F.lit(None).cast("bigint").alias("viewer_count")),
         F.struct(F.lit(VIDEO_DETAIL).alias("kind"), F.lit(None).cast("bigint").alias("viewer_count")),
         F.when(count > min_viewers,
-               F.struct(F.lit(VIEWERS).alias("kind"), count.cast("bigint").alias("viewer_count"))),
+               F.struct(F.lit(VIEWERS).alias("kind"), count.try_cast("bigint").alias("viewer_count"))),
     ))
     return ok.select("capture_id", "pos", "video_id", F.explode(requests).alias("r")).select(
         "capture_id", "pos", "r.kind", "video_id", "r.viewer_count"

@@ -20,9 +20,6 @@ from capstan.operators import requests as R
 from capstan.sources.sinks import append_new, read_table_at
 from capstan.sources.tables import read_table
 
-# Files per day folder of the typed tables.
-FILES_PER_DAY = 4
-
 # The run's point in time: the due-list run looks back from here.
 AS_OF = dt.datetime(2026, 3, 14, 12, 0, 0, tzinfo=dt.timezone.utc)
 DAYS = 7
@@ -43,8 +40,7 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def live_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream sightings appended to the snapshot time series (by day)."""
     path = _out(spark, out_dir, "live_snapshots")
-    append_new(L.live_snapshots(_captures(spark, data_dir)), path, ["capture_id", "pos"], ["capture_date"],
-               FILES_PER_DAY)
+    append_new(L.live_snapshots(_captures(spark, data_dir)), path, ["capture_id", "pos"], ["capture_date"])
     return read_table_at(spark, path, L.LIVE_SNAPSHOT_COLUMNS)
 
 
@@ -59,7 +55,7 @@ def live_followup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "viewer_interactions")
     df = L.viewer_interactions(_captures(spark, data_dir))
-    append_new(df, path, ["capture_id"], ["capture_date"], FILES_PER_DAY)
+    append_new(df, path, ["capture_id"], ["capture_date"])
     return read_table_at(spark, path, df.columns)
 
 
@@ -73,15 +69,13 @@ def page_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "engagement_snapshots")
-    append_new(L.engagement_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"],
-               FILES_PER_DAY)
+    append_new(L.engagement_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"])
     return read_table_at(spark, path, L.ENGAGEMENT_COLUMNS)
 
 
 def post_broadcast_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "post_broadcast_snapshots")
-    append_new(L.post_broadcast_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"],
-               FILES_PER_DAY)
+    append_new(L.post_broadcast_snapshots(_captures(spark, data_dir)), path, ["capture_id"], ["capture_date"])
     return read_table_at(spark, path, L.POST_BROADCAST_COLUMNS)
 
 
@@ -131,17 +125,21 @@ def due_videos(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
 
     Reads only the day folders up to ``as_of``.  Writes the due list, then the
     work list of page requests derived from it (``kind``, ``url``, ``context``
-    with the video and day), and returns the due list as written.  Rerunning
-    into the same ``out_dir`` adds nothing twice.
+    with the video and day), and returns the due list as written.  Each run is
+    stored under its ``as_of``; repeating one adds nothing twice.
     """
     root = _out(spark, out_dir, "due_videos")
     recent = M.recent_days(_captures(spark, data_dir), as_of, DAYS)
     due = M.due_videos(_state(recent), as_of, COOLDOWN_SECONDS, PAGE_HOST)
-    append_new(due, f"{root}/due", ["capture_date", "video_id"])
-    written = read_table_at(spark, f"{root}/due", due.columns)
-    requests = R.to_requests(written.withColumn("url_text", F.col("page_url")), L.VIDEO_PAGE, "{url_text}",
-                             ["video_id", "capture_date"], encode=False)
-    append_new(requests, f"{root}/requests", ["url"])
+    run = F.lit(as_of).cast("timestamp")
+    append_new(due.withColumn("as_of", run), f"{root}/due", ["as_of", "capture_date", "video_id"])
+    written = spark.read.parquet(f"{root}/due").filter(F.col("as_of") == run).select(*due.columns)
+    # A page is asked for once per run, and again in a later run when due again.
+    pages = written.groupBy(F.col("page_url").alias("url_text")).agg(
+        F.max_by(F.struct("video_id", "capture_date"), F.struct("capture_date", "video_id")).alias("v")).select(
+        "url_text", "v.*")
+    requests = R.to_requests(pages, L.VIDEO_PAGE, "{url_text}", ["video_id", "capture_date"], encode=False)
+    append_new(requests.withColumn("as_of", run), f"{root}/requests", ["as_of", "url"])
     return written
 
 

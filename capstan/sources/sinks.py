@@ -2,11 +2,9 @@
 
 ``append_new`` is the one write pattern the jobs use: append only rows whose
 key is not in the table yet.  A rerun after a failure, or a batch that repeats
-deliveries already stored, therefore adds nothing twice.  When the table is
-partitioned (by day), the existing keys are read only from the partitions
-the new rows touch: their few partition values are listed first and filter
-the table at its scan, since Spark does not prune partitions dynamically for
-anti joins.
+deliveries already stored, therefore adds nothing twice.  Keys are looked up in
+the whole table, because a late delivery can carry another day; only the key
+columns are read.
 """
 
 from __future__ import annotations
@@ -53,58 +51,26 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         return None
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
-               files_per_partition: int | None = None) -> None:
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
     ``df`` must be unique on ``keys``.  The table at ``path`` then holds every
-    key of ``df`` exactly once.
+    key of ``df`` exactly once, in whichever partition it came first; keys may
+    hold nulls.
 
-    With ``partition_by`` and ``files_per_partition``, the new rows are
-    shuffled once more by the partition columns and a hash bucket of the key
-    before writing, so each partition folder gets at most that many files
-    instead of one per task.  That matters for backfills spanning many days.
+    With ``partition_by``, the new rows are gathered by partition before the
+    write, and AQE splits large partitions, so that the number of files follows
+    the data and not the number of tasks.
     """
-    spark = df.sparkSession
-    partition_by = partition_by or []
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(df.sparkSession, path)
     new_rows = df
     if existing is not None:
-        join_keys = list(dict.fromkeys([*partition_by, *keys]))
-        lookup = existing.select(*join_keys)
-        if partition_by:
-            lookup = _only_partitions_of(df, lookup, partition_by[0])
-        new_rows = df.join(lookup, join_keys, "left_anti")
-    if partition_by and files_per_partition:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(files_per_partition))
-        new_rows = new_rows.repartition(*[F.col(c) for c in partition_by], bucket)
-    writer = new_rows.write.mode("append")
+        stored = existing.select(F.struct(*keys).alias("_stored"))
+        new_rows = df.join(stored, F.struct(*keys).eqNullSafe(F.col("_stored")), "left_anti")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-# Most partition values a batch may name for the existing table to be pruned to
-# them; a wider backfill reads all existing keys instead.
-MAX_PRUNED_PARTITIONS = 10_000
-
-
-def _only_partitions_of(df: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
-    """``lookup`` cut to the partitions ``df`` writes into.
-
-    Spark does not prune partitions dynamically for anti joins, so the few
-    partition values of the new rows (days, kinds) are listed first and
-    filter the existing table at its scan.  Without this, every batch would
-    read the keys of the whole table.
-    """
-    values = [r[0] for r in df.select(column).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_PRUNED_PARTITIONS:
-        return lookup
-    kept = [v for v in values if v is not None]
-    cond = F.col(column).isin(kept) if kept else F.lit(False)
-    if len(kept) < len(values):
-        cond = cond | F.col(column).isNull()
-    return lookup.filter(cond)
+        new_rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        new_rows.write.mode("append").parquet(path)
 
 
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capstan.session import configure
+
 TABLE_SCHEMAS: dict[str, str] = {
     # Raw live-video responses: map polls, viewer lists, player metadata,
     # detail pages and post-broadcast pages.
@@ -54,6 +56,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Column selection and filters applied later still reach the Parquet scan.
     """
+    configure(spark)  # the JSON readings of all jobs depend on it
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     cols = []

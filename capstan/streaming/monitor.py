@@ -90,7 +90,7 @@ def _state_function(cooldown: int, days: int, host: str):
             if eng.any():
                 m = int(r_us[eng].max())
                 eng_last = m if eng_last is None else max(eng_last, m)
-                eng_live = eng_live or any(v is not False for v in pdf["live"].to_numpy()[eng])
+                eng_live = eng_live or any(pd.isna(v) or bool(v) for v in pdf["live"].to_numpy()[eng])
                 for i in np.flatnonzero(eng & complete):
                     key = (int(r_us[i]), pdf["capture_id"].iat[i])
                     if eng_link_us is None or key < (eng_link_us, eng_link_id):
@@ -132,7 +132,7 @@ def _state_function(cooldown: int, days: int, host: str):
     return advance
 
 
-def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7, lateness: str = "6 hours",
+def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7, lateness: str = "4 days",
                host: str = "https://www.social.example") -> DataFrame:
     """The due-video stream over a stream of live captures."""
     timed = captures.withColumn("captured_at", F.col("captured_at").cast("timestamp")).withWatermark(

@@ -107,7 +107,7 @@ def test_due_stream_emits_when_watermark_passes(spark, tmp_path):
         ("m1", "live_map", None, "2026-03-02T00:00:00", None, guard + '{"lid":"1","payload":{"streams":[{"videoID":"a"}]}}'),
         ("p1", "video_page", "https://w.test/a/", "2026-03-02T01:00:00", "a", page),
         # A later day moves the watermark past the due time.
-        ("m2", "live_map", None, "2026-03-03T12:00:00", None, guard + '{"lid":"2","payload":{"streams":[]}}'),
+        ("m2", "live_map", None, "2026-03-07T12:00:00", None, guard + '{"lid":"2","payload":{"streams":[]}}'),
     ])
     work = str(tmp_path / "due")
     write_replay(caps, f"{work}/source")
@@ -134,16 +134,30 @@ def test_legacy_typed_has_unique_columns(spark):
     assert row.video_id == "v7" and row.level == 2
 
 
-def test_existing_table_is_pruned_to_the_new_rows_partitions(spark, tmp_path):
-    import re
+def test_append_new_matches_null_keys_and_other_days(spark, tmp_path):
+    path = str(tmp_path / "t")
+    schema = "k string, pos int, d string"
+    append_new(spark.createDataFrame([("a", None, "2026-03-01"), ("b", 1, "2026-03-01")], schema), path, ["k", "pos"], ["d"])
+    append_new(spark.createDataFrame([("a", None, "2026-03-01"), ("b", 1, "2026-03-02"), ("b", 2, "2026-03-02")], schema),
+               path, ["k", "pos"], ["d"])
+    assert sorted((r.k, r.pos or 0) for r in spark.read.parquet(path).collect()) == [("a", 0), ("b", 1), ("b", 2)]
 
-    from capstan.sources.sinks import _only_partitions_of
 
-    path = str(tmp_path / "t")
-    spark.createDataFrame([("a", "2026-03-01"), ("b", "2026-03-02"), ("c", "2026-03-03")],
-                          "k string, d string").write.partitionBy("d").parquet(path)
-    new = spark.createDataFrame([("x", "2026-03-02")], "k string, d string").filter("k != 'y'")
-    lookup = _only_partitions_of(new, spark.read.parquet(path).select("d", "k"), "d")
-    assert sorted(r.k for r in lookup.collect()) == ["b"]
-    plan = lookup._jdf.queryExecution().executedPlan().toString()
-    assert any("2026-03-02" in f for f in re.findall(r"PartitionFilters: \[([^\]]*)", plan))
+def test_long_csv_field_keeps_later_records(spark):
+    content = f",r_time,a\n0,1773311813.5,{'x' * 1_000_000}\n0,{'9' * 20},b\n0,1773311814.5,c\n"
+    files = spark.createDataFrame([("d/video_logs/v/view_data.csv", ts("2026-03-13T00:00:00"), content)],
+                                  "path string, modified_at timestamp, content string")
+    rows = {r.record_no: r for r in A.legacy_csv_records(files).collect()}
+    assert len(rows[1].cells["a"]) == 1_000_000 and rows[3].cells["a"] == "c"
+    assert rows[2].r_time is None or rows[2].status == "ok"
+
+
+def test_long_quoted_value_and_huge_viewer_count(spark):
+    from capstan.functions.pages import quoted_value
+
+    page = spark.createDataFrame([('{"hd_src":"' + "u" * 1_000_000 + '\\/v","b":1}',)], "body string")
+    assert page.select(quoted_value("body", "hd_src").alias("v")).first().v == "u" * 1_000_000 + "/v"
+    snapshots = spark.createDataFrame([("c", 0, "a", "ok", 1e30), ("c", 1, "b", "ok", 20.0)],
+                                      "capture_id string, pos int, video_id string, status string, viewer_count double")
+    got = {(r.video_id, r.viewer_count) for r in L.live_followups(snapshots).filter("kind = 'viewers'").collect()}
+    assert got == {("a", None), ("b", 20)}

@@ -167,7 +167,7 @@ def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, t
 
     captures = read_table(spark, folder, "live_captures")
     newest = captures.agg(F.max("captured_at")).collect()[0][0]
-    watermark = int(newest.replace(tzinfo=dt.timezone.utc).timestamp()) - 6 * 3600
+    watermark = int(newest.replace(tzinfo=dt.timezone.utc).timestamp()) - 4 * 86_400
     state = M.video_state(
         L.live_snapshots(captures).filter("status = 'ok' and video_id != ''"),
         L.engagement_snapshots(captures), L.post_broadcast_snapshots(captures))

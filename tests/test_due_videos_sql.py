@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pathlib import Path
 
 import duckdb
@@ -29,8 +31,15 @@ def test_due_run_writes_requests_once(spark, data_root, tmp_path):
     out = str(tmp_path / "due")
     due = live.due_videos(spark, folder, out_dir=out).count()
     requests = spark.read.parquet(f"{out}/requests")
-    assert requests.count() == due and due > 0
+    assert due > 0
+    n_requests = requests.count()
+    assert n_requests == requests.select("url").distinct().count() <= due
     assert {r.kind for r in requests.select("kind").distinct().collect()} == {"video_page"}
     live.due_videos(spark, folder, out_dir=out)
     assert spark.read.parquet(f"{out}/due").count() == due
-    assert spark.read.parquet(f"{out}/requests").count() == due
+    assert spark.read.parquet(f"{out}/requests").count() == n_requests
+    # A later run into the same folder returns what it would in a new one.
+    later = live.AS_OF + dt.timedelta(hours=6)
+    again = live.due_videos(spark, folder, as_of=later, out_dir=out)
+    fresh = live.due_videos(spark, folder, as_of=later, out_dir=str(tmp_path / "fresh"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, fresh.collect()))

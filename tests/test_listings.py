@@ -72,3 +72,15 @@ def test_pending_requests_normalise(spark):
     captured = spark.createDataFrame([("https://a.test/done#top",)], "url string")
     got = [tuple(r) for r in L.pending_requests(queue, captured).collect()]
     assert got == [("r", "https://a.test/p?x=1&y=2", "k1", ts("2026-03-02T00:00:00").replace(tzinfo=None), 2)]
+
+
+def test_feed_keeps_values_exactly(spark, tmp_path):
+    from capstan.operators import listings as T
+
+    blank = {c: None for c in T.FEED_COLUMNS}
+    values = [" Private room ", "", None, 'a "quoted", word', "two\nlines"]
+    rows = [tuple((blank | {"url": str(k), "room_type": v}).values()) for k, v in enumerate(values)]
+    feed = spark.createDataFrame(rows, T.FEED_SCHEMA)
+    T.export_listings(feed, str(tmp_path / "feed"))
+    got = {r.url: r.room_type for r in T.read_listings(spark, str(tmp_path / "feed")).collect()}
+    assert got == {str(k): v for k, v in enumerate(values)}
