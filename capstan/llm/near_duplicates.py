@@ -1,7 +1,8 @@
 """Near duplicates by MinHash, with odd sketches to check candidates.
 
-Two texts are linked when their sets of four-word shingles have a Jaccard
-similarity of 0.8 or more; linked texts form groups.
+Two texts are linked when their sets of word shingles (five words each, unless
+the caller says otherwise) have a Jaccard similarity of 0.8 or more; linked
+texts form groups.
 
 1. Texts with equal shingle sets form a class; one representative goes on.
 2. 128 MinHash samples per class give 32 band keys (classes that share one are
@@ -20,6 +21,8 @@ A pair at similarity 0.8 shares no band with a probability of about 5e-8.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,7 +34,7 @@ from capstan import session as S
 from capstan.llm import words as W
 from capstan.llm.components import connected
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 512
 # At similarity 0.8, 26 of 128 samples differ on average and 48 at five
@@ -46,13 +49,13 @@ _SEEDS = W.mix(np.arange(1, 2 * SAMPLES + 1, dtype=_U))
 _LONGS = T.ArrayType(T.LongType())
 
 
-def _shingles(texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every distinct shingle, ordered by row.  A text of fewer
-    words is one shingle."""
+def _shingles(texts: W.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every distinct shingle of ``width`` words, ordered by row.
+    A text of fewer words is one shingle."""
     words = W.find_words(texts, W.byte_mask(W.WHITE_SPACE))
-    first, hashes = words.windows(SHINGLE_WORDS)
+    first, hashes = words.windows(width)
     counts = words.counts()
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
+    short = np.flatnonzero((counts > 0) & (counts < width))
     begin = np.searchsorted(words.row, short)
     row = np.concatenate([words.row[first], short])
     hashes = np.concatenate([hashes, words.runs(begin, begin + counts[short])])
@@ -66,9 +69,9 @@ def _grouped(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         pa.list_(pa.int64()))
 
 
-def _sketches(column):
+def _sketches(column, width: int):
     for first, last, texts in W.slices(column, W.lower_ascii()):
-        row, hashes = _shingles(texts)
+        row, hashes = _shingles(texts, width)
         sizes = np.bincount(row, minlength=texts.rows)
         filled = np.flatnonzero(sizes)
         low, high = np.zeros(texts.rows, _U), np.zeros(texts.rows, _U)
@@ -97,9 +100,9 @@ def _sketches(column):
                             _grouped(sketch[used].ravel(), bounds(sketch.shape[1], used))]
 
 
-def _sets(column):
+def _sets(column, width: int):
     for first, last, texts in W.slices(column, W.lower_ascii()):
-        row, hashes = _shingles(texts)
+        row, hashes = _shingles(texts, width)
         yield first, last, [_grouped(hashes, np.searchsorted(row, np.arange(texts.rows + 1)))]
 
 
@@ -112,12 +115,12 @@ def _differing_bits(a: str, b: str):
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
-    texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(
-        asked, F.col("id") == F.col("asked"), "left_semi")
-    sets = W.with_text_struct(texts, "text", "s", T.StructType([T.StructField("set", _LONGS)]), _sets, ["id"])
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(asked, F.col("id") == F.col("asked"), "left_semi")
+    sets = W.with_text_struct(texts, "text", "s", T.StructType([T.StructField("set", _LONGS)]),
+                              partial(_sets, width=width), ["id"])
     # A repeated id means a repeated row, or texts that share an id: the class
     # was represented by any of them, so the union stands for the id.
     sets = sets.groupBy("id").agg(F.first("s.set").alias("set"))
@@ -127,10 +130,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> Dat
     return both.filter(100 * shared >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _short_sets(column):
+def _short_sets(column, width: int):
     """Shingle sets as 32-bit values, to compare many sets in one task."""
     for first, last, texts in W.slices(column, W.lower_ascii()):
-        row, hashes = _shingles(texts)
+        row, hashes = _shingles(texts, width)
         bounds = pa.array(np.searchsorted(row, np.arange(texts.rows + 1)), pa.int32())
         yield first, last, [pa.ListArray.from_arrays(bounds, pa.array((hashes >> _U(32)).astype(np.uint32).view(np.int32)))]
 
@@ -204,7 +207,8 @@ def _in_blocks(rows: DataFrame, blocks) -> DataFrame:
             .drop("blocks", "other"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``kept`` per row.
 
     ``component_id`` is the smallest id reachable over links, and a row is
@@ -219,7 +223,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                        F.col(f"`{text}`").alias("text"))
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("low", T.LongType()),
               T.StructField("high", T.LongType()), T.StructField("bands", _LONGS), T.StructField("sketch", _LONGS)]
-    sketched = _written(W.with_text_struct(slim, "text", "s", T.StructType(fields), _sketches,
+    sketched = _written(W.with_text_struct(slim, "text", "s", T.StructType(fields),
+                                           partial(_sketches, width=shingle_words),
                                            ["doc_id", "text_hash"]).select("doc_id", "text_hash", "s.*"),
                         f"{folder}/sketches")
     # One representative per set of shingles.
@@ -239,7 +244,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     heads_first = shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     checked = _written(near(heads_first), f"{folder}/checked-0")
-    links = _written(_confirmed(checked, slim, "doc_id", "text"), f"{folder}/links-0")
+    links = _written(_confirmed(checked, slim, shingle_words), f"{folder}/links-0")
     component = connected(links, f"{folder}/groups-0")
     # Keys that still hold several groups.  Keys with the same members are one,
     # and a key of two is settled already.
@@ -260,14 +265,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = _written(members.join(unsettled.select("cluster"), "cluster"), f"{folder}/members")
     texts = slim.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     sets = _written(W.with_text_struct(
-        texts, "text", "s", T.StructType([T.StructField("set", T.ArrayType(T.IntegerType()))]), _short_sets, ["doc_id"])
+        texts, "text", "s", T.StructType([T.StructField("set", T.ArrayType(T.IntegerType()))]),
+        partial(_short_sets, width=shingle_words), ["doc_id"])
         .groupBy(F.col("doc_id").alias("id")).agg(F.first("s.set").alias("set")).join(sketch, "id"), f"{folder}/sets")
     weight = members.join(sets.select("id", F.size("set").alias("size")), "id").groupBy("cluster").agg(
         F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     dealt = _in_blocks(members.join(weight, "cluster"), F.col("blocks")).join(sets, "id")
     joining = _written(dealt.groupBy("cluster", "lo", "hi").applyInPandas(_joining_links, "a long, b long").distinct(),
                        f"{folder}/joining")
-    links = links.unionByName(_confirmed(joining, slim, "doc_id", "text"))
+    links = links.unionByName(_confirmed(joining, slim, shingle_words))
     component = connected(links, f"{folder}/groups-1")
     classes = classes.select("low", "high", "id").join(component, "id", "left").select(
         "low", "high", F.coalesce("component", "id").alias("component"))
@@ -279,9 +285,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                            shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row left of each group; rows equal in id and text count once."""
-    gone = near_duplicates(docs, doc_id, text).filter(~F.col("kept")).select(
+    gone = near_duplicates(docs, doc_id, text, shingle_words).filter(~F.col("kept")).select(
         F.struct("doc_id", "text_hash").alias("gone")).distinct()
     key = F.struct(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_hash"))
     name = W.fresh_name([*docs.columns, "gone"], "row_key")

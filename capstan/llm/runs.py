@@ -40,8 +40,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the group of near duplicates it belongs to, and whether it stays."""
-    return N.near_duplicates(_read(spark, data_dir, "documents")).select(
+    """Per document: the group of near duplicates by four-word shingles it belongs to, and whether it stays."""
+    return N.near_duplicates(_read(spark, data_dir, "documents"), shingle_words=4).select(
         "doc_id", "n_shingles", "component_id", "kept")
 
 
