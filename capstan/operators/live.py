@@ -14,7 +14,7 @@ shuffled, never the raw bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.functions import json as J
@@ -124,8 +124,9 @@ def video_id_log(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def live_followups(snapshots: DataFrame, min_viewers: int = 10) -> DataFrame:
-    """Follow-up requests for every ``ok`` stream sighting.
+def live_followups(snapshots: DataFrame, min_viewers: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Follow-up requests for every ``ok`` stream sighting, with the columns
+    ``keep`` of the sighting.
 
     A ``video_meta`` and a ``video_detail`` request always; a ``viewers``
     request, carrying the count as a whole number, when the count exceeds
@@ -139,11 +140,56 @@ def live_followups(snapshots: DataFrame, min_viewers: int = 10) -> DataFrame:
         F.when(count > min_viewers,
                F.struct(F.lit(VIEWERS).alias("kind"), count.try_cast("bigint").alias("viewer_count"))),
     ))
-    return ok.select("capture_id", "pos", "video_id", F.explode(requests).alias("r")).select(
-        "capture_id", "pos", "r.kind", "video_id", "r.viewer_count"
+    return ok.select("capture_id", "pos", "video_id", *keep, F.explode(requests).alias("r")).select(
+        "capture_id", "pos", "r.kind", "video_id", "r.viewer_count", *keep
     )
 
 
+def followup_coverage(snapshots: DataFrame, captures: DataFrame, timeout: int = 2500) -> DataFrame:
+    """Per day and kind: follow-up requests, how many were answered by a capture
+    within ``timeout`` seconds, and how long that took.
+
+    Requests and captures meet per video in time slots of that length, each
+    capture in its own slot and the one before.  So one window finds every
+    answer, and the most watched video is spread over as many groups as slots.
+    """
+    slot = timeout * 1_000_000
+    asked = live_followups(snapshots, keep=("r_time", "capture_date")).filter(F.col("video_id") != "").select(
+        "kind", "video_id", "capture_date", F.unix_micros("r_time").alias("at"), F.lit(None).cast("bigint").alias("answer")
+    ).withColumn("slot", F.floor(F.col("at") / slot))
+    at = F.unix_micros("captured_at")
+    given = captures.filter(F.col("kind").isin(VIDEO_META, VIDEO_DETAIL, VIEWERS)).select(
+        "kind", "video_id", at.alias("at")).filter(F.col("video_id") != "").distinct().select(
+        "kind", "video_id", F.lit(None).cast("date").alias("capture_date"), "at", F.col("at").alias("answer"),
+        F.explode(F.array(F.floor(F.col("at") / slot), F.floor(F.col("at") / slot) - 1)).alias("slot"))
+    later = Window.partitionBy("kind", "video_id", "slot").orderBy("at").rangeBetween(0, Window.unboundedFollowing)
+    waits = asked.unionByName(given).withColumn("first", F.min("answer").over(later)).filter("answer is null").select(
+        "capture_date", "kind", F.when(F.col("first") - F.col("at") <= slot, (F.col("first") - F.col("at")) / 1e6).alias("wait"))
+    return waits.groupBy("capture_date", "kind").agg(
+        F.count("*").alias("requests"), F.count("wait").alias("answered"), F.avg("wait").alias("avg_wait"),
+        F.max("wait").alias("max_wait"))
+
+
+def live_place_hours(snapshots: DataFrame) -> DataFrame:
+    """Live videos and their audience per UTC hour and one-degree cell.
+
+    A video counts once per hour and cell, with its largest viewer count there.
+    ``top_video`` is NULL where no video has a count.
+    """
+    hour = 3_600_000_000
+    placed = snapshots.filter((F.col("status") == OK) & (F.col("video_id") != "") & F.col("lat").between(-90, 90)
+                              & F.col("lon").between(-180, 180))
+    videos = placed.groupBy(
+        F.timestamp_micros((F.floor(F.unix_micros("r_time") / hour) * hour).cast("bigint")).alias("hour"),
+        F.floor("lat").cast("int").alias("lat_cell"),
+        F.when(F.col("lon") == 180, -180).otherwise(F.floor("lon")).cast("int").alias("lon_cell"),
+        "video_id").agg(F.max("viewer_count").alias("most"))
+    rank = F.when(F.col("most").isNotNull(), F.struct(-F.col("most"), "video_id"))
+    return videos.groupBy("hour", "lat_cell", "lon_cell").agg(
+        F.count("*").alias("videos"), F.sum(F.coalesce("most", F.lit(0.0))).alias("viewers"),
+        F.min_by("video_id", rank).alias("top_video"))
+
+
 # --------------------------------------------------------------------------
 # Viewer lists and player metadata
 # --------------------------------------------------------------------------

@@ -52,6 +52,15 @@ def live_followup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.live_followups(L.live_snapshots(_captures(spark, data_dir)), min_viewers=10)
 
 
+def followup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    captures = _captures(spark, data_dir)
+    return L.followup_coverage(L.live_snapshots(captures), captures)
+
+
+def live_place_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.live_place_hours(L.live_snapshots(_captures(spark, data_dir)))
+
+
 def viewer_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     path = _out(spark, out_dir, "viewer_interactions")
     df = L.viewer_interactions(_captures(spark, data_dir))
