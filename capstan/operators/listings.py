@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -18,6 +18,7 @@ from capstan.functions import html as html_scan
 from capstan.functions import json as J
 from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, first_delivery_rows
 from capstan.functions.html import LISTING_ANCHOR_CLASS, PAGE_FACTS_SCHEMA, scan_page
+from capstan.functions.history import with_previous
 
 # The page scanner travels with the UDF, so executors need only the standard
 # library and pandas, not this package.
@@ -235,13 +236,11 @@ def listing_price_history(rows: DataFrame) -> DataFrame:
     """Per listing URL: captures, the first and latest nightly price, and how
     many times the price changed between consecutive readable captures.
 
-    Only ``ok`` rows count.  The window runs per URL; a listing page is
-    captured a bounded number of times, so no group grows with the data.
+    Only ``ok`` rows count.
     """
     ok = rows.filter(F.col("status") == OK)
-    by_url = Window.partitionBy("url").orderBy("captured_at", "capture_id")
-    changed = ok.withColumn(
-        "changed", (F.lag("nightly_price").over(by_url) != F.col("nightly_price")).cast("int"))
+    changed = with_previous(ok, "url", "captured_at", "nightly_price").withColumn(
+        "changed", (F.col("previous") != F.col("nightly_price")).cast("int"))
     order = F.struct("captured_at", "capture_id")
     return changed.groupBy("url").agg(
         F.count(F.lit(1)).alias("captures"),
