@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 DELIVERY = "_delivery"
 
 
-def delivery_order(df: DataFrame) -> Column:
-    """Ordering of the deliveries of one capture: smaller is earlier."""
+def delivery_order(df: DataFrame, *content: str) -> Column:
+    """Ordering of the deliveries of one capture: smaller is earlier.
+
+    A tie is broken by the hash of the ``content`` columns, the body by default.
+    A job that reads no body names the columns it uses, so that the scan can
+    leave bodies out.
+    """
     first = F.col("ingested_at") if "ingested_at" in df.columns else F.col("captured_at")
     # Streams fold their state without ranking deliveries, and row ids are not
     # available there.
     row = F.lit(0).cast("bigint") if df.isStreaming else F.monotonically_increasing_id()
-    return F.struct(first.alias("at"), F.xxhash64("body").alias("body_hash"), row.alias("row")).alias(DELIVERY)
+    return F.struct(first.alias("at"), F.xxhash64(*(content or ["body"])).alias("hash"), row.alias("row")).alias(DELIVERY)
 
 
 def first_delivery(rows: DataFrame, key: str | list[str] = "capture_id") -> DataFrame:

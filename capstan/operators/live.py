@@ -380,6 +380,14 @@ def post_broadcast_snapshots(captures: DataFrame) -> DataFrame:
     return first_delivery(post_broadcast_rows(captures))
 
 
+def post_broadcast_checks(captures: DataFrame) -> DataFrame:
+    """When each post-broadcast page was fetched, and its link, without reading page bodies."""
+    pages = captures.filter(F.col("kind") == VIDEO_PAGE)
+    return first_delivery(pages.select(
+        "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
+        F.col("url").alias("video_link"), delivery_order(captures, "captured_at", "video_id", "url")))
+
+
 # --------------------------------------------------------------------------
 # Deep key search over JSON responses
 # --------------------------------------------------------------------------

@@ -108,19 +108,19 @@ def never_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_span(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _captures(spark, data_dir)
-    return M.observation_span(L.engagement_snapshots(c), L.post_broadcast_snapshots(c))
+    return M.observation_span(L.engagement_snapshots(c), L.post_broadcast_checks(c))
 
 
 def first_complete_link(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _captures(spark, data_dir)
-    return M.first_complete_link(L.engagement_snapshots(c), L.post_broadcast_snapshots(c))
+    return M.first_complete_link(L.engagement_snapshots(c), L.post_broadcast_checks(c))
 
 
 def _state(captures: DataFrame) -> DataFrame:
     return M.video_state(
         L.live_snapshots(captures).filter((F.col("status") == L.OK) & (F.col("video_id") != "")),
         L.engagement_snapshots(captures),
-        L.post_broadcast_snapshots(captures),
+        L.post_broadcast_checks(captures),
     )
 
 

@@ -43,3 +43,14 @@ def test_due_run_writes_requests_once(spark, data_root, tmp_path):
     again = live.due_videos(spark, folder, as_of=later, out_dir=out)
     fresh = live.due_videos(spark, folder, as_of=later, out_dir=str(tmp_path / "fresh"))
     assert sorted(map(str, again.collect())) == sorted(map(str, fresh.collect()))
+
+
+def test_state_reads_no_post_broadcast_bodies(spark, data_root):
+    from capstan.operators import live as L
+    from capstan.sources.tables import read_table
+
+    checks = L.post_broadcast_checks(read_table(spark, f"{data_root}/sf0.001", "live_captures"))
+    plan = checks._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "body" not in plan
+    full = L.post_broadcast_snapshots(read_table(spark, f"{data_root}/sf0.001", "live_captures"))
+    assert sorted(map(tuple, checks.collect())) == sorted(map(tuple, full.select(*checks.columns).collect()))
