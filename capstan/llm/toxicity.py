@@ -142,15 +142,14 @@ def _count_words(column):
 def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Grammar:
     """A grammar whose insults are what sets toxic documents apart.
 
-    Texts that begin alike are copies and count once.  Rows without a text or a
-    label do not count.
+    Copies of a whole text count once.  Rows without a text or a label do not
+    count.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{toxic}`").cast("int").alias("toxic")).filter(
         "text is not null and toxic in (0, 1)")
     total = max(1, rows.count())
     rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int((1 << 30) * min(1.0, TRAINING_DOCUMENTS / total)))
-    rows = rows.dropDuplicates(["toxic", "text"]).withColumn("start", F.substring("text", 1, 60)).dropDuplicates(
-        ["toxic", "start"]).select("text", "toxic")
+    rows = rows.dropDuplicates(["toxic", "text"])
     path = S.work_dir(labelled.sparkSession, "toxicity")
     rows.write.parquet(path)
     rows = labelled.sparkSession.read.parquet(path)
