@@ -10,8 +10,9 @@ more.  A document's score adds up its matched clauses, never isolated words.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ TRAINING_DOCUMENTS = 20_000
 # many times (as a natural logarithm) more frequent there.
 LEAST_SHARE, LEAST_DOCUMENTS, LEAST_ODDS = 0.01, 5, 3.0
 STEM = range(4, 13)
+# Characters of a learned run in scripts without spaces.
+RUN = range(1, 7)
 
 WORDS = {
     "threat": "kill hurt destroy beat stab shoot tuer frapper töten schlagen matar golpear",
@@ -76,21 +79,24 @@ SYMBOLS = ["word", "insult", "end", *WORDS]
 
 @dataclass
 class Grammar:
-    """Learned words (``stems`` match as beginnings) with weights, and the
-    score of a text in which nothing matches."""
+    """Learned words with weights, and the score of a text in which nothing
+    matches.  ``stems`` match as beginnings, ``runs`` anywhere in text of a
+    script without spaces."""
 
     words: dict[str, float]
     stems: dict[str, float]
     base: float
+    runs: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
         self.machine = compose(compose(NEGATION, REPORT, SYMBOLS), TARGET, SYMBOLS)
         named = {w: (kind, THREAT_WEIGHT) for kind, text in WORDS.items() for w in text.split()}
         named |= {w: ("insult", weight) for w, weight in self.words.items()}
-        self.tables = [(None, *self._table(named))]
-        for size in sorted({len(s.encode()) for s in self.stems}):
-            own = {s: ("insult", weight) for s, weight in self.stems.items() if len(s.encode()) == size}
-            self.tables.append((size, *self._table(own)))
+        self.tables = [(None, False, *self._table(named))]
+        for inside, parts in ((False, self.stems), (True, self.runs)):
+            for size in sorted({len(s.encode()) for s in parts}):
+                own = {s: ("insult", weight) for s, weight in parts.items() if len(s.encode()) == size}
+                self.tables.append((size, inside, *self._table(own)))
 
     @staticmethod
     def _table(entries: dict):
@@ -99,14 +105,16 @@ class Grammar:
         values = list(entries.values())
         return keys[order], [values[k] for k in order]
 
-    def symbols(self, words: W.Words) -> dict[int, tuple[str, float]]:
-        """The words that are more than a ``word``, by position."""
+    def symbols(self, texts: W.Texts, words: W.Words, alone: np.ndarray) -> dict[int, tuple[str, float]]:
+        """The words that are more than a ``word``, by position; ``alone`` are the
+        positions of characters that are words of their own."""
         found: dict[int, tuple[str, float]] = {}
-        for size, keys, values in self.tables:
+        for size, inside, keys, values in self.tables:
             at = np.arange(len(words.row))
             hashes = words.hash
             if size is not None:
-                at = np.flatnonzero(words.end - words.start >= size)
+                at = (alone[words.start[alone] + size <= texts.offsets[words.row[alone] + 1]] if inside
+                      else np.flatnonzero(words.end - words.start >= size))
                 hashes = words.parts(words.start[at], words.start[at] + size) if len(at) else words.hash[:0]
             if not len(keys) or not len(at):
                 continue
@@ -123,20 +131,87 @@ _IS_WORD = W.byte_mask(bytes(b for b in range(0x80) if not (chr(b).isalnum() or
 _CLAUSE_END = ~W.byte_mask(b".,;:!?\n|")
 
 
+# First and last characters of scripts written without spaces: Thai and Lao,
+# Tibetan, Burmese, Khmer, Chinese and Japanese with their signs and wide forms.
+_UNSPACED = [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3000, 0x30FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFF9F), (0x20000, 0x3FFFF)]
+_UNSPACED_RUN = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in _UNSPACED) + "]+")
+_WIDE_SIGN = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+_UNSPACED_LIMITS = np.array([[a, b + 1] for a, b in _UNSPACED]).ravel()
+_WIDE_CLAUSE_END = [ord(c) for c in "、。，．：；！？"]
+
+
+def _read(texts: W.Texts) -> tuple[W.Words, np.ndarray, np.ndarray]:
+    """The words of a slice, which of them are ``alone``, and its clause ends by byte.
+
+    Each character of a script without spaces is a word of its own.
+    """
+    data, ends = texts.data, _CLAUSE_END[texts.data]
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return W.find_words(texts, _IS_WORD), lead, ends
+    first, (b, c, d) = data[lead].astype(np.int64), (
+        data[np.minimum(lead + k, len(data) - 1)].astype(np.int64) & 0x3F for k in (1, 2, 3))
+    code = np.where(first < 0xF0, (first & 0x0F) << 12 | b << 6 | c, (first & 0x07) << 18 | b << 12 | c << 6 | d)
+    ends[lead[np.isin(code, _WIDE_CLAUSE_END)]] = True
+    own = np.searchsorted(_UNSPACED_LIMITS, code, side="right") % 2 == 1
+    breaks = np.zeros(len(data) + 1, dtype=bool)
+    breaks[lead[own]] = True
+    breaks[lead[own] + np.where(first[own] < 0xF0, 3, 4)] = True
+    words = W.find_words(texts, _IS_WORD, breaks[:-1])
+    return words, np.searchsorted(words.start, lead[own]), ends
+
+
 def _count_words(column):
-    """Per slice: in how many toxic and other documents each word and word beginning stands."""
+    """Per slice: in how many clean and toxic documents each candidate stands.
+
+    Candidates are whole words (with a space after them), word beginnings, and
+    character runs of scripts without spaces (with a space before them).
+    """
     texts, labels = column.field("text"), column.field("toxic").to_pylist()
-    counts = (Counter(), Counter())
     for first, last, own in W.slices(texts, W.lower_ascii()):
-        words = W.find_words(own, _IS_WORD)
+        counts = (Counter(), Counter())
+        words, alone, _ = _read(own)
         begin = np.searchsorted(words.row, np.arange(own.rows + 1))
+        unspaced = set(words.row[alone].tolist())
         for row in range(own.rows):
             a, b = begin[row], begin[row + 1]
             distinct = {own.data[s:e].tobytes().decode(errors="replace")
                         for s, e in zip(words.start[a:b].tolist(), words.end[a:b].tolist())}
-            counts[labels[first + row]].update(
-                {f"{w} " for w in distinct} | {w[:k] for w in distinct for k in STEM if k <= len(w)})
-    return counts
+            found = {w[:k] for w in distinct for k in STEM if k <= len(w)}
+            if row in unspaced:
+                distinct = {w for w in distinct if not _UNSPACED_RUN.match(w)}
+                text = own.data[own.offsets[row]: own.offsets[row + 1]].tobytes().decode(errors="replace")
+                found |= {f" {run[k:k + n]}" for signed in _UNSPACED_RUN.findall(text)
+                          for run in _WIDE_SIGN.split(signed) for n in RUN for k in range(len(run) - n + 1)}
+            counts[labels[first + row]].update({f"{w} " for w in distinct} | found)
+        yield counts
+
+
+def _choose(found: dict[str, tuple[int, float]]) -> tuple[dict, dict, dict]:
+    """Words, word beginnings and character runs to keep of the candidates
+    ``found``, which have their number of toxic documents and their odds."""
+    words, stems, runs = {}, {}, {}
+    for start in sorted((w for w in found if " " not in w), key=lambda w: (len(w), w)):
+        if any(start[:k] in stems for k in range(1, len(start))):
+            continue
+        # The longest beginning, or whole word, that nearly all these documents share.
+        best = max((w for w in found if w.startswith(start) and found[w][0] >= 0.95 * found[start][0]),
+                   key=lambda w: (len(w), w))
+        (words if best[-1] == " " else stems)[best.strip()] = found[best][1]
+    # Whole words that no beginning stands for: short ones, and those that begin like harmless words.
+    # Targets, negations and reporting verbs keep their part in the grammar.
+    fixed = {w for kind in ("target", "negation", "report") for w in WORDS[kind].split()}
+    for word in (w[:-1] for w in found if w[-1] == " "):
+        if word not in fixed and not any(word[:k] in stems for k in range(1, len(word) + 1)):
+            words[word] = found[f"{word} "][1]
+    inner = sorted((w[1:] for w in found if w[0] == " "), key=lambda w: (len(w), w))
+    for part in inner:
+        best = max((w for w in inner if part in w and found[f" {w}"][0] >= 0.95 * found[f" {part}"][0]),
+                   key=lambda w: (len(w), w))
+        if not any(run in best for run in runs):
+            runs[best] = found[f" {best}"][1]
+    return words, stems, runs
 
 
 def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Grammar:
@@ -158,11 +233,11 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Gram
 
     def count(batches):
         for batch in batches:
-            clean, bad = _count_words(pa.StructArray.from_arrays(batch.columns, names=["text", "toxic"]))
-            names = list(clean.keys() | bad.keys())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array([bad[w] for w in names], pa.int64()),
-                 pa.array([clean[w] for w in names], pa.int64())], names=["word", "bad", "clean"])
+            for clean, bad in _count_words(pa.StructArray.from_arrays(batch.columns, names=["text", "toxic"])):
+                names = list(clean.keys() | bad.keys())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.string()), pa.array([bad[w] for w in names], pa.int64()),
+                     pa.array([clean[w] for w in names], pa.int64())], names=["word", "bad", "clean"])
 
     odds = F.log((F.col("bad") + 0.5) / (n_toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (n_clean + 1.0))
     least = max(LEAST_DOCUMENTS, LEAST_SHARE * n_toxic)
@@ -170,29 +245,22 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Gram
              rows.mapInArrow(count, "word string, bad long, clean long").groupBy("word")
              .agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
              .filter(F.col("bad") >= least).withColumn("odds", odds).filter(F.col("odds") >= LEAST_ODDS).collect()}
-    words, stems = {}, {}
-    for start in sorted((w for w in found if w[-1] != " "), key=lambda w: (len(w), w)):
-        if any(start[:k] in stems for k in range(1, len(start))):
-            continue
-        # The longest beginning, or whole word, that nearly all these documents share.
-        best = max((w for w in found if w.startswith(start) and found[w][0] >= 0.95 * found[start][0]),
-                   key=lambda w: (len(w), w))
-        (words if best[-1] == " " else stems)[best.strip()] = found[best][1]
+    words, stems, runs = _choose(found)
     # The base that makes the labels of the sample likeliest.
-    seen = score(rows, Grammar(words, stems, 0.0), keep=["toxic"]).select("toxic", "toxicity.score").collect()
+    seen = score(rows, Grammar(words, stems, 0.0, runs), keep=["toxic"]).select("toxic", "toxicity.score").collect()
     sign = np.array([2 * r["toxic"] - 1 for r in seen])
     total = np.array([math.log(r["score"] / max(1e-22, 1 - r["score"])) for r in seen])
     bases = np.arange(-1.0, -10.25, -0.25)
     loss = [np.logaddexp(0, -sign * (total + base)).sum() + 0.5 * abs(base + 3) for base in bases]
-    return Grammar(words, stems, float(bases[int(np.argmin(loss))]))
+    return Grammar(words, stems, float(bases[int(np.argmin(loss))]), runs)
 
 
 def _score(grammar: Grammar):
     def compute(column):
         for first, last, texts in W.slices(column, W.lower_ascii()):
-            words = W.find_words(texts, _IS_WORD)
-            symbols = grammar.symbols(words)
-            ends = np.concatenate([[0], np.cumsum(_CLAUSE_END[texts.data])])
+            words, alone, clause_ends = _read(texts)
+            symbols = grammar.symbols(texts, words, alone)
+            ends = np.concatenate([[0], np.cumsum(clause_ends)])
             total, clauses = np.zeros(texts.rows), np.zeros(texts.rows, np.int64)
             # Clauses are numbered; only those with an insult or a threat are read.
             clause = ends[words.start] + words.row

@@ -138,8 +138,8 @@ class Words:
         return mix((self._total[last] - self._total[first]) * self._down[first] + (last - first).astype(_U))
 
 
-def find_words(texts: Texts, is_word: np.ndarray) -> Words:
-    """The longest runs of word bytes in each row."""
+def find_words(texts: Texts, is_word: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+    """The longest runs of word bytes in each row, cut before each byte that ``breaks`` flags."""
     data, offsets = texts.data, texts.offsets
     inside = is_word[data]
     before = np.zeros(len(data), dtype=bool)
@@ -148,6 +148,9 @@ def find_words(texts: Texts, is_word: np.ndarray) -> Words:
     filled = offsets[1:] > offsets[:-1]
     before[offsets[:-1][filled]] = False
     after[offsets[1:][filled] - 1] = False
+    if breaks is not None:
+        before &= ~breaks
+        after[:-1] &= ~breaks[1:]
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
     row = np.searchsorted(offsets, start, side="right") - 1
