@@ -12,6 +12,9 @@ import numpy as np
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 TAGS = 3
 NEVER = -1e4
+# Longer chains are decoded in stretches of this many tokens, each with so many
+# of its neighbours' tokens on either side.
+STRETCH, OVERLAP = 1024, 64
 
 
 def _barred() -> np.ndarray:
@@ -26,38 +29,46 @@ class Crf:
         self.weights = np.zeros((features, TAGS))
         self.moves = np.zeros((TAGS, TAGS))
 
-    def _scores(self, active: np.ndarray) -> np.ndarray:
-        return self.weights[active].sum(axis=-2)
+    def scores(self, active: np.ndarray) -> np.ndarray:
+        """Tag scores of tokens, of which ``active`` has the features on its last axis."""
+        return sum(np.take(self.weights, active[..., k], axis=0) for k in range(active.shape[-1]))
 
-    def decode(self, active: np.ndarray, chain: np.ndarray) -> np.ndarray:
+    def decode(self, scores: np.ndarray, chain: np.ndarray) -> np.ndarray:
         """Best tags of tokens in order; ``chain`` numbers the chain of each.
 
         The token before a chain is outside.  Chains run side by side, one
         step per token position.
         """
+        tags = np.zeros(len(chain), dtype=np.int64)
         if not len(chain):
-            return np.empty(0, dtype=np.int64)
-        scores, moves = self._scores(active), self.moves + _barred()
-        first = np.flatnonzero(np.diff(chain, prepend=chain[0] - 1))
-        sizes = np.diff(np.append(first, len(chain)))
+            return tags
+        moves = self.moves + _barred()
+        begin = np.flatnonzero(np.diff(chain, prepend=chain[0] - 1))
+        end = np.append(begin[1:], len(chain))
+        parts = np.where(end - begin > STRETCH + 2 * OVERLAP, -(-(end - begin) // STRETCH), 1)
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin, end, whole = (np.repeat(v, parts) for v in (begin, end, parts == 1))
+        # Each stretch settles the tags from ``own`` to ``last`` and reads those from ``first`` on.
+        own = begin + number * STRETCH
+        last = np.where(whole, end, np.minimum(own + STRETCH, end))
+        first = np.maximum(own - OVERLAP, begin)
+        sizes = np.minimum(last + OVERLAP, end) - first
         order = np.argsort(-sizes, kind="stable")
-        first, sizes = first[order], sizes[order]
-        back = np.zeros((len(chain), TAGS), dtype=np.int8)
-        best = np.full((len(first), TAGS), NEVER)
-        best[:, OUTSIDE] = 0
-        live = len(first)
-        for step in range(sizes[0]):
-            live = np.searchsorted(-sizes[:live], -step, side="left")
+        own, last, first, sizes, inner = (v[order] for v in (own, last, first, sizes, first > begin))
+        lives = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+        back = []
+        best = np.where(inner[:, None] | (np.arange(TAGS) == OUTSIDE), 0.0, NEVER)
+        for step, live in enumerate(lives):
             paths = best[:live, :, None] + moves
-            back[first[:live] + step] = paths.argmax(axis=1)
+            back.append(paths.argmax(axis=1).astype(np.int8))
             best[:live] = paths.max(axis=1) + scores[first[:live] + step]
-        tags = np.zeros(len(chain), dtype=np.int64)
-        own = best.argmax(axis=1)
+        now = best.argmax(axis=1)
         for step in range(sizes[0] - 1, -1, -1):
-            live = np.searchsorted(-sizes, -step, side="left")
+            live = lives[step]
             at = first[:live] + step
-            tags[at] = own[:live]
-            own[:live] = back[at, own[:live]]
+            settled = (at >= own[:live]) & (at < last[:live])
+            tags[at[settled]] = now[:live][settled]
+            now[:live] = back[step][np.arange(live), now[:live]]
         return tags
 
     def fit(self, active: np.ndarray, tags: np.ndarray, steps: int = 150, rate: float = 0.2,
@@ -69,7 +80,7 @@ class Crf:
         moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (self.weights, self.moves)]
         flat = active.ravel()
         for step in range(1, steps + 1):
-            scores, moves = self._scores(active), self.moves + _barred()
+            scores, moves = self.scores(active), self.moves + _barred()
             ahead, behind = np.empty((n, length, TAGS)), np.zeros((n, length, TAGS))
             ahead[:, 0] = scores[:, 0] + np.where(np.arange(TAGS) == INSIDE, NEVER, 0)
             for t in range(1, length):

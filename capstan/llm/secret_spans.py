@@ -30,10 +30,12 @@ LEAST = {"assign": 8, "access": 16, "hex": 32}
 TRAINING_DOCUMENTS = 4000
 AROUND = 5
 
-# Tokens are runs of ASCII letters, digits, "+", "/", "_" and "-", and of any
-# character outside ASCII.
+# Tokens are runs of ASCII letters, digits, "+", "/", "_" and "-", and runs of
+# characters outside ASCII.
 _TOKEN = W.byte_mask(bytes(b for b in range(0x80) if not (chr(b).isalnum() or chr(b) in "+/_-")))
 _BUCKETS, _TEMPLATES = 256, 14
+# Tokens whose features are held at once.
+_BLOCK = 1 << 18
 _SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
@@ -57,8 +59,9 @@ class _Tokens:
 
     def __init__(self, texts: W.Texts):
         self.texts = texts
-        self.words = words = W.find_words(texts, _TOKEN)
         data = texts.data
+        wide = data >= 0x80
+        self.words = words = W.find_words(texts, _TOKEN, np.diff(wide, prepend=wide[:1]))
         self.size = words.end - words.start
         code = np.arange(256)
         self.kinds = {}
@@ -70,13 +73,6 @@ class _Tokens:
         # How much of each file is code-like punctuation.
         self.code_share = texts.per_row(np.isin(data, list(b"={};:\"'"))) / np.maximum(1, np.diff(texts.offsets))
 
-    def possible(self) -> np.ndarray:
-        """Tokens that could belong to a secret: long enough, and neither a
-        plain word nor a number.  All others are outside by definition."""
-        k = self.kinds
-        mixed = ((k["digit"] > 0) & (k["upper"] + k["lower"] > 0)) | ((k["upper"] > 1) & (k["lower"] > 1))
-        return np.flatnonzero((self.size >= 8) & (k["wide"] == 0) & mixed)
-
     def features(self, at: np.ndarray) -> np.ndarray:
         """The active features of the tokens ``at``: one per template."""
         words, data, k = self.words, self.texts.data, self.kinds
@@ -163,10 +159,9 @@ def _find(crf: Crf):
         for first, last, texts in W.slices(column):
             tokens = _Tokens(texts)
             words = tokens.words
-            at = tokens.possible()
-            # Tokens that follow each other form a chain; the rest are outside.
-            chain = np.cumsum((np.diff(at, prepend=-2) != 1) | (np.diff(words.row[at], prepend=-1) != 0))
-            tags = crf.decode(tokens.features(at), chain) if len(at) else at
+            at = np.arange(len(words.row))
+            scores = [crf.scores(tokens.features(at[k:k + _BLOCK])) for k in range(0, len(at), _BLOCK)]
+            tags = crf.decode(np.concatenate(scores), words.row) if len(at) else at
             long_rows = set(words.row[tokens.size >= LEAST["hex"]].tolist())
             tagged: dict[int, list] = {}
             point = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)]) if (tags != OUTSIDE).any() else None
@@ -174,7 +169,7 @@ def _find(crf: Crf):
                 row = int(words.row[k])
                 base = point[texts.offsets[row]]
                 start, end = int(point[words.start[k]] - base), int(point[words.end[k]] - base)
-                if tag == BEGIN:
+                if tag == BEGIN or k == 0 or words.row[k - 1] != row or tags[k - 1] == OUTSIDE:
                     tagged.setdefault(row, []).append(["tagged", start, end])
                 else:
                     tagged[row][-1][2] = end
