@@ -26,9 +26,9 @@ SYMBOLS = b"#*$%&|<>"
 # keeps a group of nearly equal texts from rejecting slight deviations.
 SPREADS = 3.0
 LEAST_SPREAD = {"symbol_share": 0.02, "capital_share": 0.05, "repeated_line_share": 0.15, "repeated_word_share": 0.15}
-# A group of fewer texts takes the range of its language, and one whose
-# language has too few takes the range of the whole corpus.
-MIN_GROUP = 200
+# The quartiles of a group are averaged with those of its language, which count
+# as much as this many texts; those of a language likewise with the corpus's.
+PRIOR_TEXTS = 10
 SKETCH_K = 400
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines"]
@@ -99,8 +99,9 @@ def usual_ranges(measured: DataFrame, lang: str = "lang", source: str = "source"
     """The highest usual value of each share, per language and source.
 
     One quantile sketch per group is built where the rows lie and merged, then
-    merged again into sketches per language and for the corpus, which serve
-    the small groups.  Texts that fail the fixed rules do not count.
+    merged again into sketches per language and for the corpus.  The more texts
+    a group has, the less its language counts.  Texts that fail the fixed rules
+    do not count.
     """
     quality = measured.columns[-1]
     base = measured.filter(~F.col(f"{quality}.base_failed"))
@@ -109,22 +110,25 @@ def usual_ranges(measured: DataFrame, lang: str = "lang", source: str = "source"
         *[F.kll_sketch_agg_double(f"{quality}.{m}", F.lit(SKETCH_K)).alias(m) for m in LEAST_SPREAD])
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in LEAST_SPREAD]]
 
-    def limits(sketches: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        cols = []
-        for m, least in LEAST_SPREAD.items():
-            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            cols.append((high + SPREADS * F.greatest(high - low, F.lit(least))).alias(m))
-        return sketches.select(*keys, F.when(F.col("n") >= MIN_GROUP, F.struct(*cols)).alias(prefix))
-
-    own = limits(groups, ["lang", "source"], "own")
-    by_lang = limits(groups.groupBy("lang").agg(*merged), ["lang"], "by_lang").withColumnRenamed("lang", "l")
-    corpus = groups.agg(*merged).select(F.struct(*[
-        (F.kll_sketch_get_quantile_double(m, F.lit(0.75)) + SPREADS * F.greatest(
-            F.kll_sketch_get_quantile_double(m, F.lit(0.75)) - F.kll_sketch_get_quantile_double(m, F.lit(0.25)),
-            F.lit(least))).alias(m) for m, least in LEAST_SPREAD.items()]).alias("corpus"), F.lit(1).alias("one"))
+    def quartiles(sketches: DataFrame, name: str, *keys) -> DataFrame:
+        return sketches.select(*keys, F.struct("n", *[
+            F.array(*[F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75)]).alias(m)
+            for m in LEAST_SPREAD]).alias(name))
+
+    def blended(name: str, m: str, k: int, wider):
+        n = F.col(f"{name}.n")
+        return (n * F.col(f"{name}.{m}")[k] + PRIOR_TEXTS * wider) / (n + PRIOR_TEXTS)
+
+    limits = []
+    for m, least in LEAST_SPREAD.items():
+        low, high = (blended("own", m, k, blended("by_lang", m, k, F.col(f"corpus.{m}")[k])) for k in (0, 1))
+        limits.append((high + SPREADS * F.greatest(high - low, F.lit(least))).alias(m))
+    own = quartiles(groups, "own", "lang", "source")
+    by_lang = quartiles(groups.groupBy("lang").agg(*merged), "by_lang", F.col("lang").alias("l"))
+    corpus = quartiles(groups.agg(*merged), "corpus", F.lit(1).alias("one"))
     return (own.join(by_lang, own["lang"].eqNullSafe(by_lang["l"]), "left")
             .withColumn("one", F.lit(1)).join(corpus, "one", "left")
-            .select("lang", "source", F.coalesce("own", "by_lang", "corpus").alias("limit")))
+            .select("lang", "source", F.struct(*limits).alias("limit")))
 
 
 def judge(measured: DataFrame, ranges: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
