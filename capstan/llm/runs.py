@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstan import session as S
+from capstan.llm import byte_pairs as B
 from capstan.llm import contamination as C
 from capstan.llm import language as L
 from capstan.llm import near_duplicates as N
@@ -68,6 +69,13 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
 
 
+def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: number and digest of its byte-level BPE ids, and digest of the bytes they decode to."""
+    made = B.encode_and_decode(_read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), keep=["doc_id"])
+    return made.select("doc_id", (F.octet_length("tokens.ids") / B.IDS.itemsize).cast("long").alias("n_tokens"),
+                       F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+
+
 def secrets_in_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: secrets found by each pattern, and all spans with those of the tagger."""
     docs = _read(spark, data_dir, "documents")
