@@ -17,7 +17,7 @@ from capstan.operators import live as L
 from capstan.operators import monitoring as M
 from capstan.operators import quality as Q
 from capstan.operators import requests as R
-from capstan.sources.sinks import append_new, read_table_at
+from capstan.sources.sinks import append_captures, append_new, read_table_at, write_run
 from capstan.sources.tables import read_table
 
 # The run's point in time: the due-list run looks back from here.
@@ -40,7 +40,8 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def live_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream sightings appended to the snapshot time series (by day)."""
     path = _out(spark, out_dir, "live_snapshots")
-    append_new(L.live_snapshots(_captures(spark, data_dir)), path, ["capture_id", "pos"], ["capture_date"])
+    captures = _captures(spark, data_dir).filter(F.col("kind") == L.LIVE_MAP)
+    append_captures(L.live_snapshots(captures), captures, path, ["capture_date"])
     return read_table_at(spark, path, L.LIVE_SNAPSHOT_COLUMNS)
 
 
@@ -135,20 +136,19 @@ def due_videos(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
     Reads only the day folders up to ``as_of``.  Writes the due list, then the
     work list of page requests derived from it (``kind``, ``url``, ``context``
     with the video and day), and returns the due list as written.  Each run is
-    stored under its ``as_of``; repeating one adds nothing twice.
+    stored under its ``as_of``; repeating one, after late pages arrived, takes the
+    place of what was stored.
     """
     root = _out(spark, out_dir, "due_videos")
     recent = M.recent_days(_captures(spark, data_dir), as_of, DAYS)
-    due = M.due_videos(_state(recent), as_of, COOLDOWN_SECONDS, PAGE_HOST)
-    run = F.lit(as_of).cast("timestamp")
-    append_new(due.withColumn("as_of", run), f"{root}/due", ["as_of", "capture_date", "video_id"])
-    written = spark.read.parquet(f"{root}/due").filter(F.col("as_of") == run).select(*due.columns)
+    run = as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%SZ")
+    written = write_run(M.due_videos(_state(recent), as_of, COOLDOWN_SECONDS, PAGE_HOST), f"{root}/due", run)
     # A page is asked for once per run, and again in a later run when due again.
     pages = written.groupBy(F.col("page_url").alias("url_text")).agg(
         F.max_by(F.struct("video_id", "capture_date"), F.struct("capture_date", "video_id")).alias("v")).select(
         "url_text", "v.*")
-    requests = R.to_requests(pages, L.VIDEO_PAGE, "{url_text}", ["video_id", "capture_date"], encode=False)
-    append_new(requests.withColumn("as_of", run), f"{root}/requests", ["as_of", "url"])
+    write_run(R.to_requests(pages, L.VIDEO_PAGE, "{url_text}", ["video_id", "capture_date"], encode=False),
+              f"{root}/requests", run)
     return written
 
 

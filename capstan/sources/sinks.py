@@ -1,14 +1,20 @@
 """Writers for the typed tables.
 
-``append_new`` is the one write pattern the jobs use: append only rows whose
-key is not in the table yet.  A rerun after a failure, or a batch that repeats
-deliveries already stored, therefore adds nothing twice.  Keys are looked up in
-the whole table, because a late delivery can carry another day; only the key
-columns are read.
+* ``append_new`` appends only rows whose key is not in the table yet, so a rerun
+  adds nothing twice.  Keys are looked up in the whole table, because a late
+  delivery can carry another day; only the key columns are read.
+* ``append_captures`` decides by capture instead of by row: once a capture is
+  stored, another body delivered for it adds nothing.
+* ``write_run`` replaces the result of an earlier run.  Nothing is deleted: each
+  repetition is a new version, and ``read_runs`` takes the newest complete one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +73,49 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     if existing is not None:
         stored = existing.select(F.struct(*keys).alias("_stored"))
         new_rows = df.join(stored, F.struct(*keys).eqNullSafe(F.col("_stored")), "left_anti")
+    append_all(new_rows, path, keys, partition_by)
+
+
+def append_all(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
+    """Append all rows of ``df``, which are known to be new.  Takes what ``append_new`` takes."""
     if partition_by:
-        new_rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
-        new_rows.write.mode("append").parquet(path)
+        df.write.mode("append").parquet(path)
+
+
+def append_captures(rows: DataFrame, captures: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append the ``rows`` of all ``captures`` that are not stored at ``path`` yet.
+
+    ``rows`` hold one delivery of each capture and any number of rows for it.  A
+    capture without rows is remembered beside the table, in a folder that reads
+    of the table skip, so a later delivery adds nothing either.
+    """
+    spark, empty = rows.sparkSession, f"{path}/_without_rows"
+    known = read_if_exists(spark, empty)
+    append_new(rows if known is None else rows.join(known, "capture_id", "left_anti"), path, ["capture_id"], partition_by)
+    ids = captures.select("capture_id").distinct()
+    stored = read_if_exists(spark, path)
+    append_new(ids if stored is None else ids.join(stored.select("capture_id"), "capture_id", "left_anti"), empty, ["capture_id"])
+
+
+def write_run(rows: DataFrame, path: str, run: str) -> DataFrame:
+    """Store the result of ``run`` below ``path``, in place of what an earlier
+    repetition stored; returns it as written."""
+    folder = f"{path}/run={quote(run, safe='')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of every run stored below ``path``, with its
+    name in the column ``run``; None without any."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/version=*/_SUCCESS")
+    done = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hadoop_path) or []
+    newest = {folder.getParent(): folder.getName() for folder in sorted((f.getPath().getParent() for f in done), key=str)}
+    if not newest:
+        return None
+    return spark.read.option("basePath", path).parquet(*[f"{run}/{version}" for run, version in newest.items()]).drop("version")
 
 
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

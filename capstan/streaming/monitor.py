@@ -1,26 +1,28 @@
 """Due-video monitoring as a stateful stream.
 
 For each day folder and video the stream keeps the facts the batch due rule
-needs (sighted or not, last post-broadcast and engagement checks, whether the
-engagement history was ever live, and the earliest complete links) and emits
-the video when ``watermark >= last_check + cooldown`` and a link is known.  If
-the video is not due yet, an event-time timeout is set for the moment it will
-be, so it is emitted as soon as the watermark passes that point.  Each
-``(day, video, last_check)`` is emitted once.  State is dropped seven days
-after its day folder ends; a video that is due by then is emitted first.
-
-Rows behind the watermark may be dropped by the stateful operator, so the
-batch due list stays the authoritative result; the stream is the low-latency
-version of it.
+needs: sighted or not, the last post-broadcast and engagement checks, whether the
+engagement history was ever live, and the earliest complete links.  It emits the
+video once ``last_check + cooldown`` has passed and a link is known, each
+``(day, video, last_check)`` once.  State is dropped seven days after its day
+folder ends; a video that is due by then is emitted first.
+
+The clock is the newest capture time seen so far.  It runs as the stream's
+watermark without any delay, carried by rows of its own, so a timer fires in the
+first batch after its time.  The facts themselves carry no event time: none is
+ever too late to count.
+
+Facts are folded where they are read, one small row or three per video and day
+for each Arrow batch, so a video that fills a tenth of the archive does not fill
+one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -30,115 +32,112 @@ from capstan.operators.monitoring import ENGAGEMENT, POST_BROADCAST, engagement_
 from capstan.sources.tables import TABLE_SCHEMAS
 from capstan.streaming.replay import table_stream
 
-STATE_SCHEMA = (
-    "sighted boolean, pb_last long, eng_last long, eng_live boolean, "
-    "pb_link string, pb_link_us long, pb_link_id string, "
-    "eng_link string, eng_link_us long, eng_link_id string, emitted long"
-)
+KEY = ["capture_date", "video_id"]
+# Largest values count; -1 is none.  Times are epoch microseconds.
+LATEST = ["sighted", "pb_last", "eng_last", "eng_live"]
+FACT_SCHEMA = ("capture_date date, video_id string, sighted int, pb_last long, eng_last long, eng_live int, "
+               "link_source string, link_us long, link_id string, link string, clock timestamp")
+STATE_SCHEMA = ("sighted int, pb_last long, eng_last long, eng_live int, pb_link_us long, pb_link_id string, pb_link string, "
+                "eng_link_us long, eng_link_id string, eng_link string, emitted long")
 OUTPUT_SCHEMA = (
     "capture_date date, video_id string, last_check long, check_source string, page_url string, due_at long"
 )
 
 
 def monitoring_facts(captures: DataFrame) -> DataFrame:
-    """Sightings and page observations, one row each, keyed by day and video."""
-    key = ["capture_date", "video_id"]
-    sightings = L.live_snapshot_rows(captures).filter((F.col("status") == L.OK) & (F.col("video_id") != "")).select(
-        *key, F.lit("sighting").alias("source"), "capture_id", "r_time",
-        F.lit(None).cast("string").alias("video_link"), F.lit(None).cast("boolean").alias("complete"),
-        F.lit(None).cast("boolean").alias("live"))
-    eng = L.engagement_rows(captures).filter(F.col("video_id").isNotNull()).select(
-        *key, F.lit(ENGAGEMENT).alias("source"), "capture_id", "r_time", "video_link",
-        engagement_complete().alias("complete"),
-        F.coalesce(F.col("is_live_streaming"), F.lit(True)).alias("live"))
-    pb = L.post_broadcast_rows(captures).filter(F.col("video_id").isNotNull()).select(
-        *key, F.lit(POST_BROADCAST).alias("source"), "capture_id", "r_time", "video_link",
-        post_broadcast_complete().alias("complete"), F.lit(None).cast("boolean").alias("live"))
-    # Only what the state needs crosses into Python.  The state reads times as
-    # epoch microseconds; the event-time column stays because the watermark
-    # is defined on it.
-    return sightings.unionByName(eng).unionByName(pb).select(
-        *key, "source", "capture_id", "r_time", F.unix_micros("r_time").alias("r_us"), "video_link",
-        "complete", "live")
+    """What each sighting and page says about its video, and the time of every capture."""
+    r_us = F.unix_micros("r_time")
+
+    def facts(rows: DataFrame, complete: Column | None = None, **latest: Column) -> DataFrame:
+        def linked(value: Column | str, kind: str) -> Column:
+            return (F.lit(None) if complete is None else F.when(complete, value)).cast(kind)
+
+        source = ENGAGEMENT if "eng_last" in latest else POST_BROADCAST
+        return rows.select(
+            *KEY, *[latest.get(c, F.lit(-1)).cast("long" if c.endswith("last") else "int").alias(c) for c in LATEST],
+            linked(F.lit(source), "string").alias("link_source"), linked(r_us, "long").alias("link_us"),
+            linked(F.col("capture_id"), "string").alias("link_id"),
+            (linked(F.col("video_link"), "string") if complete is not None else F.lit(None).cast("string")).alias("link"),
+            F.lit(None).cast("timestamp").alias("clock"))
+
+    sighted = L.live_snapshot_rows(captures).filter((F.col("status") == L.OK) & (F.col("video_id") != ""))
+    pages = L.post_broadcast_rows(captures).filter(F.col("video_id").isNotNull())
+    details = L.engagement_rows(captures).filter(F.col("video_id").isNotNull())
+    times = captures.select(*[F.lit(None).cast(kind).alias(c) for c, kind in
+                              (part.split(" ") for part in FACT_SCHEMA.split(", ")[:-1])], F.col("captured_at").alias("clock"))
+    return (facts(sighted, sighted=F.lit(1))
+            .unionByName(facts(pages, post_broadcast_complete(), pb_last=r_us))
+            .unionByName(facts(details, engagement_complete(), eng_last=r_us,
+                               eng_live=F.coalesce(F.col("is_live_streaming"), F.lit(True)).cast("int")))
+            .unionByName(times))
+
+
+def _fold(batches):
+    """Per batch: the latest values and first links of each video and day, and the newest time."""
+    for pdf in batches:
+        facts = pdf[pdf["video_id"].notna()]
+        latest = facts.groupby(KEY, as_index=False)[LATEST].max()
+        links = facts[facts["link"].notna()].sort_values(["link_us", "link_id"]).drop_duplicates([*KEY, "link_source"])
+        newest = pdf.loc[pdf["clock"].notna(), "clock"].nlargest(1).to_frame()
+        yield pd.concat([part.reindex(columns=pdf.columns).astype(object) for part in (latest, links, newest) if len(part)]
+                        or [pdf[:0]])
 
 
 def _state_function(cooldown: int, days: int, host: str):
+    def first_link(known, pdf, source):
+        own = pdf[pdf["link_source"] == source]
+        found = [known] if known[0] is not None else []
+        found += [(int(us), link_id, link) for us, link_id, link in zip(own["link_us"], own["link_id"], own["link"])]
+        return min(found, default=known)
+
     def advance(key, batches, state):
         capture_date, video_id = key
-        if state.exists:
-            (sighted, pb_last, eng_last, eng_live, pb_link, pb_link_us, pb_link_id,
-             eng_link, eng_link_us, eng_link_id, emitted) = state.get
-        else:
-            sighted, pb_last, eng_last, eng_live = False, None, None, False
-            pb_link = pb_link_us = pb_link_id = eng_link = eng_link_us = eng_link_id = emitted = None
+        if video_id is None:  # only moves the clock
+            return
+        values = state.get if state.exists else (-1,) * 4 + (None,) * 7
+        latest, pb_link, eng_link, emitted = list(values[:4]), values[4:7], values[7:10], values[10]
         for pdf in batches:
-            if pdf.empty:
-                continue
-            src = pdf["source"].to_numpy()
-            r_us = pdf["r_us"].to_numpy()
-            complete = np.fromiter((c is True for c in pdf["complete"]), dtype=bool, count=len(pdf))
-            sighted = sighted or bool((src == "sighting").any())
-            pb = src == "post_broadcast"
-            if pb.any():
-                m = int(r_us[pb].max())
-                pb_last = m if pb_last is None else max(pb_last, m)
-                for i in np.flatnonzero(pb & complete):
-                    key = (int(r_us[i]), pdf["capture_id"].iat[i])
-                    if pb_link_us is None or key < (pb_link_us, pb_link_id):
-                        pb_link, (pb_link_us, pb_link_id) = pdf["video_link"].iat[i], key
-            eng = src == "engagement"
-            if eng.any():
-                m = int(r_us[eng].max())
-                eng_last = m if eng_last is None else max(eng_last, m)
-                eng_live = eng_live or any(pd.isna(v) or bool(v) for v in pdf["live"].to_numpy()[eng])
-                for i in np.flatnonzero(eng & complete):
-                    key = (int(r_us[i]), pdf["capture_id"].iat[i])
-                    if eng_link_us is None or key < (eng_link_us, eng_link_id):
-                        eng_link, (eng_link_us, eng_link_id) = pdf["video_link"].iat[i], key
-        watermark_ms = state.getCurrentWatermarkMs()
+            if len(pdf):
+                latest = [max(old, -1 if pd.isna(new) else int(new)) for old, new in zip(latest, pdf[LATEST].max())]
+                pb_link, eng_link = first_link(pb_link, pdf, POST_BROADCAST), first_link(eng_link, pdf, ENGAGEMENT)
+        sighted, pb_last, eng_last, eng_live = latest
+        now = state.getCurrentWatermarkMs()
         day_end = dt.datetime.combine(capture_date, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
-        expire_ms = int((day_end + dt.timedelta(days=days)).timestamp() * 1000)
-        if pb_last is not None:
-            last_check, source = pb_last // 1_000_000, "post_broadcast"
-        elif eng_last is not None and not eng_live:
-            last_check, source = eng_last // 1_000_000, "engagement"
+        expires = int((day_end + dt.timedelta(days=days)).timestamp() * 1000)
+        if pb_last >= 0:
+            last_check, source = pb_last // 1_000_000, POST_BROADCAST
+        elif eng_last >= 0 and eng_live != 1:
+            last_check, source = eng_last // 1_000_000, ENGAGEMENT
         else:
             last_check, source = 0, "none"
-        link = pb_link if pb_link is not None else eng_link
-        timeout_ms = expire_ms
-        out = None
-        if sighted and link is not None and emitted != last_check:
-            due_ms = (last_check + cooldown) * 1000
-            if watermark_ms >= due_ms:
-                # Emitted as soon as it is due, and at the latest before the
-                # state expires, even when the watermark jumped past both.
-                url = link if "https:" in link else host + link
+        link = pb_link[2] if pb_link[0] is not None else eng_link[2]
+        wake, out = expires, None
+        if sighted == 1 and link is not None and emitted != last_check:
+            due = (last_check + cooldown) * 1000
+            if now >= due:
+                # At the latest before the state expires, even when the clock jumped past both.
                 out = pd.DataFrame([{
-                    "capture_date": capture_date, "video_id": video_id, "last_check": last_check,
-                    "check_source": source, "page_url": url, "due_at": last_check + cooldown,
-                }])
+                    "capture_date": capture_date, "video_id": video_id, "last_check": last_check, "check_source": source,
+                    "page_url": link if "https:" in link else host + link, "due_at": last_check + cooldown}])
                 emitted = last_check
             else:
-                timeout_ms = min(expire_ms, due_ms)
-        if watermark_ms >= expire_ms:
+                wake = min(expires, due)
+        if now >= expires:
             state.remove()
         else:
-            state.update((sighted, pb_last, eng_last, eng_live, pb_link, pb_link_us, pb_link_id,
-                          eng_link, eng_link_us, eng_link_id, emitted))
-            state.setTimeoutTimestamp(max(timeout_ms, watermark_ms + 1))
+            state.update((*latest, *pb_link, *eng_link, emitted))
+            state.setTimeoutTimestamp(max(wake - 1, now))  # fires once the clock is past it
         if out is not None:
             yield out
 
     return advance
 
 
-def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7, lateness: str = "4 days",
+def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7,
                host: str = "https://www.social.example") -> DataFrame:
     """The due-video stream over a stream of live captures."""
-    timed = captures.withColumn("captured_at", F.col("captured_at").cast("timestamp")).withWatermark(
-        "captured_at", lateness)
-    facts = monitoring_facts(timed)
-    return facts.groupBy("capture_date", "video_id").applyInPandasWithState(
+    facts = monitoring_facts(captures).mapInPandas(_fold, FACT_SCHEMA).withWatermark("clock", "0 seconds")
+    return facts.groupBy(*KEY).applyInPandasWithState(
         _state_function(cooldown, days, host), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
@@ -147,7 +146,7 @@ def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7, lateness
 def due_videos_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run ``live_captures`` as a stream through the due-video monitor; return
     every emitted due video.  When the stream has caught up, a final batch
-    without data moves the watermark so due videos and expiries fire.
+    without data fires the timers up to the newest capture.
     Rerunning with the same ``work`` folder resumes from the checkpoint."""
     work = work or S.work_dir(spark, "due_stream")
     stream = table_stream(spark, data_dir, "live_captures", TABLE_SCHEMAS["live_captures"])

@@ -96,7 +96,7 @@ def test_ingest_stream_restart_adds_nothing(spark, tmp_path):
         sorted(map(tuple, snaps.select("capture_id", "pos").collect()))
 
 
-def test_due_stream_emits_when_watermark_passes(spark, tmp_path):
+def test_due_stream_emits_when_the_clock_passes(spark, tmp_path):
     from capstan.sources.tables import TABLE_SCHEMAS
     from capstan.streaming import monitor
     from capstan.streaming.replay import read_replay, write_replay
@@ -106,7 +106,7 @@ def test_due_stream_emits_when_watermark_passes(spark, tmp_path):
     caps = live_rows(spark, [
         ("m1", "live_map", None, "2026-03-02T00:00:00", None, guard + '{"lid":"1","payload":{"streams":[{"videoID":"a"}]}}'),
         ("p1", "video_page", "https://w.test/a/", "2026-03-02T01:00:00", "a", page),
-        # A later day moves the watermark past the due time.
+        # A later day moves the clock past the due time.
         ("m2", "live_map", None, "2026-03-07T12:00:00", None, guard + '{"lid":"2","payload":{"streams":[]}}'),
     ])
     work = str(tmp_path / "due")

@@ -149,7 +149,7 @@ def test_first_seen_stream_entities_and_restart(spark, data_root, tmp_path):
     assert again.count() == len(keys)
 
 
-def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, tmp_path):
+def test_due_stream_emits_batch_state_due_at_newest_capture(spark, data_root, tmp_path):
     import datetime as dt
 
     from pyspark.sql import functions as F
@@ -167,7 +167,7 @@ def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, t
 
     captures = read_table(spark, folder, "live_captures")
     newest = captures.agg(F.max("captured_at")).collect()[0][0]
-    watermark = int(newest.replace(tzinfo=dt.timezone.utc).timestamp()) - 4 * 86_400
+    clock = int(newest.replace(tzinfo=dt.timezone.utc).timestamp())
     state = M.video_state(
         L.live_snapshots(captures).filter("status = 'ok' and video_id != ''"),
         L.engagement_snapshots(captures), L.post_broadcast_snapshots(captures))
@@ -175,7 +175,7 @@ def test_due_stream_emits_batch_state_due_at_final_watermark(spark, data_root, t
     expected = {
         (r.capture_date, r.video_id): (r.last_check, r.check_source,
                                        r.video_link if "https:" in r.video_link else host + r.video_link)
-        for r in state.collect() if r.video_link is not None and watermark >= r.last_check + 900
+        for r in state.collect() if r.video_link is not None and clock >= r.last_check + 900
     }
     assert got == expected and len(got) > 0
 

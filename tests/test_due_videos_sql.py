@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from capstan.plans import live
+from capstan.sources.sinks import read_runs
 
 SQL = Path(live.__file__).with_name("sql") / "due_videos.sql"
 
@@ -30,14 +31,14 @@ def test_due_run_writes_requests_once(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     out = str(tmp_path / "due")
     due = live.due_videos(spark, folder, out_dir=out).count()
-    requests = spark.read.parquet(f"{out}/requests")
+    requests = read_runs(spark, f"{out}/requests")
     assert due > 0
     n_requests = requests.count()
     assert n_requests == requests.select("url").distinct().count() <= due
     assert {r.kind for r in requests.select("kind").distinct().collect()} == {"video_page"}
     live.due_videos(spark, folder, out_dir=out)
-    assert spark.read.parquet(f"{out}/due").count() == due
-    assert spark.read.parquet(f"{out}/requests").count() == n_requests
+    assert read_runs(spark, f"{out}/due").count() == due
+    assert read_runs(spark, f"{out}/requests").count() == n_requests
     # A later run into the same folder returns what it would in a new one.
     later = live.AS_OF + dt.timedelta(hours=6)
     again = live.due_videos(spark, folder, as_of=later, out_dir=out)
