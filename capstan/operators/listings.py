@@ -19,6 +19,7 @@ from capstan.functions import json as J
 from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, first_delivery_rows
 from capstan.functions.html import LISTING_ANCHOR_CLASS, PAGE_FACTS_SCHEMA, scan_page
 from capstan.functions.history import with_previous
+from capstan.functions.medians import exact_medians
 
 # The page scanner travels with the UDF, so executors need only the standard
 # library and pandas, not this package.
@@ -130,8 +131,8 @@ LISTING_ROW_COLUMNS = ["capture_id", "url", "captured_at", *[f[0] for f in LISTI
                        "response_rate", "status"]
 
 
-def listing_rows(captures: DataFrame) -> DataFrame:
-    """Each listing page typed into the listing row.
+def listing_page_rows(captures: DataFrame) -> DataFrame:
+    """Each listing page typed into the listing row (repeats kept).
 
     No data tag gives a URL-only ``unavailable`` row; data that is not JSON
     gives ``malformed``.  ``response_rate`` is never published and stays NULL.
@@ -148,7 +149,12 @@ def listing_rows(captures: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("response_rate"),
         "status", DELIVERY,
     )
-    return first_delivery(typed)
+    return typed
+
+
+def listing_rows(captures: DataFrame) -> DataFrame:
+    """Typed listing pages, the first delivery of each capture."""
+    return first_delivery(listing_page_rows(captures))
 
 
 # The feed's column order.
@@ -251,3 +257,30 @@ def listing_price_history(rows: DataFrame) -> DataFrame:
         F.count_distinct("nightly_price").alias("prices"),
         F.coalesce(F.sum("changed"), F.lit(0)).cast("bigint").alias("price_changes"),
     )
+
+
+def searched_place_report(captures: DataFrame) -> DataFrame:
+    """Per searched place: the listings its result pages show, how many of them are
+    captured, and the prices and ratings of those.
+
+    A listing is known by its address, the URL without query and fragment, and
+    described by its newest readable capture.  It counts once per place.
+    """
+    def address(url: str) -> Column:
+        return F.regexp_extract(url, "^[^?#]*", 0).alias("address")
+
+    pages = captures.filter(F.col("kind") == LISTING_SEARCH).groupBy("search").agg(F.count_distinct("capture_id").alias("pages"))
+    links = page_facts(captures, LISTING_SEARCH).select("search", F.explode("f.links").alias("link"))
+    shown = links.select("search", address("link")).distinct()
+    newest = listing_page_rows(captures).filter(F.col("status") == OK).groupBy(address("url")).agg(
+        F.max_by(F.struct("room_type", "price", "satisfaction_guest"), F.struct("captured_at", "capture_id")).alias("data"))
+    listings = shown.join(newest, "address", "left").select("search", F.col("data").isNotNull().alias("captured"), "data.*")
+    summary = listings.groupBy("search").agg(
+        F.count("*").alias("listed"), F.count_if("captured").alias("captured"),
+        F.count_if(F.col("room_type") == "Entire home/apt").alias("entire_homes"),
+        F.min("price").alias("min_price"), F.avg("price").alias("avg_price"), F.max("price").alias("max_price"),
+        F.count("satisfaction_guest").alias("rated"), F.avg("satisfaction_guest").alias("avg_satisfaction"))
+    whole = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("listed", "captured", "entire_homes", "rated")]
+    return pages.join(summary, "search", "left").join(exact_medians(listings, "search", "price"), "search", "left").select(
+        "search", "pages", *whole[:3], "min_price", F.col("median").alias("median_price"), "avg_price", "max_price", whole[3],
+        "avg_satisfaction")

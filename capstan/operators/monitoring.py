@@ -14,6 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstan.functions import json as J
+from capstan.functions.delivery import DELIVERY
+from capstan.functions.history import with_latest
+from capstan.functions.medians import exact_medians
 from capstan.functions.values import epoch_seconds
 from capstan.operators.live import ENGAGEMENT_STRING_COLUMNS, MALFORMED, OK, UNAVAILABLE
 
@@ -301,3 +305,77 @@ def viewer_location_summary(viewers: DataFrame) -> DataFrame:
         F.min("r_time").alias("first_at"),
         F.max("r_time").alias("last_at"),
     )
+
+
+EARTH_KM = 6371
+
+
+def _distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance by the haversine formula."""
+    lat1, lon1, lat2, lon2 = (F.radians(c) for c in (lat1, lon1, lat2, lon2))
+    square = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
+
+
+def audience_distance(viewer_rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per video: how far its viewers were from where it was streamed.
+
+    ``viewer_rows`` are viewer lists with repeated deliveries.  A body delivered
+    twice counts once; different bodies of a capture all count.  A list is
+    measured from the video's latest known position at its time; lists without
+    one are left out.
+    """
+    def coordinate(place: Column, name: str) -> Column:
+        found = J.get(place, f"$.{name}", "variant")
+        return F.when(~F.schema_of_variant(found).isin("STRING", "BOOLEAN"), J.get(found, "$", "double"))
+
+    places = F.filter(F.transform("lat_longs", lambda e: F.struct(
+        coordinate(J.parse(e), "lat").alias("lat"), coordinate(J.parse(e), "long").alias("lon"))),
+        lambda p: p["lat"].isNotNull() & p["lon"].isNotNull())
+    lists = viewer_rows.filter((F.col("status") == OK) & F.col("video_id").isNotNull()).groupBy(
+        "capture_id", F.col(DELIVERY)["hash"].alias("body")).agg(
+        F.min(F.struct("r_time", "video_id", places.alias("places"))).alias("c")).select("c.*").filter(F.size("places") > 0)
+    positions = snapshots.filter(F.col("status") == OK).withColumn(
+        "position", F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon")))
+    measured = with_latest(lists, positions, "video_id", "r_time", ["capture_id", "pos"], "position").filter("position is not null")
+    km = measured.select("video_id", F.posexplode("places").alias("nth", "p"), "position").select(
+        "video_id", "nth", _distance_km(F.col("position.lat"), F.col("position.lon"), F.col("p.lat"), F.col("p.lon")).alias("km"))
+    summary = km.groupBy("video_id").agg(
+        F.count(F.when(F.col("nth") == 0, 1)).alias("captures"), F.count("*").alias("locations"),
+        F.avg("km").alias("avg_km"), F.max("km").alias("max_km"))
+    return summary.join(exact_medians(km, "video_id", "km"), "video_id").select(
+        "video_id", "captures", "locations", "avg_km", F.col("median").alias("median_km"), "max_km")
+
+
+REPLAY_COUNTS = {"replay_views": "view_count", "replay_likes": "like_count", "replay_comments": "comment_count",
+                 "replay_shares": "share_count"}
+
+
+def video_lifecycle(snapshots: DataFrame, details: DataFrame, replays: DataFrame, media_files: DataFrame) -> DataFrame:
+    """Per sighted video, all day folders together: when it was live, its replay as
+    last seen, whether it was removed, and its stored files.
+
+    ``details`` and ``replays`` are typed engagement and post-broadcast pages.  They
+    may hold repeats: every body of a capture counts, and equal ones change nothing.
+    Pages of one time are folded before those of a video, so a video with most of
+    the pages is spread over its times.
+    """
+    sighted = snapshots.filter((F.col("status") == OK) & (F.col("video_id") != "")).groupBy("video_id").agg(
+        F.timestamp_seconds(F.min("start_time")).alias("started_at"), F.min("r_time").alias("first_seen"),
+        F.max("r_time").alias("last_seen"), F.max("viewer_count").alias("peak_viewers"))
+    is_replay = F.col("status") == OK
+    pages = details.select("video_id", "r_time", "status").unionByName(replays.select(
+        "video_id", "r_time", "status", is_replay.alias("replay"), *[F.when(is_replay, F.col(c)).alias(c) for c in REPLAY_COUNTS.values()]),
+        allowMissingColumns=True).filter((F.col("status") != MALFORMED) & F.col("video_id").isNotNull())
+    times = pages.groupBy("video_id", "r_time").agg(
+        F.min(F.col("status") == UNAVAILABLE).alias("gone"), F.max("replay").alias("replay"),
+        *[F.max(c).alias(c) for c in REPLAY_COUNTS.values()])
+    last = times.groupBy("video_id").agg(
+        F.max_by("gone", "r_time").alias("removed"),
+        F.max(F.when(F.col("replay"), F.struct("r_time", *REPLAY_COUNTS.values()))).alias("last"))
+    files = media_files.filter("owner_kind = 'video'").groupBy(F.col("owner_key").alias("video_id")).agg(
+        F.count("*").alias("files"), F.sum("length").alias("file_bytes"))
+    none = F.lit(0).cast("bigint")
+    return sighted.join(last, "video_id", "left").join(files, "video_id", "left").select(
+        *sighted.columns, F.col("last.r_time").alias("replay_at"), *[F.col(f"last.{c}").alias(name) for name, c in REPLAY_COUNTS.items()],
+        "removed", F.coalesce("files", none).alias("files"), F.coalesce("file_bytes", none).alias("file_bytes"))

@@ -350,3 +350,43 @@ def seed_account_overlap(hits: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("seed")).alias("seed_list"),
         F.min("rank").alias("best_rank"),
     ).filter(F.col("seeds") >= 2)
+
+
+def timeline_posts(captures: DataFrame) -> DataFrame:
+    """The posts listed by profiles and timeline pages, each as its newest capture shows it.
+
+    A code is one post.  Elements without a code or an owner are left out.
+    """
+    v = J.parse("body")
+    nodes = F.when(F.col("kind") == PROFILE, J.get(v, "$.user.media.nodes", "array<variant>")).when(
+        F.col("kind") == TIMELINE_PAGE, J.get(v, "$.media.nodes", "array<variant>"))
+    listed = captures.filter(F.col("kind").isin(PROFILE, TIMELINE_PAGE)).select(
+        "captured_at", "capture_id", F.posexplode(nodes).alias("pos", "node"))
+    fields = {"user_id": ("owner.id", "string"), "posted_at": ("date", "bigint"), "caption": ("caption", "string"),
+              "is_video": ("is_video", "boolean"), "likes": ("likes.count", "bigint"), "comments": ("comments.count", "bigint"),
+              "video_views": ("video_views", "bigint"), "display_src": ("display_src", "string"),
+              "thumbnail_src": ("thumbnail_src", "string")}
+    typed = listed.select(J.get("node", "$.code", "string").alias("code"), "captured_at", "capture_id", "pos",
+                          *[J.get("node", f"$.{path}", kind).alias(name) for name, (path, kind) in fields.items()])
+    return newest_posts(typed.filter("code is not null and user_id is not null").withColumn(
+        "posted_at", F.timestamp_seconds("posted_at")))
+
+
+def newest_posts(posts: DataFrame) -> DataFrame:
+    """One row per code: the one captured last."""
+    rest = [c for c in posts.columns if c != "code"]
+    return posts.groupBy("code").agg(
+        F.max_by(F.struct(*rest), F.struct("captured_at", "capture_id", "pos")).alias("newest")).select("code", "newest.*")
+
+
+def account_engagement(posts: DataFrame) -> DataFrame:
+    """Per account: its posts, their likes, comments and views, and its most liked post."""
+    likes = F.coalesce("likes", F.lit(0).cast("bigint"))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(column)
+
+    return posts.groupBy("user_id").agg(
+        F.count("*").alias("posts"), F.count_if("is_video").alias("videos"), total("likes"), total("comments"), total("video_views"),
+        F.min("posted_at").alias("first_post_at"), F.max("posted_at").alias("last_post_at"),
+        F.min_by("code", F.struct(-likes, "code")).alias("top_code"), F.max(likes).alias("top_likes"))

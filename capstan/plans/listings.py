@@ -74,3 +74,7 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.listing_price_history(L.listing_rows(_captures(spark, data_dir)))
+
+
+def searched_place_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.searched_place_report(_captures(spark, data_dir))

@@ -177,6 +177,18 @@ def owner_video_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.owner_video_counts(L.engagement_snapshots(_captures(spark, data_dir)))
 
 
+def audience_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    captures = _captures(spark, data_dir)
+    return M.audience_distance(L.viewer_interaction_rows(captures), L.live_snapshots(captures))
+
+
+def video_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole live-video run: each video from its first sighting to its replay, its removal and its files."""
+    c = _captures(spark, data_dir)
+    return M.video_lifecycle(L.live_snapshots(c), L.engagement_rows(c), L.post_broadcast_rows(c),
+                             read_table(spark, data_dir, "media_files"))
+
+
 # --- archive health ----------------------------------------------------------
 
 def capture_status_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,3 +172,14 @@ def profile_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def seed_account_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.seed_account_overlap(P.search_hits(_captures(spark, data_dir)))
 
+
+def account_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole timeline run: add the posts found to the posts table, then sum up each account.
+
+    The table keeps each post as every run found it, and the newest row counts.  So
+    newer counts take the place of older ones, late captures do not, and a rerun
+    changes nothing.
+    """
+    path = out_dir or S.work_dir(spark, "posts")
+    append_new(P.timeline_posts(_captures(spark, data_dir)), path, ["code", "captured_at", "capture_id", "pos"])
+    return P.account_engagement(P.newest_posts(spark.read.parquet(path)))
