@@ -55,3 +55,15 @@ def first_delivery_rows(rows: DataFrame, key: str = "capture_id") -> DataFrame:
     cols = [c for c in rows.columns if c != DELIVERY]
     first = F.min(DELIVERY).over(Window.partitionBy(key))
     return rows.withColumn("_first", first).filter(F.col(DELIVERY) == F.col("_first")).select(*cols)
+
+
+def only_first_delivery(rows: DataFrame, key: str = "capture_id") -> DataFrame:
+    """One row per capture, for wide rows such as whole bodies.
+
+    Captures that came more than once are found from the key column alone.  Only
+    their rows are shuffled to choose the first; all others stay where they are
+    for as long as the list of repeated keys is small enough to broadcast.
+    """
+    repeated = rows.groupBy(key).count().filter("count > 1").select(key)
+    once = rows.join(repeated, key, "left_anti").select(*[c for c in rows.columns if c != DELIVERY])
+    return once.unionByName(first_delivery(rows.join(repeated, key, "left_semi"), key))

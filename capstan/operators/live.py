@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from capstan.functions import json as J
 from capstan.functions import pages as P
-from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, first_delivery_rows
+from capstan.functions.keysearch import key_search
+from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, first_delivery_rows, only_first_delivery
 from capstan.functions.values import flag, number, whole_number
 
 LIVE_MAP = "live_map"
@@ -258,25 +259,18 @@ def page_key_values(captures: DataFrame) -> DataFrame:
 
     The last occurrence of a repeated key is kept inside each row: pairs are
     sorted by key and then by position, latest first, and the first pair of
-    each key is kept (n log n in the number of pairs, no shuffle).  Then one
-    shuffle by capture keeps the first delivery.  A page with no pair keeps a
-    marker row until the delivery is chosen.
+    each key is kept (n log n in the number of pairs, no shuffle).
     """
-    pages = _of_kind(captures, VIDEO_DETAIL, VIDEO_PAGE).select(
-        "capture_id", P.pair_tokens("body").alias("t"), DELIVERY
-    )
+    pages = only_first_delivery(_of_kind(captures, VIDEO_DETAIL, VIDEO_PAGE).select("capture_id", "body", DELIVERY))
     ranked = F.array_sort(F.transform(
-        F.col("t"),
+        P.pair_tokens("body"),
         lambda tok, i: F.struct(P.pair_key(tok).alias("k"), (-i).alias("neg_pos"), P.pair_value(tok).alias("v")),
     ))
-    pages = pages.select("capture_id", ranked.alias("r"), DELIVERY)
     last_per_key = F.filter(
         F.col("r"), lambda p, i: (i == 0) | (p["k"] != F.get(F.col("r"), i - 1)["k"])
     )
-    pairs = pages.select("capture_id", F.explode_outer(last_per_key).alias("pair"), DELIVERY)
-    return first_delivery_rows(pairs).filter(F.col("pair").isNotNull()).select(
-        "capture_id", F.col("pair.k").alias("key"), F.col("pair.v").alias("value")
-    )
+    pairs = pages.select("capture_id", ranked.alias("r")).select("capture_id", F.explode(last_per_key).alias("pair"))
+    return pairs.select("capture_id", F.col("pair.k").alias("key"), F.col("pair.v").alias("value"))
 
 
 ENGAGEMENT_REQUIRED = ["isLiveVOD", "video_id", "permalink", "ownerid", "ownerName", "servertime"]
@@ -405,69 +399,15 @@ def find_json_keys(captures: DataFrame, keys: list[str] | None = None,
     an object's children in sorted key order and an array's in position
     order.  Strings come back as they are, other values as their JSON text,
     and JSON null as NULL.  Bodies that do not parse give no rows.
-    """
-    keys = keys or DEFAULT_SEARCH_KEYS
-    docs = _of_kind(captures, *kinds).select(
-        "capture_id", J.parse(J.after_guard("body")).alias("v"), DELIVERY
-    ).filter(F.col("v").isNotNull())
-    return find_keys_in_variants(docs, "v", keys)
-
-
-_KEY_SEARCH_SQL = """
-WITH RECURSIVE walk(capture_id, d, path, held, node) AS (
-  SELECT capture_id, d, CAST(array() AS array<int>), CAST(array() AS array<string>), {column}
-  FROM {docs}
-  WHERE schema_of_variant({column}) LIKE 'OBJECT%' OR schema_of_variant({column}) LIKE 'ARRAY%'
-  UNION ALL
-  SELECT w.capture_id, w.d, concat(w.path, array(e.pos)),
-         array_union(w.held, array_intersect(
-             coalesce(map_keys(try_variant_get(w.node, '$', 'map<string,variant>')), array()), {keys})),
-         e.value
-  FROM walk w, LATERAL variant_explode(w.node) AS e
-  WHERE schema_of_variant(e.value) LIKE 'OBJECT%' OR schema_of_variant(e.value) LIKE 'ARRAY%'
-),
-objects AS (
-  SELECT capture_id, d, path, held, try_variant_get(node, '$', 'map<string,variant>') AS fields
-  FROM walk WHERE schema_of_variant(node) LIKE 'OBJECT%'
-),
-hits AS (
-  SELECT capture_id, d, path, k AS key, fields[k] AS value
-  FROM objects LATERAL VIEW explode({keys}) t AS k
-  WHERE NOT array_contains(held, k) AND map_contains_key(fields, k)
-)
-SELECT capture_id, d, key, max_by(value, path) AS value FROM hits GROUP BY capture_id, d, key
-UNION ALL
-SELECT capture_id, d, CAST(NULL AS string) AS key, CAST(NULL AS variant) AS value FROM {docs}
-"""
 
-
-def find_keys_in_variants(docs: DataFrame, column: str, keys: list[str]) -> DataFrame:
-    """Deep key search over a variant column of ``(capture_id, <column>,
-    _delivery)`` rows; only each capture's first delivery counts.
-
-    A recursive query walks every document level by level.  It carries only
-    objects and arrays, each with its path of child positions.  Variant
-    objects store their fields in sorted key order, so paths compare exactly
-    like the search order.  Among the objects that hold a key and have no
-    ancestor holding it, the one with the largest path wins.  The walk runs
-    in parallel over all documents, and only one row per (document, key)
-    survives the final aggregation.  One marker row per document makes sure
-    the delivery is chosen among all parsed deliveries, with or without
-    matches.
+    Each document is searched within its row.
     """
-    spark = docs.sparkSession
-    if spark.conf.get("spark.sql.cteRecursionRowLimit", "1000000") == "1000000":
-        # Large documents exceed the default guard against runaway recursion.
-        spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    quoted = ["'" + k.replace("\\", "\\\\").replace("'", "\\'") + "'" for k in keys]
-    key_list = "array(" + ", ".join(quoted) + ")"
-    found = spark.sql(_KEY_SEARCH_SQL.format(column=column, keys=key_list, docs="{docs}"),
-                      docs=docs.select("capture_id", column, F.col(DELIVERY).alias("d")))
-    chosen = first_delivery_rows(found.withColumnRenamed("d", DELIVERY)).filter(F.col("key").isNotNull())
-    v = F.col("value")
-    return chosen.select(
+    keys = keys or DEFAULT_SEARCH_KEYS
+    docs = _of_kind(captures, *kinds).select("capture_id", J.after_guard("body").alias("text"), DELIVERY)
+    parsed = docs.filter(J.parse("text").isNotNull())
+    found = parsed.select("capture_id", key_search(keys)("text").alias("found"), DELIVERY)
+    value = J.parse("value")
+    return first_delivery(found).select("capture_id", F.explode("found").alias("key", "value")).select(
         "capture_id", "key",
-        F.when(F.schema_of_variant(v) == "STRING", J.get(v, "$", "string"))
-         .when(F.is_variant_null(v), F.lit(None).cast("string"))
-         .otherwise(F.to_json(v)).alias("value"),
-    )
+        F.when(F.schema_of_variant(value) == "STRING", J.get(value, "$", "string"))
+         .when(~F.is_variant_null(value), F.to_json(value)).alias("value"))

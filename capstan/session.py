@@ -24,10 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # JSON objects with a repeated key keep the last value, as common parsers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Searching JSON documents of any depth may need more than the default
-    # recursion limits.
-    "spark.sql.cteRecursionLevelLimit": "1000",
-    "spark.sql.cteRecursionRowLimit": "-1",
 }
 
 
