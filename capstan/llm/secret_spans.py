@@ -8,7 +8,10 @@ tokens of every text; what it finds outside the patterns' spans is added.
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,10 @@ HEX = re.compile(r"[0-9a-f]+")
 KINDS = ["assign", "access", "hex", "tagged"]
 LEAST = {"assign": 8, "access": 16, "hex": 32}
 
+# Secrets that the training texts are given besides their own.
+ALPHABETS = [string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_letters, string.digits + string.ascii_letters + "+/"]
+
 # Documents whose tokens train the tagger at most, and tokens per example.
 TRAINING_DOCUMENTS = 4000
 AROUND = 5
@@ -97,25 +104,52 @@ class _Tokens:
         return np.stack([v.astype(np.int32) + _BUCKETS * t for t, v in enumerate(values)], axis=1)
 
 
-def _examples(column):
-    """Short token chains around the patterns' finds, and as many elsewhere."""
-    for first, last, texts in W.slices(column):
+def _secrets(text: str) -> list[tuple[int, int, int, int]]:
+    """Where the secrets of the patterns' finds lie, in order, each after the span of its name (if any)."""
+    found = [(*m.span(1), *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST["assign"]]
+    found += [(start, start, start, end) for kind, start, end in pattern_spans(text) if kind != "assign"]
+    kept, last = [], 0
+    for span in sorted(found):
+        if span[0] >= last:
+            kept.append(span)
+            last = span[3]
+    return kept
+
+
+def _altered(text: str, secrets: list[tuple[int, int, int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` with secrets of other alphabets and lengths, after other names, and where they lie.
+
+    So the tagger learns from what surrounds a secret, not from the patterns' own shape."""
+    rng = random.Random(crc32(text.encode()))
+    names = re.findall(r"[A-Za-z_]{3,16}", text[:secrets[0][0]]) or ["key"]
+    parts, spans, size, at = [], [], 0, 0
+    for name, name_end, start, end in secrets:
+        other = rng.choice(names) if name_end > name else ""
+        value = "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(12, 64)))
+        before = text[at:name] + other + text[name_end:start]
+        parts += [before, value]
+        spans.append((size + len(before), size + len(before) + len(value)))
+        size, at = spans[-1][1], end
+    return "".join([*parts, text[at:]]), spans
+
+
+def _chains(bodies: list[str], secrets: list[list[tuple[int, int]]]) -> list[list[list[int]]]:
+    """Short token chains around each text's secrets, and one elsewhere."""
+    made = []
+    for first, last, texts in W.slices(pa.array(bodies, pa.string())):
         tokens = _Tokens(texts)
         words = tokens.words
         point = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
         begin = np.searchsorted(words.row, np.arange(texts.rows + 1))
-        made = []
-        for row, text in enumerate(column.slice(first, last - first).fill_null("").to_pylist()):
+        for row, spans in enumerate(secrets[first:last]):
             a, b = begin[row], begin[row + 1]
             chains = []
             if b - a > 2 * AROUND:
                 base = point[texts.offsets[row]]
                 left, right = point[words.start[a:b]] - base, point[words.end[a:b]] - base
                 tags, centres = np.zeros(b - a, np.int64), [(b - a) // 2]
-                for kind, start, end in pattern_spans(text):
+                for start, end in spans:
                     value = np.flatnonzero((left >= start) & (right <= end))
-                    if kind == "assign":  # the name and the sign are no secret
-                        value = value[tokens.size[a + value] >= LEAST["assign"]][-1:]
                     if len(value):
                         tags[value] = 2
                         tags[value[0]] = BEGIN
@@ -125,6 +159,19 @@ def _examples(column):
                     chosen = np.arange(c - AROUND, c + AROUND + 1)
                     chains.append([*tokens.features(a + chosen).ravel().tolist(), *tags[chosen].tolist()])
             made.append(chains)
+    return made
+
+
+def _examples(column):
+    """Chains of each text, and of a copy with altered secrets if it has any."""
+    for first, last, _ in W.slices(column):
+        bodies = column.slice(first, last - first).fill_null("").to_pylist()
+        secrets = [_secrets(text) for text in bodies]
+        made = _chains(bodies, [[span[2:] for span in own] for own in secrets])
+        holding = [k for k, own in enumerate(secrets) if own]
+        altered = [_altered(bodies[k], secrets[k]) for k in holding]
+        for k, more in zip(holding, _chains([t for t, _ in altered], [s for _, s in altered])):
+            made[k] += more
         yield first, last, [made]
 
 
