@@ -60,3 +60,21 @@ def test_licences_are_own_or_inherited(spark):
         "a/b/c/x.py": ("Apache-2.0", "inherited", "a/b/COPYING"), "a/z.py": ("MIT", "inherited", "a/LICENSE"),
         "a/w.py": ("MIT", "inherited", "a/LICENSE"), "top.py": (None, "none", None), None: (None, "none", None)}
     assert licenses.file_licenses(files.limit(0)).count() == 0
+
+
+def test_mentions_of_a_person_stay_related(spark):
+    texts = ["Mr. John Smith met Ms. Smith. Smith's dog bit SMITH, and John left.", "Mr. McDonald and Mrs. Smith-Jones; McDonald said no.",
+             "Call (212) 555-0147 or +1 212-555-0147 or 212 555 0148.", "Mr. Smith The river. The end.", "Jane Miller wrote. Miller slept.",
+             "Card 4111 1111 1111 1111, again 4111-1111-1111-1111.", "Sra. O'Brien, O'Brien!", "Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(docs.unionByName(docs), "key").collect()}
+    given, family = re.match(r"Mr\. (\S+) (\S+) met", got[0]).groups()
+    assert got[0] == f"Mr. {given} {family} met Ms. {family}. {family}'s dog bit {family.upper()}, and {given} left."
+    assert not re.search("Donald|Smith|Jones|Miller|Jane|Brien", " ".join(got[k] for k in range(7))) and got[7] == "Smith"
+    first, second = re.match(r"Mr\. (\S+) and Mrs\. \S+; (\S+) said no\.", got[1]).groups()
+    assert first == second
+    one, two, three = re.match(r"Call (.+) or \+1 (.+) or (.+)\.", got[2]).groups()
+    digits = [re.sub(r"\D", "", n) for n in (one, two, three)]
+    assert digits[0] == digits[1] != digits[2] and digits[0] != "2125550147" and re.fullmatch(r"\(\d{3}\) \d{3}-\d{4}", one)
+    assert got[3] == f"Mr. {family} The river. The end."
+    assert len(set(re.sub("[ -]", "", c) for c in re.findall(r"(?:\d{4}[ -]){3}\d{4}", got[5]))) == 1
