@@ -287,10 +287,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one row left of each group; rows equal in id and text count once."""
-    gone = near_duplicates(docs, doc_id, text, shingle_words).filter(~F.col("kept")).select(
-        F.struct("doc_id", "text_hash").alias("gone")).distinct()
-    key = F.struct(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_hash"))
-    name = W.fresh_name([*docs.columns, "gone"], "row_key")
-    return (docs.withColumn(name, key).join(gone, F.col(name) == F.col("gone"), "left_anti")
-            .dropDuplicates([name]).drop(name))
+    """``docs`` with one row left of each group; rows equal in id and text count once.
+
+    Rows that go and rows that repeat are found from their ids and hashes.  Only
+    repeats are shuffled with their texts, for as long as the list of marked rows is
+    small enough to broadcast.
+    """
+    spark = docs.sparkSession
+    found = near_duplicates(docs, doc_id, text, shingle_words).groupBy("doc_id", "text_hash").agg(
+        F.min("kept").alias("stays"), F.count("*").alias("times")).filter("not stays or times > 1")
+    name = W.fresh_name(docs.columns, "row_key")
+    marked = _written(found.select(F.struct("doc_id", "text_hash").alias(name), "stays"), S.work_dir(spark, "marked_rows"))
+    keyed = docs.withColumn(name, F.struct(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
+                                           F.xxhash64(f"`{text}`").alias("text_hash")))
+    once = keyed.join(marked.select(name), name, "left_anti")
+    repeated = keyed.join(marked.filter("stays").select(name), name, "left_semi").dropDuplicates([name])
+    return once.unionByName(repeated).drop(name)
