@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.functions import json as J
 from capstan.functions import pages as P
 from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery
+from capstan.functions.history import with_previous
 from capstan.operators.live import (ENGAGEMENT_REQUIRED, LIVE_MAP, MALFORMED, OK, UNAVAILABLE,
-                                    VIDEO_DETAIL, VIDEO_META, VIDEO_PAGE, VIEWERS)
+                                    VIDEO_DETAIL, VIDEO_META, VIDEO_PAGE, VIEWERS, parsed_live_maps)
 
 
 def capture_status(captures: DataFrame) -> DataFrame:
@@ -124,3 +125,34 @@ def live_map_poll_summary(captures: DataFrame) -> DataFrame:
         *key, "polls", "broken_polls", "empty_polls", "streams",
         F.coalesce(F.col("distinct_videos"), F.lit(0)).alias("distinct_videos"), "max_streams",
     )
+
+
+def collection_outages(captures: DataFrame, silence: int = 2500) -> DataFrame:
+    """Times without any live-map poll of a level for more than ``silence`` seconds, and
+    how many videos that level shows both before and after.
+
+    No map of the level falls into an outage.  So the videos live through it are those
+    first shown before it, less those last shown before it: a running count over
+    first and last sightings, kept per day with totals carried over.
+    """
+    maps = parsed_live_maps(captures).filter(F.col("row_level").isNotNull())
+    polls = captures.filter((F.col("kind") == LIVE_MAP) & F.col("level").isNotNull()).select("level", "captured_at").distinct()
+    gaps = with_previous(polls.withColumn("capture_id", F.lit("")), "level", "captured_at", "captured_at").filter(
+        F.unix_micros("captured_at") - F.unix_micros("previous") > silence * 1_000_000).select(
+        "level", F.col("previous").alias("at"), F.col("captured_at").alias("gap_end"))
+    videos = F.transform(J.get("v", "$.payload.streams", "array<variant>"), lambda s: J.get(s, "$.videoID", "string"))
+    shown = maps.select(F.col("row_level").alias("level"), "r_time", F.explode(videos).alias("video_id")).filter(
+        "video_id != ''").groupBy("level", "video_id").agg(F.min("r_time").alias("first"), F.max("r_time").alias("last"))
+    changes = shown.select("level", F.explode(F.array(
+        F.struct(F.col("first").alias("at"), F.lit(1).alias("n")), F.struct(F.col("last").alias("at"), F.lit(-1).alias("n")))).alias("c"))
+    events = changes.groupBy("level", F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n")).unionByName(
+        gaps, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    in_day = Window.partitionBy("level", "day").orderBy("at", F.col("gap_end").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("level").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("level", "day").agg(F.sum("n").alias("of_day")).select(
+        "level", "day", F.sum("of_day").over(earlier).alias("before"))
+    none = F.lit(0).cast("bigint")
+    return events.withColumn("here", F.sum("n").over(in_day)).filter("gap_end is not null").join(carried, ["level", "day"]).select(
+        "level", F.col("at").alias("gap_start"), "gap_end",
+        F.floor((F.unix_micros("gap_end") - F.unix_micros("at")) / 1_000_000).alias("gap_seconds"),
+        (F.coalesce("before", none) + F.coalesce("here", none)).alias("live_videos"))

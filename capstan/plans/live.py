@@ -211,5 +211,9 @@ def live_map_poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.live_map_poll_summary(_captures(spark, data_dir))
 
 
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.collection_outages(_captures(spark, data_dir), silence=2500)
+
+
 def viewer_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.viewer_location_summary(L.viewer_interactions(_captures(spark, data_dir)))

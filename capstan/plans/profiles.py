@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capstan import session as S
+from capstan.operators import live as L
 from capstan.operators import profiles as P
 from capstan.operators import requests as R
+from capstan.operators import topics
 from capstan.sources.sinks import append_new, read_if_exists, read_table_at
 from capstan.sources.tables import read_table
 
@@ -183,3 +185,9 @@ def account_engagement(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or S.work_dir(spark, "posts")
     append_new(P.timeline_posts(_captures(spark, data_dir)), path, ["code", "captured_at", "capture_id", "pos"])
     return P.account_engagement(P.newest_posts(spark.read.parquet(path)))
+
+
+def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole topic run over live videos and listed posts."""
+    snapshots = L.live_snapshots(read_table(spark, data_dir, "live_captures"))
+    return topics.hashtag_reach(snapshots, P.timeline_posts(_captures(spark, data_dir)))

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from capstan.functions.history import with_latest
 from capstan.functions.medians import exact_medians
+from capstan.operators import channels as C
 from capstan.operators import live as L
 from capstan.operators import monitoring as M
 from capstan.operators import profiles as P
+from capstan.operators import quality as Q
+from capstan.operators.topics import hashtags
 from capstan.plans import profiles
 from capstan.sources.tables import TABLE_SCHEMAS
 
@@ -93,3 +96,35 @@ def test_account_engagement_follows_the_newest_capture(spark, tmp_path):
                           TABLE_SCHEMAS["profile_captures"]).write.mode("append").parquet(data)
     assert run() == [("1", 2, 10, "x", 5)]
     assert P.timeline_posts(spark.read.parquet(data).filter(F.lit(False))).count() == 0
+
+
+def test_outages_count_videos_shown_before_and_after(spark):
+    def poll(name, at, level, *videos):
+        body = GUARD + json.dumps({"payload": {"streams": [{"videoID": v} for v in videos]}})
+        return name, "live_map", None, ts(at), ts(at).date(), None, level, ts(at), body
+
+    rows = [poll("a", "2026-03-01T10:00:00", 1, "x", "y", ""), poll("a", "2026-03-01T10:00:00", 1, "x", "y", ""),
+            poll("b", "2026-03-01T10:41:40", 1, "y", "z"),  # exactly 2,500 seconds later
+            poll("c", "2026-03-03T00:00:00", 1, "x", "z"), poll("d", "2026-03-03T02:00:00", 1, "z"),
+            poll("e", "2026-03-02T00:00:00", 2, "x"), poll("f", "2026-03-02T00:00:00", None, "x")]
+    got = Q.collection_outages(spark.createDataFrame(rows, TABLE_SCHEMAS["live_captures"])).collect()
+    assert sorted((r.level, r.gap_start.isoformat()[5:16], r.gap_seconds, r.live_videos) for r in got) == [
+        (1, "03-01T10:41", 134300, 2), (1, "03-03T00:00", 7200, 1)]
+
+
+def test_hashtags(spark):
+    texts = ["#Ka and #ka", "#a#b", "##a", "#_ #", "#Été_1, #ñandú!", None, "a#b-c"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(hashtags("t").alias("tags")).collect()
+    assert [r.tags for r in rows] == [["ka"], ["a", "b"], ["a"], [], ["été_1", "ñandú"], None, ["b"]]
+
+
+def test_broadcaster_reach(spark):
+    def snapshot(at, broadcast, name, followers, watched):
+        body = {"user": {"id": "1", "username": name, "n_followers": followers}, "broadcast": {"id": broadcast}, "n_watched": watched}
+        return "c", "broadcast", ts(at), ts(at).date(), None, broadcast, json.dumps(body)
+
+    rows = [snapshot("2026-03-01T00:00:00", "x", "old", None, 5), snapshot("2026-03-02T00:00:00", "x", "new", 7, 4),
+            snapshot("2026-03-03T00:00:00", "y", None, 9, None)]
+    rows += [(c, "channel_broadcasts", ts("2026-03-01T00:00:00"), None, c, None, '{"Broadcasts":[{"BID":"x"},{"BID":"y"}]}') for c in "pq"]
+    (r,) = C.broadcaster_reach(spark.createDataFrame(rows, TABLE_SCHEMAS["channel_captures"])).collect()
+    assert tuple(r) == ("1", "new", 7, 9, 2, 5, None, 2)
