@@ -35,6 +35,7 @@ from capstan.streaming.replay import table_stream
 KEY = ["capture_date", "video_id"]
 # Largest values count; -1 is none.  Times are epoch microseconds.
 LATEST = ["sighted", "pb_last", "eng_last", "eng_live"]
+LINK = ["link_source", "link_us", "link_id", "link"]
 FACT_SCHEMA = ("capture_date date, video_id string, sighted int, pb_last long, eng_last long, eng_live int, "
                "link_source string, link_us long, link_id string, link string, clock timestamp")
 STATE_SCHEMA = ("sighted int, pb_last long, eng_last long, eng_live int, pb_link_us long, pb_link_id string, pb_link string, "
@@ -84,22 +85,20 @@ def _fold(batches):
 
 
 def _state_function(cooldown: int, days: int, host: str):
-    def first_link(known, pdf, source):
-        own = pdf[pdf["link_source"] == source]
-        found = [known] if known[0] is not None else []
-        found += [(int(us), link_id, link) for us, link_id, link in zip(own["link_us"], own["link_id"], own["link"])]
-        return min(found, default=known)
-
     def advance(key, batches, state):
         capture_date, video_id = key
         if video_id is None:  # only moves the clock
             return
         values = state.get if state.exists else (-1,) * 4 + (None,) * 7
-        latest, pb_link, eng_link, emitted = list(values[:4]), values[4:7], values[7:10], values[10]
+        latest, links, emitted = list(values[:4]), {POST_BROADCAST: values[4:7], ENGAGEMENT: values[7:10]}, values[10]
         for pdf in batches:
-            if len(pdf):
-                latest = [max(old, -1 if pd.isna(new) else int(new)) for old, new in zip(latest, pdf[LATEST].max())]
-                pb_link, eng_link = first_link(pb_link, pdf, POST_BROADCAST), first_link(eng_link, pdf, ENGAGEMENT)
+            # A group has few rows after the fold, so plain values are quicker than columns.
+            for *own, source, us, link_id, link in zip(*(pdf[c].tolist() for c in [*LATEST, *LINK])):
+                latest = [max(old, int(new)) for old, new in zip(latest, own)]
+                if source in links:
+                    found = (int(us), link_id, link)
+                    links[source] = found if links[source][0] is None else min(links[source], found)
+        pb_link, eng_link = links.values()
         sighted, pb_last, eng_last, eng_live = latest
         now = state.getCurrentWatermarkMs()
         day_end = dt.datetime.combine(capture_date, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
