@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DELIVERY = "_delivery"
+# Buckets of the ledger; all captures of one archive folder share one.
+LEDGER_BUCKETS = 512
 
 
 def delivery_order(df: DataFrame, *content: str) -> Column:
@@ -67,3 +69,23 @@ def only_first_delivery(rows: DataFrame, key: str = "capture_id") -> DataFrame:
     repeated = rows.groupBy(key).count().filter("count > 1").select(key)
     once = rows.join(repeated, key, "left_anti").select(*[c for c in rows.columns if c != DELIVERY])
     return once.unionByName(first_delivery(rows.join(repeated, key, "left_semi"), key))
+
+
+def row_hash(captures: DataFrame) -> Column:
+    """Hash of everything in a row but when it arrived."""
+    content = [c for c in captures.columns if c != "ingested_at"]
+    return F.xxhash64(*content, *[F.col(c).isNull() for c in content])
+
+
+def without_redeliveries(captures: DataFrame) -> DataFrame:
+    """``captures`` where rows that differ at most in their arrival count once.
+
+    Unlike ``first_delivery``, another body of the same capture stays a row of its own.
+    """
+    rows = captures.withColumn("_row", F.struct("capture_id", row_hash(captures)))
+    return only_first_delivery(rows.withColumn(DELIVERY, delivery_order(captures)), "_row").drop("_row")
+
+
+def folder_bucket() -> Column:
+    """The ledger bucket of a capture, by the first two folders of its path."""
+    return F.pmod(F.xxhash64(F.substring_index("capture_id", "/", 2)), F.lit(LEDGER_BUCKETS)).cast("int").alias("bucket")

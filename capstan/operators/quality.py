@@ -1,4 +1,4 @@
-"""Health of the live-video archive: parse outcomes, lateness and collector output."""
+"""Health of the archives: parse outcomes, lateness, collector output and changes of format."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from capstan.functions import json as J
 from capstan.functions import pages as P
-from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery
+from capstan.functions.delivery import DELIVERY, delivery_order, first_delivery, without_redeliveries
 from capstan.functions.history import with_previous
+from capstan.functions.jsonfields import json_fields
 from capstan.operators.live import (ENGAGEMENT_REQUIRED, LIVE_MAP, MALFORMED, OK, UNAVAILABLE,
                                     VIDEO_DETAIL, VIDEO_META, VIDEO_PAGE, VIEWERS, parsed_live_maps)
+from capstan.operators.listings import LISTING, page_facts
 
 
 def capture_status(captures: DataFrame) -> DataFrame:
@@ -156,3 +158,23 @@ def collection_outages(captures: DataFrame, silence: int = 2500) -> DataFrame:
         "level", F.col("at").alias("gap_start"), "gap_end",
         F.floor((F.unix_micros("gap_end") - F.unix_micros("at")) / 1_000_000).alias("gap_seconds"),
         (F.coalesce("before", none) + F.coalesce("here", none)).alias("live_videos"))
+
+
+def response_field_history(tables: list[DataFrame], listing_captures: DataFrame) -> DataFrame:
+    """Per kind of capture, every JSON field with each type it was sent with: in how
+    many captures, and first and last when.
+
+    ``tables`` hold captures whose body is JSON, after a guard for live maps and
+    viewers.  Of listing pages, the data embedded in the page is read.  Bodies
+    without JSON give nothing, and repeated deliveries count once.
+    """
+    guarded = F.col("kind").isin(LIVE_MAP, VIEWERS)
+    documents = page_facts(without_redeliveries(listing_captures), LISTING, None).select(
+        F.lit(LISTING).alias("kind"), "captured_at", F.col("f.meta_content").alias("text"))
+    for captures in [*tables, listing_captures.filter(~F.col("kind").eqNullSafe(LISTING))]:
+        documents = documents.unionByName(without_redeliveries(captures).select(
+            "kind", "captured_at", F.when(guarded, J.after_guard("body")).otherwise(F.col("body")).alias("text")))
+    found = documents.filter(J.parse("text").isNotNull()).select(
+        "kind", "captured_at", F.explode(json_fields("text")).alias("field"))
+    return found.groupBy("kind", "field.path", "field.type").agg(
+        F.count("*").alias("captures"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))

@@ -8,14 +8,17 @@ the session's checkpoint root) and return what was written.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstan import session as S
+from capstan.operators import facts as N
 from capstan.operators import live as L
 from capstan.operators import monitoring as M
 from capstan.operators import quality as Q
+from capstan.operators import release
 from capstan.operators import requests as R
 from capstan.sources.sinks import append_captures, append_new, read_table_at, write_run
 from capstan.sources.tables import read_table
@@ -189,6 +192,37 @@ def video_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "media_files"))
 
 
+def nightly_video_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Facts per day folder and video after all nightly loads, oldest first.
+
+    A scheduled job calls ``load_arrivals`` for its own day instead; this run catches
+    up on all days found in the table.
+    """
+    captures, path = _captures(spark, data_dir), _out(spark, out_dir, "video_facts")
+    arrived = captures.filter(F.col("kind").isin(N.KINDS) & F.col("ingested_at").isNotNull())
+    for row in sorted(arrived.select(F.to_date("ingested_at").alias("day")).distinct().collect()):  # one row per night
+        N.load_arrivals(captures, row.day, path)
+    facts = N.read_facts(spark, path)
+    if facts is None:
+        facts = N.video_facts(captures, dt.date.min)
+    return facts.select("capture_date", "video_id", "sightings", *N.LARGEST, "first_load", "last_load")
+
+
+def video_data_release(spark: SparkSession, data_dir: str, secret: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Write the measured history of all live videos to a folder of its own, to be shared.
+
+    Videos keep their keys between releases with the same ``secret`` (by default the
+    setting ``spark.capstan.release.key``).  Without one, a new secret is drawn and
+    forgotten.  Rows are ordered by key, so their order tells nothing either.
+    """
+    secret = secret or spark.conf.get("spark.capstan.release.key", None) or secrets.token_hex(32)
+    path = _out(spark, out_dir, "video_data_release")
+    rows = release.measured_history(_captures(spark, data_dir), secret)
+    rows.hint("rebalance", "video_key").sortWithinPartitions("video_key", "seconds", "kind").write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # --- archive health ----------------------------------------------------------
 
 def capture_status_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,11 +99,14 @@ def append_captures(rows: DataFrame, captures: DataFrame, path: str, partition_b
     append_new(ids if stored is None else ids.join(stored.select("capture_id"), "capture_id", "left_anti"), empty, ["capture_id"])
 
 
-def write_run(rows: DataFrame, path: str, run: str) -> DataFrame:
+def write_run(rows: DataFrame, path: str, run: str, partition_by: str | None = None) -> DataFrame:
     """Store the result of ``run`` below ``path``, in place of what an earlier
     repetition stored; returns it as written."""
     folder = f"{path}/run={quote(run, safe='')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    rows.write.parquet(folder)
+    if partition_by:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+    else:
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from capstan import session as S
 from capstan.operators import live as L
-from capstan.functions.delivery import DELIVERY, first_delivery
+from capstan.functions.delivery import DELIVERY, first_delivery, folder_bucket
 from capstan.operators.quality import capture_status
 from capstan.sources.sinks import append_all, append_new, read_if_exists
 from capstan.sources.tables import TABLE_SCHEMAS
@@ -38,17 +38,10 @@ PROJECTIONS = {
     L.VIDEO_PAGE: ("post_broadcast_snapshots", L.post_broadcast_snapshots, ["capture_id"]),
 }
 
-# Buckets of the ledger; all captures of one archive folder share one.
-LEDGER_BUCKETS = 512
 
 LEDGER_COLUMNS = ["capture_id", "kind", "video_id", "capture_date", "status", "rows_emitted"]
 
 
-def _bucket():
-    """The ledger bucket of a capture, by the first two folders of its path."""
-    return F.pmod(F.xxhash64(F.substring_index("capture_id", "/", 2)), F.lit(LEDGER_BUCKETS)).cast("int").alias("bucket")
-
-
 def ledger(captures: DataFrame) -> DataFrame:
     """One row per capture and kind: video, day, status, rows emitted and when it was delivered."""
     status = capture_status(captures).withColumn("delivered_at", F.col(DELIVERY)["at"])
@@ -56,7 +49,7 @@ def ledger(captures: DataFrame) -> DataFrame:
     return first_delivery(status, ["capture_id", "kind"]).join(snapshot_rows, "capture_id", "left").select(
         "capture_id", "kind", "video_id", "capture_date", "status",
         F.when(F.col("kind") == L.LIVE_MAP, F.coalesce(F.col("n"), F.lit(0)))
-         .otherwise(F.lit(1)).cast("bigint").alias("rows_emitted"), "delivered_at", _bucket())
+         .otherwise(F.lit(1)).cast("bigint").alias("rows_emitted"), "delivered_at", folder_bucket())
 
 
 def not_ingested(batch: DataFrame, ledger_path: str) -> DataFrame:
@@ -64,7 +57,7 @@ def not_ingested(batch: DataFrame, ledger_path: str) -> DataFrame:
     known = read_if_exists(batch.sparkSession, ledger_path)
     if known is None:
         return batch
-    buckets = [r.bucket for r in batch.select(_bucket()).distinct().collect()]  # small numbers, LEDGER_BUCKETS at most
+    buckets = [r.bucket for r in batch.select(folder_bucket()).distinct().collect()]  # small numbers, LEDGER_BUCKETS at most
     repeated = known.filter(F.col("bucket").isin(buckets)).select("capture_id", "kind").join(
         batch.select("capture_id", "kind"), ["capture_id", "kind"], "left_semi")
     return batch.join(repeated, ["capture_id", "kind"], "left_anti")
