@@ -1,12 +1,15 @@
 """The licence of every file of a source tree.
 
-Licence notices are compared with templates by the cosine of their TF-IDF
-vectors.  A file without a notice of its own takes the licence of the licence
-file in the nearest directory above it.
+Whole licence texts, header blocks and single lines are compared with templates by
+the cosine of their TF-IDF vectors.  Templates are the full texts in
+``license_texts`` and the usual notices.  A file without a notice of its own takes
+the licence of the licence file in the nearest directory above it.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,50 +35,75 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
+# The header that the GNU licences ask for differs only in name and version.
+NOTICES += [(f"{short}-{version}", f"This program is free software; you can redistribute it and/or modify it under the terms of "
+             f"the GNU {name} as published by the Free Software Foundation; either version {version} of the License, or "
+             "(at your option) any later version.")
+            for short, name, versions in [("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+                                          ("LGPL", "Library General Public License", ("2.0",)),
+                                          ("LGPL", "Lesser General Public License", ("2.1", "3.0"))] for version in versions]
 LEAST_COSINE = 0.7
 # Names of files that speak for their whole directory.
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)[^/]*$"
-# A line that may hold a notice: every template has one of these words.
-NOTICE_LINE = r"(?i)licen[cs]e|permission is|redistribution and use|public domain"
-# How rare a term counts that no template holds.
-UNKNOWN_IDF = 3.0
+# Words that every template has at least one of; a passage without any is no notice.
+NOTICE_WORDS = r"(?i)licen[cs]e|permission is|redistribution and use|public domain"
+# Signs around the text of a comment line.
+COMMENT_SIGNS = r"(?m)^[ \t\r/*#;%!|<>-]+|[ \t\r/*#|<>-]+$"
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """The full licence texts that come with this module, by SPDX identifier."""
+    folder = resources.files("capstan.llm") / "license_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text()) for f in folder.iterdir() if f.name.endswith(".txt"))
+
+
+def _words(text: Column) -> Column:
+    """A text's words in lower case, one space between them.  A version is one word
+    with its number, and 2 is the same as 2.0."""
+    marked = F.regexp_replace(F.lower(text), r"\bv(?:ersion|\.)?\s*(\d+)(?:\.0)?(?:\.(\d+))?\b", "version$1x$2")
+    return F.trim(F.regexp_replace(marked, r"[^\p{L}\p{N}]+", " "))
 
 
-def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+def _passages(text: Column) -> Column:
+    """What of a text may be a notice: the whole, its blocks between empty lines, and its lines."""
+    plain = F.regexp_replace(text, COMMENT_SIGNS, "")
+    part = lambda whole: lambda passage: F.struct(_words(passage).alias("notice"), F.lit(whole).alias("whole"))
+    parts = F.filter(F.concat(F.split(plain, "\n{2,}"), F.split(plain, "\n")), lambda p: p.rlike(NOTICE_WORDS))
+    return F.array_distinct(F.concat(F.transform(F.array(plain), part(True)), F.transform(parts, part(False))))
 
 
 def classify(notices: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``notice``, ``license`` and ``cosine`` for each distinct ``notice`` close to
-    one of the ``templates`` (licence and notice; ``NOTICES`` by default).
+    """``key``, ``license`` and ``cosine`` for each distinct ``key`` whose ``notice`` (its
+    words) is close to one of the ``templates`` (licence and text; by default
+    ``NOTICES`` and ``license_texts``).
 
     Terms weigh more the fewer templates hold them.  Of equally close
     templates, the first licence by name counts.
     """
-    templates = templates or NOTICES
+    templates = templates or NOTICES + license_texts()
     known = notices.sparkSession.createDataFrame(
-        [(k, name, text) for k, (name, text) in enumerate(templates)], "template int, license string, notice string")
-    held = known.select("license", "template", F.explode(_terms(F.col("notice"))).alias("term"))
-    idf = held.groupBy("term").agg((F.log((len(templates) + 1) / F.count_distinct("template")) + 0.1).alias("idf"))
+        [(k, name, text) for k, (name, text) in enumerate(templates)], "template int, license string, text string")
+    held = known.select("template", F.explode(F.split(_words(F.col("text")), " ")).alias("term"))
+    rarest = F.log(F.lit(len(templates) + 1.0)) + 0.1
+    idf = held.groupBy("term").agg((rarest - F.log(F.count_distinct("template"))).alias("idf"))
 
     def vectors(terms: DataFrame, key: str) -> DataFrame:
         return terms.groupBy(key, "term").agg(F.count("*").alias("tf")).join(F.broadcast(idf), "term", "left").select(
-            key, "term", ((1 + F.log("tf")) * F.coalesce("idf", F.lit(UNKNOWN_IDF))).alias("weight"))
+            key, "term", ((1 + F.log("tf")) * F.coalesce("idf", rarest)).alias("weight"))
 
     def length(vector: DataFrame, key: str, name: str) -> DataFrame:
         return vector.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(name))
 
-    ours = vectors(notices.select("notice").distinct().select(
-        "notice", F.explode(_terms(F.col("notice"))).alias("term")), "notice")
+    ours = vectors(notices.dropDuplicates(["key"]).select("key", F.explode(F.split("notice", " ")).alias("term")), "key")
     theirs = vectors(held, "template")
     dots = ours.join(F.broadcast(theirs.withColumnRenamed("weight", "other")), "term").groupBy(
-        "notice", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
+        "key", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
     of_template = length(theirs, "template", "their_length").join(known.select("template", "license"), "template")
-    close = (dots.join(length(ours, "notice", "our_length"), "notice").join(F.broadcast(of_template), "template")
+    close = (dots.join(length(ours, "key", "our_length"), "key").join(F.broadcast(of_template), "template")
              .withColumn("cosine", F.round(F.col("dot") / (F.col("our_length") * F.col("their_length")), 6))
              .filter(F.col("cosine") >= LEAST_COSINE))
-    return close.groupBy("notice").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best")).select(
-        "notice", "best.license", (-F.col("best.col1")).alias("cosine"))
+    return close.groupBy("key").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best")).select(
+        "key", "best.license", (-F.col("best.col1")).alias("cosine"))
 
 
 def _directories(path: Column) -> Column:
@@ -90,18 +118,18 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text",
 
     ``origin`` is ``own`` where the file holds a notice, ``inherited`` where it
     takes that of ``license_file``, and ``none`` where there is neither.
-    Notices stand on lines of their own.  A file with several has the closest,
-    as do rows that repeat a path; a null text has none, and a null path
-    inherits nothing.  Each path comes back once.
+    A file that is a licence text as a whole has that licence.  Of several notices in
+    a file, the closest counts, as it does for rows that repeat a path.  A null text
+    has none, and a null path inherits nothing.  Each path comes back once.
     """
-    slim = files.select(F.col(f"`{path}`").alias("path"), F.filter(
-        F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), "\n"), lambda line: line.rlike(NOTICE_LINE)).alias("lines"))
+    body = F.col(f"`{text}`")
+    slim = files.select(F.col(f"`{path}`").alias("path"), F.when(body.rlike(NOTICE_WORDS), _passages(body)).alias("passages"))
     folder = S.work_dir(files.sparkSession, "licenses")
     slim.write.parquet(folder)
     slim = files.sparkSession.read.parquet(folder)
-    lines = slim.select("path", F.explode("lines").alias("notice"))
-    own = lines.join(classify(lines, templates), "notice").groupBy("path").agg(
-        F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("own"))
+    found = slim.select("path", F.explode("passages").alias("p")).select("path", "p.*", F.md5("p.notice").alias("key"))
+    own = found.select("path", "whole", "key").join(classify(found.select("key", "notice"), templates), "key").groupBy("path").agg(
+        F.min(F.struct((~F.col("whole")).alias("part"), (-F.col("cosine")).alias("far"), "license")).alias("own"))
     paths = slim.select("path").distinct()
     judged = paths.join(own, paths["path"].eqNullSafe(own["path"]), "left").select(paths["path"], "own")
     directory = F.array_join(F.slice(F.split("path", "/"), 1, F.size(F.split("path", "/")) - 1), "/")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+import textwrap
 import zlib
 
 from pyspark.sql import functions as F
@@ -62,6 +64,41 @@ def test_licences_are_own_or_inherited(spark):
     assert licenses.file_licenses(files.limit(0)).count() == 0
 
 
+def test_whole_licence_texts_and_headers(spark):
+    """Licence files are rewrapped and signed, and headers commented, as they are in real trees; all are made for the test."""
+    rewrap = lambda text: "Copyright 2024 The Example Authors\n\n" + "\n\n".join(
+        textwrap.fill(block, 60) for block in text.split("\n\n"))
+    texts = [(f"{name}/LICENSE", rewrap(text)) for name, text in licenses.license_texts()]
+    headers = [(f"header-{k}-{name}.c", "/*\n * Copyright 2024 Some Body\n *\n" + textwrap.fill(
+        text, 50, initial_indent=" * ", subsequent_indent=" * ") + "\n *\n * More can be found on the project's page.\n */\nint main() { return 0; }\n" * 30)
+        for k, (name, text) in enumerate(licenses.NOTICES)]
+    long = ("long.c", "word " * 300_000 + "\nReleased under the MIT License.\n" + "other " * 300_000)
+    files = spark.createDataFrame([*texts, *headers, long], "path string, text string")
+    got = {r.path: r.license for r in licenses.file_licenses(files).collect()}
+    assert got == ({path: path.split("/")[0] for path, _ in texts} | {"long.c": "MIT"}
+                   | {path: licenses.NOTICES[k][0] for k, (path, _) in enumerate(headers)})
+
+
+def test_cosine_equals_a_plain_version(spark):
+    templates = [("A", "license alpha beta beta"), ("B", "license gamma version 2.0")]
+    notices = ["license alpha beta", "license gamma version2x", "license gamma version2x unknown", "license delta"]
+    tokens = [["license", "alpha", "beta", "beta"], ["license", "gamma", "version2x"]]
+    idf = lambda term: math.log(3) + 0.1 - math.log(max(1, sum(term in t for t in tokens)))
+    vector = lambda terms: {t: (1 + math.log(terms.count(t))) * idf(t) for t in terms}
+    norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
+
+    def cosine(a, b):
+        return sum(x * b.get(t, 0) for t, x in a.items()) / norm(a) / norm(b)
+
+    want = {}
+    for notice in notices:
+        best = max((cosine(vector(notice.split()), vector(t)), name) for t, (name, _) in zip(tokens, templates))
+        if best[0] >= licenses.LEAST_COSINE:
+            want[notice] = (best[1], round(best[0], 6))
+    table = spark.createDataFrame([(n, n) for n in notices * 2], "key string, notice string")
+    assert {r.key: (r.license, r.cosine) for r in licenses.classify(table, templates).collect()} == want
+
+
 def test_mentions_of_a_person_stay_related(spark):
     texts = ["Mr. John Smith met Ms. Smith. Smith's dog bit SMITH, and John left.", "Mr. McDonald and Mrs. Smith-Jones; McDonald said no.",
              "Call (212) 555-0147 or +1 212-555-0147 or 212 555 0148.", "Mr. Smith The river. The end.", "Jane Miller wrote. Miller slept.",
