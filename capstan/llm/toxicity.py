@@ -4,7 +4,8 @@ Words become symbols: insults and threats (learned from labelled documents, as
 words or word beginnings), and small fixed lists of targets, negations and
 reporting verbs.  Four transducers, composed into one, rewrite the symbols of a
 clause: a denied or reported insult weighs little, one aimed at somebody weighs
-more.  A document's score adds up its matched clauses, never isolated words.
+more than one that stands alone, and a threat weighs most before whom it is meant
+for.  A document's score adds up its matched clauses.
 """
 
 from __future__ import annotations
@@ -47,13 +48,18 @@ THREAT_WEIGHT = 1.5
 NEGATION = {(0, "negation"): (3, "word"),
             **{(k, "word"): (k - 1, "word") for k in (1, 2, 3)},
             **{(k, "negation"): (3, "word") for k in (1, 2, 3)},
+            **{(k, s): (k, s) for k in (1, 2, 3) for s in ("target", "report")},
             **{(k, s): (0, f"denied {s}") for k in (1, 2, 3) for s in ("insult", "threat")}}
 REPORT = {(0, "report"): (1, "word"), (1, "end"): (0, "end"),
           **{(1, s): (1, f"reported {s}") for s in ("insult", "threat")}}
-TARGET = {(0, "target"): (1, "word"), (1, "end"): (0, "end"), (1, "insult"): (1, "aimed insult"),
+TARGET = {(0, "target"): (1, "target"), (1, "end"): (0, "end"), (1, "insult"): (1, "aimed insult"),
           (1, "threat"): (1, "aimed threat")}
+# A threat and its target, with a word between them at most.
+VICTIM = {**{(k, s): (1, s) for k in (0, 1, 2) for s in ("threat", "aimed threat")},
+          (1, "word"): (2, "word"), **{(k, "target"): (0, "threatened target") for k in (1, 2)}}
 KEEPS = (REPORT, TARGET)
-FACTORS = {"insult": 1.0, "aimed insult": 1.3, "threat": 0.3, "aimed threat": 1.0}  # all others: 0.2
+FACTORS = {"insult": 0.7, "aimed insult": 1.3, "threat": 0.3, "aimed threat": 1.0,
+           "threatened target": 2.5}  # all other insults and threats: 0.2
 
 
 def compose(first: dict, second: dict, symbols: list[str], keeps: tuple = KEEPS) -> dict:
@@ -89,7 +95,7 @@ class Grammar:
     runs: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.machine = compose(compose(NEGATION, REPORT, SYMBOLS), TARGET, SYMBOLS)
+        self.machine = compose(compose(compose(NEGATION, REPORT, SYMBOLS), TARGET, SYMBOLS), VICTIM, SYMBOLS)
         named = {w: (kind, THREAT_WEIGHT) for kind, text in WORDS.items() for w in text.split()}
         named |= {w: ("insult", weight) for w, weight in self.words.items()}
         self.tables = [(None, False, *self._table(named))]
@@ -271,7 +277,7 @@ def _score(grammar: Grammar):
                 for k in range(a, b):
                     symbol, own = symbols.get(k, ("word", 0.0))
                     state, written = grammar.machine[state, symbol]
-                    if symbol in ("insult", "threat"):
+                    if symbol in ("insult", "threat") or written == "threatened target":
                         weight += own * FACTORS.get(written, 0.2)
                 total[words.row[a]] += weight
                 clauses[words.row[a]] += weight > 0
