@@ -23,6 +23,9 @@ from capstan.sources.sinks import read_runs, write_run
 
 LARGEST = ["peak_viewers", "likes", "comments", "replay_views"]
 KINDS = [L.LIVE_MAP, L.VIDEO_DETAIL, L.VIDEO_PAGE]
+FACTS = ("capture_date date, video_id string, sightings bigint, peak_viewers double, likes bigint, comments bigint, "
+         "replay_views bigint, first_load date, last_load date")
+DELIVERIES = "delivery struct<capture_id: string, content: bigint>, bucket int"
 
 
 def merge_facts(facts: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def _before(runs: DataFrame | None, load: dt.date | None) -> DataFrame | None:
 
 def read_facts(spark: SparkSession, path: str, before: dt.date | None = None) -> DataFrame | None:
     """The facts after the last load (``before`` a given one): each day folder as last written."""
-    stored = _before(read_runs(spark, f"{path}/facts"), before)
+    stored = _before(read_runs(spark, f"{path}/facts", FACTS), before)
     if stored is None:
         return None
     newest = stored.groupBy(F.col("capture_date").alias("day")).agg(F.max("run").alias("newest"))
@@ -78,7 +81,7 @@ def load_arrivals(captures: DataFrame, load: dt.date, path: str) -> None:
     arrived = captures.filter(F.col("kind").isin(KINDS) & (F.col("ingested_at") >= F.lit(start))
                               & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
     keyed = arrived.select("*", _identity(captures), folder_bucket())
-    known = _before(read_runs(spark, f"{path}/deliveries"), load)
+    known = _before(read_runs(spark, f"{path}/deliveries", DELIVERIES), load)
     if known is not None:
         buckets = [r.bucket for r in arrived.select(folder_bucket()).distinct().collect()]  # a bounded number of small integers
         repeated = known.filter(F.col("bucket").isin(buckets)).select("delivery").join(

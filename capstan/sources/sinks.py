@@ -110,15 +110,17 @@ def write_run(rows: DataFrame, path: str, run: str, partition_by: str | None = N
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
+def read_runs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The newest complete version of every run stored below ``path``, with its
-    name in the column ``run``; None without any."""
+    name in the column ``run``; None without any.  A given ``schema`` saves the job
+    that would read it from the files."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/version=*/_SUCCESS")
     done = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hadoop_path) or []
     newest = {folder.getParent(): folder.getName() for folder in sorted((f.getPath().getParent() for f in done), key=str)}
     if not newest:
         return None
-    return spark.read.option("basePath", path).parquet(*[f"{run}/{version}" for run, version in newest.items()]).drop("version")
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(*[f"{run}/{version}" for run, version in newest.items()]).drop("version")
 
 
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
