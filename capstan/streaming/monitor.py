@@ -14,7 +14,9 @@ ever too late to count.
 
 Facts are folded where they are read, one small row or three per video and day
 for each Arrow batch, so a video that fills a tenth of the archive does not fill
-one task.
+one task.  The videos of a day are dealt into a few parts, and each part keeps its
+state together: a call of the state function costs far more than a video, so one
+call advances all videos of a part.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -33,13 +36,15 @@ from capstan.sources.tables import TABLE_SCHEMAS
 from capstan.streaming.replay import table_stream
 
 KEY = ["capture_date", "video_id"]
+# Parts that the videos of one day are dealt into.
+DAY_PARTS = 16
 # Largest values count; -1 is none.  Times are epoch microseconds.
 LATEST = ["sighted", "pb_last", "eng_last", "eng_live"]
 LINK = ["link_source", "link_us", "link_id", "link"]
 FACT_SCHEMA = ("capture_date date, video_id string, sighted int, pb_last long, eng_last long, eng_live int, "
                "link_source string, link_us long, link_id string, link string, clock timestamp")
-STATE_SCHEMA = ("sighted int, pb_last long, eng_last long, eng_live int, pb_link_us long, pb_link_id string, pb_link string, "
-                "eng_link_us long, eng_link_id string, eng_link string, emitted long")
+# Both are Arrow tables: one row per video, and one per video and source of a link.
+STATE_SCHEMA = "videos binary, links binary"
 OUTPUT_SCHEMA = (
     "capture_date date, video_id string, last_check long, check_source string, page_url string, due_at long"
 )
@@ -73,61 +78,77 @@ def monitoring_facts(captures: DataFrame) -> DataFrame:
             .unionByName(times))
 
 
+def _latest(facts: pd.DataFrame, key: list[str], columns: list[str] = LATEST) -> pd.DataFrame:
+    return facts.groupby(key, as_index=False, sort=False)[columns].max()
+
+
+def _first_links(facts: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    return facts[facts["link"].notna()].sort_values(["link_us", "link_id"]).drop_duplicates([*key, "link_source"])
+
+
 def _fold(batches):
     """Per batch: the latest values and first links of each video and day, and the newest time."""
     for pdf in batches:
         facts = pdf[pdf["video_id"].notna()]
-        latest = facts.groupby(KEY, as_index=False)[LATEST].max()
-        links = facts[facts["link"].notna()].sort_values(["link_us", "link_id"]).drop_duplicates([*KEY, "link_source"])
         newest = pdf.loc[pdf["clock"].notna(), "clock"].nlargest(1).to_frame()
-        yield pd.concat([part.reindex(columns=pdf.columns).astype(object) for part in (latest, links, newest) if len(part)]
-                        or [pdf[:0]])
+        parts = (_latest(facts, KEY), _first_links(facts, KEY), newest)
+        yield pd.concat([part.reindex(columns=pdf.columns).astype(object) for part in parts if len(part)] or [pdf[:0]])
+
+
+def _packed(table: pd.DataFrame) -> bytes:
+    batch = pa.RecordBatch.from_pandas(table, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas()
 
 
 def _state_function(cooldown: int, days: int, host: str):
     def advance(key, batches, state):
-        capture_date, video_id = key
-        if video_id is None:  # only moves the clock
+        capture_date, _ = key
+        if capture_date is None:  # only moves the clock
             return
-        values = state.get if state.exists else (-1,) * 4 + (None,) * 7
-        latest, links, emitted = list(values[:4]), {POST_BROADCAST: values[4:7], ENGAGEMENT: values[7:10]}, values[10]
+        videos, links = map(_unpacked, state.get) if state.exists else (None, None)
         for pdf in batches:
-            # A group has few rows after the fold, so plain values are quicker than columns.
-            for *own, source, us, link_id, link in zip(*(pdf[c].tolist() for c in [*LATEST, *LINK])):
-                latest = [max(old, int(new)) for old, new in zip(latest, own)]
-                if source in links:
-                    found = (int(us), link_id, link)
-                    links[source] = found if links[source][0] is None else min(links[source], found)
-        pb_link, eng_link = links.values()
-        sighted, pb_last, eng_last, eng_live = latest
+            if len(pdf):
+                # ``emitted`` is the last check that a video was emitted for, and only the state knows it.
+                videos = _latest(pd.concat([videos, pdf[["video_id", *LATEST]].assign(emitted=-1)]), ["video_id"],
+                                 [*LATEST, "emitted"])
+                found = pdf.loc[pdf["link"].notna(), ["video_id", *LINK]].astype({"link_us": "int64"})
+                links = _first_links(pd.concat([links, found]), ["video_id"])
+        if videos is None:
+            return
         now = state.getCurrentWatermarkMs()
         day_end = dt.datetime.combine(capture_date, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
         expires = int((day_end + dt.timedelta(days=days)).timestamp() * 1000)
-        if pb_last >= 0:
-            last_check, source = pb_last // 1_000_000, POST_BROADCAST
-        elif eng_last >= 0 and eng_live != 1:
-            last_check, source = eng_last // 1_000_000, ENGAGEMENT
-        else:
-            last_check, source = 0, "none"
-        link = pb_link[2] if pb_link[0] is not None else eng_link[2]
-        wake, out = expires, None
-        if sighted == 1 and link is not None and emitted != last_check:
-            due = (last_check + cooldown) * 1000
-            if now >= due:
-                # At the latest before the state expires, even when the clock jumped past both.
-                out = pd.DataFrame([{
-                    "capture_date": capture_date, "video_id": video_id, "last_check": last_check, "check_source": source,
-                    "page_url": link if "https:" in link else host + link, "due_at": last_check + cooldown}])
-                emitted = last_check
-            else:
-                wake = min(expires, due)
+
+        by_source = {source: videos["video_id"].map(links[links["link_source"] == source].set_index("video_id")["link"])
+                     for source in (POST_BROADCAST, ENGAGEMENT)}
+        link = by_source[POST_BROADCAST].where(by_source[POST_BROADCAST].notna(), by_source[ENGAGEMENT])
+        from_pb = videos["pb_last"] >= 0
+        from_eng = ~from_pb & (videos["eng_last"] >= 0) & (videos["eng_live"] != 1)
+        last_check = (videos["pb_last"].where(from_pb, videos["eng_last"]) // 1_000_000).where(from_pb | from_eng, 0)
+        waiting = (videos["sighted"] == 1) & link.notna() & (videos["emitted"] != last_check)
+        # At the latest before the state expires, even when the clock jumped past both.
+        due = waiting & ((last_check + cooldown) * 1000 <= now)
+        videos["emitted"] = videos["emitted"].where(~due, last_check)
         if now >= expires:
             state.remove()
         else:
-            state.update((*latest, *pb_link, *eng_link, emitted))
-            state.setTimeoutTimestamp(max(wake - 1, now))  # fires once the clock is past it
-        if out is not None:
-            yield out
+            later = (last_check[waiting & ~due] + cooldown) * 1000
+            state.update((_packed(videos), _packed(links)))
+            # Fires once the clock is past it.
+            state.setTimeoutTimestamp(max(min([expires, *later.nsmallest(1).tolist()]) - 1, now))
+        if due.any():
+            source = pd.Series("none", videos.index).mask(from_pb, POST_BROADCAST).mask(from_eng, ENGAGEMENT)
+            yield pd.DataFrame({
+                "capture_date": capture_date, "video_id": videos["video_id"], "last_check": last_check,
+                "check_source": source, "page_url": [url if "https:" in str(url) else f"{host}{url}" for url in link],
+                "due_at": last_check + cooldown})[due]
 
     return advance
 
@@ -136,7 +157,8 @@ def due_stream(captures: DataFrame, cooldown: int = 900, days: int = 7,
                host: str = "https://www.social.example") -> DataFrame:
     """The due-video stream over a stream of live captures."""
     facts = monitoring_facts(captures).mapInPandas(_fold, FACT_SCHEMA).withWatermark("clock", "0 seconds")
-    return facts.groupBy(*KEY).applyInPandasWithState(
+    part = F.when(F.col("video_id").isNotNull(), F.pmod(F.xxhash64("video_id"), F.lit(DAY_PARTS)))
+    return facts.withColumn("part", part).groupBy("capture_date", "part").applyInPandasWithState(
         _state_function(cooldown, days, host), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )

@@ -114,6 +114,23 @@ def test_due_stream_emits_in_the_next_trigger_and_counts_late_pages(spark, tmp_p
     assert deliver(("p2", "video_page", "https://w.test/a/", "2026-03-02T00:30:00", "a", page)) == ["02 00:05", "02 00:30"]
 
 
+def test_due_stream_keeps_many_videos_in_few_states(spark, tmp_path):
+    names = [f"v{n}" for n in range(200)]
+    page = '<script>handle({"__bbox":1,"video_id":"%s","__done":0});</script>'
+    rows = [("m1", "live_map", None, "2026-03-02T00:00:00", None, live_map(*names)),
+            *[(f"p{v}", "video_page", f"https://w.test/{v}/", "2026-03-02T00:05:00", v, page % v) for v in names],
+            ("m2", "live_map", None, "2026-03-02T01:00:00", None, live_map())]
+    live_rows(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/source")
+    stream = read_replay(spark, f"{tmp_path}/source", TABLE_SCHEMAS["live_captures"])
+    query = monitor.due_stream(stream).writeStream.format("parquet").option("path", f"{tmp_path}/out").option(
+        "checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    states = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators]
+    assert 0 < max(states) <= monitor.DAY_PARTS
+    found = spark.read.schema(monitor.OUTPUT_SCHEMA).parquet(f"{tmp_path}/out").collect()
+    assert sorted((r.video_id, r.page_url) for r in found) == sorted((v, f"https://w.test/{v}/") for v in names)
+
+
 def test_old_files_without_records_or_values(spark, tmp_path):
     header = ",lid,servertime,r_time\n"
     rows = [("d/video_logs/v/view_data.csv", ""), ("d/video_logs/w/view_data.csv", header + "0,-1,-1,-1\n0,-1,-1,1773311813.5\n"),
