@@ -115,9 +115,13 @@ def _differing_bits(a: str, b: str):
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, path: str) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough.
+
+    Their ids are written under ``path`` first: Spark then knows how few they are,
+    and picks their texts without shuffling all others.
+    """
+    asked = _written(pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct(), path)
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(asked, F.col("id") == F.col("asked"), "left_semi")
     sets = W.with_text_struct(texts, "text", "s", T.StructType([T.StructField("set", _LONGS)]),
                               partial(_sets, width=width), ["id"])
@@ -244,7 +248,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     heads_first = shared.filter("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     checked = _written(near(heads_first), f"{folder}/checked-0")
-    links = _written(_confirmed(checked, slim, shingle_words), f"{folder}/links-0")
+    links = _written(_confirmed(checked, slim, shingle_words, f"{folder}/asked-0"), f"{folder}/links-0")
     component = connected(links, f"{folder}/groups-0")
     # Keys that still hold several groups.  Keys with the same members are one,
     # and a key of two is settled already.
@@ -273,7 +277,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     dealt = _in_blocks(members.join(weight, "cluster"), F.col("blocks")).join(sets, "id")
     joining = _written(dealt.groupBy("cluster", "lo", "hi").applyInPandas(_joining_links, "a long, b long").distinct(),
                        f"{folder}/joining")
-    links = links.unionByName(_confirmed(joining, slim, shingle_words))
+    links = links.unionByName(_confirmed(joining, slim, shingle_words, f"{folder}/asked-1"))
     component = connected(links, f"{folder}/groups-1")
     classes = classes.select("low", "high", "id").join(component, "id", "left").select(
         "low", "high", F.coalesce("component", "id").alias("component"))

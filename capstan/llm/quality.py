@@ -154,10 +154,12 @@ def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang", sour
     """The rows of ``docs`` worth keeping.
 
     The measured documents are written once, since the ranges must be known
-    before the first row can be judged.
+    before the first row can be judged.  The ranges are written too: Spark then
+    knows how few they are, and does not shuffle the texts to join them.
     """
-    path = S.work_dir(docs.sparkSession, "quality")
-    measure(docs, text).write.parquet(path)
-    measured = docs.sparkSession.read.parquet(path)
-    judged = judge(measured, usual_ranges(measured, lang, source), lang, source)
+    spark, path = docs.sparkSession, S.work_dir(docs.sparkSession, "quality")
+    measure(docs, text).write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
+    usual_ranges(measured, lang, source).write.parquet(f"{path}/ranges")
+    judged = judge(measured, spark.read.parquet(f"{path}/ranges"), lang, source)
     return judged.filter(F.col(judged.columns[-1])).select(*[F.col(f"`{c}`") for c in docs.columns])
