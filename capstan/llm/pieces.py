@@ -21,7 +21,7 @@ from capstan.llm import words as W
 
 MARK = "▁"
 # Chunks remembered per task.  A full table starts anew, which costs time only.
-TABLE_CHUNKS = 300_000
+TABLE_CHUNKS = 100_000
 
 # A run of spaces (or markers, which the model reads as spaces) and what follows.
 _CHUNK = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
@@ -36,6 +36,10 @@ def cuts_at_markers(model_file: str) -> bool:
     return not any(MARK in piece.lstrip(MARK) for piece in pieces)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class ChunkTable:
     """Ids of distinct chunks; those not met before are segmented in bulk."""
 
@@ -43,9 +47,10 @@ class ChunkTable:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=model_file)
-        self.end = self.model.eos_id()
-        self.mark = self.model.piece_to_id(MARK)
-        self.ids: dict[str, list[int]] = {}
+        self.end = _packed([self.model.eos_id()])
+        self.mark = _packed([self.model.piece_to_id(MARK)])
+        # With packed ids the table takes a third of the memory it would with lists.
+        self.ids: dict[str, bytes] = {}
 
     def _learn(self, chunks: set[str]) -> None:
         if len(self.ids) > TABLE_CHUNKS:
@@ -53,14 +58,14 @@ class ChunkTable:
         new = [c for c in chunks if c not in self.ids]
         # The model puts one marker before whatever it is given, so each chunk
         # goes in without its first one; a lone marker would leave nothing.
-        self.ids.update(zip(new, self.model.encode([c[1:] for c in new], num_threads=1)))
-        self.ids[" "] = self.ids[MARK] = [self.mark]
+        self.ids.update(zip(new, map(_packed, self.model.encode([c[1:] for c in new], num_threads=1))))
+        self.ids[" "] = self.ids[MARK] = self.mark
 
     def encode(self, texts: list[str]) -> list[array]:
         split = [_CHUNK.findall(f" {t}") if t else [] for t in texts]
         self._learn(set(chain.from_iterable(split)))
         own = self.ids.__getitem__
-        return [array("i", chain(chain.from_iterable(map(own, chunks)), [self.end])) for chunks in split]
+        return [array("i", b"".join([*map(own, chunks), self.end])) for chunks in split]
 
     def decode(self, ids: list[array]) -> list[str]:
         return [self.model.decode(i.tolist()) for i in ids]

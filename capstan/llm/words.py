@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 # A slice ends at this many bytes or rows, whichever comes first; a longer text
 # is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
