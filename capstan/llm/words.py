@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan import session as S
+
 # A slice ends at this many bytes or rows, whichever comes first; a longer text
 # is a slice of its own.
 SLICE_BYTES = 1 << 19
@@ -200,8 +202,10 @@ def with_text_struct(docs: DataFrame, text: str, name: str, added: T.StructType,
     ``compute`` takes the texts of one Arrow batch and yields, slice by slice,
     the first row, the last row (exclusive) and one array per field of
     ``added``.  The text itself leaves Python again only if it is kept.  With
-    ``also``, a kept column, ``compute`` gets that column as well.
+    ``also``, a kept column, ``compute`` gets that column as well.  Batches are
+    bounded in bytes, so long texts take no more memory than short ones.
     """
+    S.bound_batches(docs.sparkSession)
     keep = docs.columns if keep is None else keep
     source = docs.select(*[F.col(f"`{c}`") for c in keep])
     if text not in keep:

@@ -1,13 +1,17 @@
-"""Small sides of joins are known to be small, so that texts stay where they lie."""
+"""Small sides of joins are known to be small, so that texts stay where they lie, and Python gets them in small batches."""
 
 from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from capstan import session as S
 from capstan.llm import near_duplicates, quality
+from capstan.llm import words as W
 
 
 @pytest.fixture
@@ -42,3 +46,23 @@ def test_texts_of_candidates_are_picked_without_shuffling_all(spark, small_broad
     semi = [line for line in _plan(links).splitlines() if "LeftSemi" in line]
     assert semi and all("BroadcastHashJoin" in line for line in semi)
     assert links.count() == 200 * 199 // 2
+
+
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("long text "), 50_000).alias("text"))
+
+    def batch_size(column):
+        yield 0, len(column), [pa.array([column.nbytes] * len(column))]
+
+    sized = W.with_text_struct(docs, "text", "batch", T.StructType([T.StructField("size", T.LongType())]), batch_size, [])
+    sizes = [r.batch["size"] for r in sized.collect()]
+    assert len(sizes) == 40 and max(sizes) < (4 << 20) + 600_000
+
+
+def test_a_bound_of_the_session_is_kept(spark):
+    spark.conf.set(S.BATCH_SETTING, "1000000")
+    try:
+        S.bound_batches(spark)
+        assert spark.conf.get(S.BATCH_SETTING) == "1000000"
+    finally:
+        spark.conf.unset(S.BATCH_SETTING)
