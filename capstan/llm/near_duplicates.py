@@ -43,6 +43,9 @@ MOST_BITS = 84
 # Classes whose sketches, and shingles whose sets, are compared at once.
 BLOCK_CLASSES = 5000
 BLOCK_SHINGLES = 2_000_000
+# Bits per key, rounded up to a power of two, and most bits (32 MB) of the bitmap
+# that tells every task which rows are wanted.
+KEY_BITS, MOST_KEY_BITS = 32, 1 << 28
 
 _U = np.uint64
 _SEEDS = W.mix(np.arange(1, 2 * SAMPLES + 1, dtype=_U))
@@ -115,14 +118,36 @@ def _differing_bits(a: str, b: str):
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
 
+def _perhaps_in(rows: DataFrame, key: str, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``key`` may be the first column of ``wanted``, a written table.
+
+    None that is wanted is missing, and few others are there.  With ``left_anti``,
+    the remaining rows.  The tasks get a bitmap of hashed keys, of bounded size, so
+    the rows are not shuffled however many are wanted.
+    """
+    bits = min(MOST_KEY_BITS, max(1 << 15, 1 << (KEY_BITS * wanted.count()).bit_length()))
+
+    def place(column: str):
+        return F.pmod(F.xxhash64(F.col(f"`{column}`")), F.lit(bits)) + 1
+
+    # Dealt by bucket first, or each task would send a bitmap of its own.
+    maps = (wanted.select(place(wanted.columns[0]).alias("place"))
+            .select(F.bitmap_bucket_number("place").alias("bucket"), F.bitmap_bit_position("place").alias("bit"))
+            .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    bit = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring(maps["bitmap"], F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(place(key)) == maps["bucket"]) & held, how)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, path: str) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough.
 
-    Their ids are written under ``path`` first: Spark then knows how few they are,
-    and picks their texts without shuffling all others.
+    Their ids are written under ``path`` first, to pick their texts without
+    shuffling any.  A text picked in vain finds no pair.
     """
     asked = _written(pairs.select(F.explode(F.array("a", "b")).alias("asked")).distinct(), path)
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(asked, F.col("id") == F.col("asked"), "left_semi")
+    texts = _perhaps_in(docs.select(F.col("doc_id").alias("id"), "text"), "id", asked)
     sets = W.with_text_struct(texts, "text", "s", T.StructType([T.StructField("set", _LONGS)]),
                               partial(_sets, width=width), ["id"])
     # A repeated id means a repeated row, or texts that share an id: the class
@@ -267,7 +292,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .select("id", F.coalesce("cluster", "id").alias("cluster"), F.coalesce("component", "id").alias("component")))
     unsettled = members.groupBy("cluster").agg(F.min("component").alias("m"), F.max("component").alias("x")).filter("m < x")
     members = _written(members.join(unsettled.select("cluster"), "cluster"), f"{folder}/members")
-    texts = slim.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    texts = _perhaps_in(slim, "doc_id", members.select("id"))
     sets = _written(W.with_text_struct(
         texts, "text", "s", T.StructType([T.StructField("set", T.ArrayType(T.IntegerType()))]),
         partial(_short_sets, width=shingle_words), ["doc_id"])
@@ -294,8 +319,7 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` with one row left of each group; rows equal in id and text count once.
 
     Rows that go and rows that repeat are found from their ids and hashes.  Only
-    repeats are shuffled with their texts, for as long as the list of marked rows is
-    small enough to broadcast.
+    they, and the few rows mistaken for them at first, are shuffled with their texts.
     """
     spark = docs.sparkSession
     found = near_duplicates(docs, doc_id, text, shingle_words).groupBy("doc_id", "text_hash").agg(
@@ -304,6 +328,8 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     marked = _written(found.select(F.struct("doc_id", "text_hash").alias(name), "stays"), S.work_dir(spark, "marked_rows"))
     keyed = docs.withColumn(name, F.struct(F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
                                            F.xxhash64(f"`{text}`").alias("text_hash")))
-    once = keyed.join(marked.select(name), name, "left_anti")
-    repeated = keyed.join(marked.filter("stays").select(name), name, "left_semi").dropDuplicates([name])
-    return once.unionByName(repeated).drop(name)
+    unmarked = _perhaps_in(keyed, name, marked.select(name), "left_anti")
+    doubtful = _perhaps_in(keyed, name, marked.select(name))
+    once = doubtful.join(marked.select(name), name, "left_anti")
+    repeated = doubtful.join(marked.filter("stays").select(name), name, "left_semi").dropDuplicates([name])
+    return unmarked.unionByName(once).unionByName(repeated).drop(name)
