@@ -9,7 +9,8 @@ Every ``*_rows`` function is a pure per-row projection: no shuffle, and a
 capture delivered twice gives its rows twice, each carrying its delivery order
 (``capstan.functions.delivery``).  The public projections keep the first
 delivery of each capture after projecting, so only the small typed rows are
-shuffled, never the raw bodies.
+shuffled, never the raw bodies.  Columns of the captures named in ``keep`` stay
+on the typed rows.
 """
 
 from __future__ import annotations
@@ -52,19 +53,19 @@ LIVE_SNAPSHOT_COLUMNS = [
 ]
 
 
-def parsed_live_maps(captures: DataFrame) -> DataFrame:
+def parsed_live_maps(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Live-map captures with their JSON (after the guard) parsed to a variant ``v``."""
     return _of_kind(captures, LIVE_MAP).select(
         "capture_id", "capture_date", F.col("captured_at").alias("r_time"),
         F.col("level").alias("row_level"),
-        J.parse(J.after_guard("body")).alias("v"), DELIVERY,
+        J.parse(J.after_guard("body")).alias("v"), DELIVERY, *keep,
     )
 
 
-def _snapshot_candidates(captures: DataFrame) -> DataFrame:
+def _snapshot_candidates(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stream rows plus one ``_marker`` row per parsed map without streams, so
     that such a map still takes part in choosing a capture's delivery."""
-    maps = parsed_live_maps(captures)
+    maps = parsed_live_maps(captures, keep)
     streams = F.when(F.col("v").isNotNull(), J.get("v", "$.payload.streams", "array<variant>"))
     exploded = maps.select("*", F.posexplode_outer(streams).alias("pos", "s"))
     s = "s"
@@ -91,7 +92,7 @@ def _snapshot_candidates(captures: DataFrame) -> DataFrame:
         J.get(s, "$.url", "string").alias("u_profile"),
         status.alias("status"),
         (F.col("pos").isNull() & F.col("v").isNotNull()).alias("_marker"),
-        DELIVERY,
+        DELIVERY, *keep,
     )
 
 
@@ -105,10 +106,10 @@ def live_snapshot_rows(captures: DataFrame) -> DataFrame:
     return _snapshot_candidates(captures).filter(~F.col("_marker")).drop("_marker")
 
 
-def live_snapshots(captures: DataFrame) -> DataFrame:
+def live_snapshots(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed stream sightings of each capture's first delivery, one row per
     ``(capture_id, pos)``."""
-    return first_delivery_rows(_snapshot_candidates(captures)).filter(~F.col("_marker")).drop("_marker")
+    return first_delivery_rows(_snapshot_candidates(captures, keep)).filter(~F.col("_marker")).drop("_marker")
 
 
 def video_id_log(snapshots: DataFrame) -> DataFrame:
@@ -287,7 +288,7 @@ ENGAGEMENT_STRING_COLUMNS = [
 ]
 
 
-def engagement_rows(captures: DataFrame) -> DataFrame:
+def engagement_rows(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Engagement rows from detail pages (repeats kept).
 
     A tombstone page is ``unavailable``; a page missing one of the six required
@@ -295,7 +296,7 @@ def engagement_rows(captures: DataFrame) -> DataFrame:
     """
     pages = _of_kind(captures, VIDEO_DETAIL).select(
         "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
-        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"), DELIVERY,
+        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"), DELIVERY, *keep,
     )
     t = F.col("t")
     complete = None
@@ -324,7 +325,7 @@ def engagement_rows(captures: DataFrame) -> DataFrame:
         whole_number(val("commentcount")).alias("comment_count"),
         whole_number(val("likecount")).alias("like_count"),
         whole_number(val("sharecount")).alias("share_count"),
-        "status", DELIVERY,
+        "status", DELIVERY, *keep,
     )
 
 
@@ -341,12 +342,12 @@ POST_BROADCAST_COLUMNS = [
 ]
 
 
-def post_broadcast_rows(captures: DataFrame) -> DataFrame:
+def post_broadcast_rows(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Post-broadcast page rows (repeats kept), with the full media source URLs."""
     pages = _of_kind(captures, VIDEO_PAGE).select(
         "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
         F.col("url").alias("video_link"), "body",
-        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"), DELIVERY,
+        P.is_tombstone("body").alias("tomb"), P.pair_tokens("body").alias("t"), DELIVERY, *keep,
     )
     t = F.col("t")
     status = F.when(F.col("tomb"), F.lit(UNAVAILABLE)).otherwise(F.lit(OK))
@@ -366,7 +367,7 @@ def post_broadcast_rows(captures: DataFrame) -> DataFrame:
         flag(val("isLiveVOD")).alias("is_live_vod"),
         val("ownerName").alias("owner_name"),
         *[_when_ok(F.col("status"), P.quoted_value("body", k)).alias(k) for k in POST_BROADCAST_URL_FIELDS],
-        "status", DELIVERY,
+        "status", DELIVERY, *keep,
     )
 
 

@@ -200,11 +200,13 @@ def nightly_video_facts(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     captures, path = _captures(spark, data_dir), _out(spark, out_dir, "video_facts")
     arrived = captures.filter(F.col("kind").isin(N.KINDS) & F.col("ingested_at").isNotNull())
-    for row in sorted(arrived.select(F.to_date("ingested_at").alias("day")).distinct().collect()):  # one row per night
-        N.load_arrivals(captures, row.day, path)
+    nights = sorted(arrived.select(F.to_date("ingested_at").alias("day")).distinct().collect())  # one row per night
+    observed = N.store_observations(arrived, path, "all")
+    for row in nights:
+        N.load_arrivals(captures, row.day, path, observed)
     facts = N.read_facts(spark, path)
     if facts is None:
-        facts = N.video_facts(captures, dt.date.min)
+        facts = N.video_facts(N.observations(captures), dt.date.min)
     return facts.select("capture_date", "video_id", "sightings", *N.LARGEST, "first_load", "last_load")
 
 

@@ -8,6 +8,7 @@ import hmac
 import json
 
 from capture_builders import LIVE_SCHEMA, live_rows, ts
+from pyspark.sql import functions as F
 
 from capstan.functions.jsonfields import fields
 from capstan.operators import facts as N
@@ -30,7 +31,7 @@ def arrivals(spark, rows):
     """Captures of 1 March unless the id names another day: (id, kind, day of arrival, video, body)."""
     at = lambda day: ts(f"2026-03-0{day}T10:00:00")
     return spark.createDataFrame(
-        [(i, kind, None, at(1), at(2 if "other" in i else 1).date(), video, None, at(day), body) for i, kind, day, video, body in rows],
+        [(i, kind, None, at(1), at(2 if "other" in (i or "") else 1).date(), video, None, at(day), body) for i, kind, day, video, body in rows],
         LIVE_SCHEMA)
 
 
@@ -54,6 +55,23 @@ def test_nightly_loads(spark, tmp_path):
     assert stored() == half | {(1, "v"): (3, 7.0, 4, None, 10, day(1), day(3))}
 
 
+def test_many_nights_from_stored_observations(spark, tmp_path):
+    rows = arrivals(spark, [
+        ("m", "live_map", 1, None, live_map()), ("m", "live_map", 2, None, live_map(8)),  # the first map has no streams
+        (None, "live_map", 2, None, live_map(2)), (None, "live_map", 3, None, live_map(4)),
+        ("p", "video_page", 1, "v", replay(4, 10)), ("p", "video_page", 2, "v", replay(5, 9)), ("p", "video_page", 3, "v", replay(5, 9)),
+        ("q", "video_page", 3, None, replay(7, 7)), ("e", "video_page", 3, "w", None), ("d", "video_detail", 3, "w", "")])
+    once, nightly, day = f"{tmp_path}/once", f"{tmp_path}/nightly", lambda k: dt.date(2026, 3, k)
+    observed = N.store_observations(rows, once, "all")
+    unreadable = rows.withColumn("body", F.raise_error(F.lit("read again")).cast("string"))
+    for k in (1, 2, 3):
+        N.load_arrivals(unreadable, day(k), once, observed)
+        N.load_arrivals(rows, day(k), nightly)
+    stored = lambda path: sorted(tuple(r) for r in N.read_facts(spark, path).select(
+        "video_id", "sightings", *N.LARGEST, "first_load", "last_load").collect())
+    assert stored(once) == stored(nightly) == [("v", 1, 2.0, 5, None, 10, day(1), day(2)), ("w", 0, None, None, None, None, day(3), day(3))]
+
+
 def test_shared_data_set(spark):
     caps = live_rows(spark, [
         ("m", "live_map", None, "2026-03-01T00:00:00", None, live_map(3, 4)),
