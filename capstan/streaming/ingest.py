@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +43,13 @@ PROJECTIONS = {
 LEDGER_COLUMNS = ["capture_id", "kind", "video_id", "capture_date", "status", "rows_emitted"]
 
 
-def ledger(captures: DataFrame) -> DataFrame:
-    """One row per capture and kind: video, day, status, rows emitted and when it was delivered."""
+def ledger(captures: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One row per capture and kind: video, day, status, rows emitted and when it was delivered.
+
+    ``snapshots`` are the ``live_snapshots`` of the same captures.
+    """
     status = capture_status(captures).withColumn("delivered_at", F.col(DELIVERY)["at"])
-    snapshot_rows = L.live_snapshots(captures).groupBy("capture_id").agg(F.count(F.lit(1)).alias("n"))
+    snapshot_rows = snapshots.groupBy("capture_id").agg(F.count(F.lit(1)).alias("n"))
     return first_delivery(status, ["capture_id", "kind"]).join(snapshot_rows, "capture_id", "left").select(
         "capture_id", "kind", "video_id", "capture_date", "status",
         F.when(F.col("kind") == L.LIVE_MAP, F.coalesce(F.col("n"), F.lit(0)))
@@ -68,18 +72,24 @@ def ingest_batch(batch: DataFrame, out_dir: str, may_repeat: bool = True) -> Non
 
     The new captures are cached once, and the independent appends are submitted
     as concurrent Spark jobs, which share the cluster instead of running one
-    after another.  ``may_repeat`` says that an earlier try may have stored part of
-    the batch.
+    after another.  The cache is filled before they start, as each executor would
+    otherwise read the batch for itself.  The ledger counts the live-map rows that
+    were appended, which wait for it on disk.  ``may_repeat`` says that an earlier
+    try may have stored part of the batch.
     """
     new = not_ingested(batch, f"{out_dir}/ledger").persist()
+    rows = {kind: project(new) for kind, (_, project, _) in PROJECTIONS.items()}
+    snapshots = rows[L.LIVE_MAP].persist(StorageLevel.DISK_ONLY)
     append = append_new if may_repeat else append_all
     try:
+        new.count()
         with ThreadPoolExecutor(max_workers=len(PROJECTIONS)) as pool:
-            for done in [pool.submit(append, project(new), f"{out_dir}/{table}", ["capture_id"], ["capture_date"])
-                         for table, project, _ in PROJECTIONS.values()]:
+            for done in [pool.submit(append, rows[kind], f"{out_dir}/{table}", ["capture_id"], ["capture_date"])
+                         for kind, (table, _, _) in PROJECTIONS.items()]:
                 done.result()
-        append_all(ledger(new), f"{out_dir}/ledger", ["capture_id"], ["bucket"])
+        append_all(ledger(new, snapshots), f"{out_dir}/ledger", ["capture_id"], ["bucket"])
     finally:
+        snapshots.unpersist()
         new.unpersist()
 
 

@@ -45,6 +45,22 @@ def test_runs_append_a_capture_once_whatever_its_later_bodies(spark, tmp_path):
     assert sightings(got) == sightings(L.live_snapshots(first.unionByName(second)))
 
 
+def test_a_batch_is_read_before_its_appends_start_and_its_maps_are_typed_once(spark, tmp_path, monkeypatch):
+    odd = [("n/1/a", "live_map", None, "2026-03-02T00:00:00", None, live_map("a", "b")),
+           ("n/1/a", "live_map", None, "2026-03-02T01:00:00", None, live_map("x")), (None, "live_map", None, "2026-03-02T00:00:00", None, live_map("a")),
+           ("n/1/c", "live_map", None, "2026-03-02T00:00:00", None, live_map()), ("n/1/d", "live_map", None, "2026-03-02T00:00:00", None, "{"),
+           ("n/1/a", "video_page", None, "2026-03-02T00:00:00", None, None)]
+    stored = lambda: len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before, held, append = stored(), [], ingest.append_new
+    monkeypatch.setattr(ingest, "append_new", lambda *args: (held.append(stored() > before), append(*args)))
+    monkeypatch.setattr(L, "live_snapshots", None)  # the ledger has no use for a second projection
+    ingest.ingest_batch(live_rows(spark, odd), str(tmp_path))
+    assert held == [True] * len(ingest.PROJECTIONS)
+    got = {(r.capture_id, r.kind): (r.status, r.rows_emitted) for r in spark.read.parquet(f"{tmp_path}/ledger").collect()}
+    assert got == {("n/1/a", "live_map"): ("ok", 2), (None, "live_map"): ("ok", 0), ("n/1/c", "live_map"): ("ok", 0),
+                   ("n/1/d", "live_map"): ("malformed", 1), ("n/1/a", "video_page"): ("ok", 1)}
+
+
 def test_channel_polls_append_once(spark, tmp_path):
     poll = lambda *ids: '{"ChannelBroadcasts":[%s]}' % ",".join(f'{{"Channel":{{"CID":"{i}","Name":"n"}}}}' for i in ids)
     for folder, at, ids in (("one", "2026-03-02T00:00:00", ["1"]), ("two", "2026-03-02T01:00:00", ["2", "3"])):
