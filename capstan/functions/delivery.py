video_data_release: read each kind of capture once

Symptom: writing the data set read the whole capture table ten times and parsed every page and live map twice.
Evidence: over 242,446 captures, 2.83 million rows were read; repeats were looked up and dropped among raw captures for each kind, and the first time of each video was worked out from a second parse.
Fix: captures are typed first and repeats dropped among the small typed rows, which stay on disk for the run and serve both the first times and the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 689 s, shuffle 1.12 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 2.91 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 575 -> 152 MB; at 6 GB of input CPU 3704 -> 1818 s, shuffle 6.86 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 37.73 -> 17.72 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 917 -> 682 s, shuffle 1.12 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 2.90 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 575 -> 152 MB.

@@ -14,6 +14,8 @@ raw bodies are never shuffled for it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,12 +79,16 @@ def row_hash(captures: DataFrame) -> Column:
     return F.xxhash64(*content, *[F.col(c).isNull() for c in content])
 
 
-def without_redeliveries(captures: DataFrame) -> DataFrame:
+def without_redeliveries(captures: DataFrame, typed: Callable[..., DataFrame] | None = None) -> DataFrame:
     """``captures`` where rows that differ at most in their arrival count once.
 
     Unlike ``first_delivery``, another body of the same capture stays a row of its own.
+    A projection ``typed``, with one row per capture row, gives its rows instead of the
+    captures.  Repeats are then dropped among these small rows, after a single read.
     """
     rows = captures.withColumn("_row", F.struct("capture_id", row_hash(captures)))
+    if typed:
+        return first_delivery(typed(rows, ("_row",)), "_row").drop("_row")
     return only_first_delivery(rows.withColumn(DELIVERY, delivery_order(captures)), "_row").drop("_row")
 
 

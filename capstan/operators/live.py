@@ -196,12 +196,12 @@ def live_place_hours(snapshots: DataFrame) -> DataFrame:
 # Viewer lists and player metadata
 # --------------------------------------------------------------------------
 
-def viewer_interaction_rows(captures: DataFrame) -> DataFrame:
+def viewer_interaction_rows(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Viewer-location lists, one row per viewers capture (repeats kept)."""
     rows = _of_kind(captures, VIEWERS).select(
         "capture_id", "video_id", "capture_date", F.col("captured_at").alias("r_time"),
         F.col("body").startswith("for").alias("guarded"),
-        J.parse(J.after_guard("body")).alias("v"), DELIVERY,
+        J.parse(J.after_guard("body")).alias("v"), DELIVERY, *keep,
     )
     ok = F.col("guarded") & F.col("v").isNotNull()
     lat_longs = F.coalesce(
@@ -215,7 +215,7 @@ def viewer_interaction_rows(captures: DataFrame) -> DataFrame:
         F.when(ok, J.get("v", "$.lid", "string")).alias("lid"),
         F.when(ok, lat_longs).otherwise(F.array().cast("array<string>")).alias("lat_longs"),
         F.when(ok, F.size(lat_longs).cast("bigint")).alias("interaction_count"),
-        status.alias("status"), DELIVERY,
+        status.alias("status"), DELIVERY, *keep,
     )
 
 

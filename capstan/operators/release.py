@@ -20,17 +20,15 @@ def keyed_hash(value: Column, secret: str) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))), 256)
 
 
-def measured_history(captures: DataFrame, secret: str) -> DataFrame:
-    """One row per observation of a live video: its kind, the seconds since the
-    video was first observed, and the counts that kind has.
+def observations(captures: DataFrame) -> DataFrame:
+    """One row per observation of a live video: its kind, time and the counts that kind has.
 
-    ``video_key`` stands for the video.  It cannot be had from the id without the
-    ``secret``, and nothing else of a capture is left.  A live map's streams count once
-    per capture; of other captures every row counts, but for repeated deliveries.
+    A live map's streams count once per capture; of other captures every row counts,
+    but for repeated deliveries.
     """
-    others = without_redeliveries(captures.filter(F.col("kind").isin(L.VIEWERS, L.VIDEO_DETAIL, L.VIDEO_PAGE)))
-    sources = {L.LIVE_MAP: L.live_snapshots(captures), L.VIEWERS: L.viewer_interaction_rows(others),
-               L.VIDEO_DETAIL: L.engagement_rows(others), L.VIDEO_PAGE: L.post_broadcast_rows(others)}
+    sources = {L.LIVE_MAP: L.live_snapshots(captures)} | {
+        kind: without_redeliveries(captures.filter(F.col("kind") == kind), typed) for kind, typed in (
+            (L.VIEWERS, L.viewer_interaction_rows), (L.VIDEO_DETAIL, L.engagement_rows), (L.VIDEO_PAGE, L.post_broadcast_rows))}
     seen = None
     for kind, rows in sources.items():
         own = rows.filter((F.col("status") == L.OK) & (F.col("video_id") != "")).select(
@@ -38,6 +36,18 @@ def measured_history(captures: DataFrame, secret: str) -> DataFrame:
             *[F.col(c) if c in rows.columns else F.lit(None).cast("double" if c == "viewer_count" else "bigint").alias(c)
               for c in COUNTS])
         seen = own if seen is None else seen.unionByName(own)
+    return seen
+
+
+def measured_history(captures: DataFrame, secret: str, seen: DataFrame | None = None) -> DataFrame:
+    """The observations of all live videos, with the seconds since the video was first
+    observed in place of the time.
+
+    ``video_key`` stands for the video.  It cannot be had from the id without the
+    ``secret``, and nothing else of a capture is left.  The ``observations`` are used
+    twice; a caller that keeps them meanwhile hands them over as ``seen``.
+    """
+    seen = observations(captures) if seen is None else seen
     first = seen.groupBy("video_id").agg(F.min("r_time").alias("first"))
     seconds = F.expr("(unix_micros(r_time) - unix_micros(first)) div 1000000")
     return seen.join(first, "video_id").select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import secrets
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,8 +221,14 @@ def video_data_release(spark: SparkSession, data_dir: str, secret: str | None =
     """
     secret = secret or spark.conf.get("spark.capstan.release.key", None) or secrets.token_hex(32)
     path = _out(spark, out_dir, "video_data_release")
-    rows = release.measured_history(_captures(spark, data_dir), secret)
-    rows.hint("rebalance", "video_key").sortWithinPartitions("video_key", "seconds", "kind").write.parquet(path)
+    captures = _captures(spark, data_dir)
+    seen = release.observations(captures).persist(StorageLevel.DISK_ONLY)
+    try:
+        seen.count()  # else the two uses of these rows would both start to make them
+        rows = release.measured_history(captures, secret, seen)
+        rows.hint("rebalance", "video_key").sortWithinPartitions("video_key", "seconds", "kind").write.parquet(path)
+    finally:
+        seen.unpersist()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from capstan.functions.jsonfields import fields
 from capstan.operators import facts as N
 from capstan.operators.quality import response_field_history
-from capstan.operators.release import measured_history
+from capstan.operators.release import measured_history, observations
 from capstan.sources.tables import TABLE_SCHEMAS
 
 GUARD = "for (;;);"
@@ -85,6 +85,15 @@ def test_shared_data_set(spark):
                           (key, "video_page", 86400, None, None, None, 1, None, 3)], key=str)
 
 
+def test_shared_data_set_reads_each_kind_once(spark):
+    page = (None, "video_page", "u", "2026-03-02T00:00:00", "v", replay(1, 2))
+    caps = live_rows(spark, [page, page, ("p", *page[1:]), (*page[:5], None), (*page[:5], None), (*page[:4], None, page[5]),
+                             ("d", "video_detail", None, "2026-03-02T00:00:00", "v", ""), ("w", "viewers", None, "2026-03-02T00:00:00", "v", None)])
+    got = sorted(((r.kind, r.seconds, r.like_count, r.view_count) for r in measured_history(caps, "made up").collect()), key=str)
+    assert got == [("video_page", 0, 1, 2), ("video_page", 0, 1, 2), ("video_page", 0, None, None)]
+    assert observations(caps)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+
+
 def test_field_inventory(spark):
     assert fields('[{"a.b": [[1, null], true], "": {"x": 1.5}, "k": 1, "k": "last"}]') == [
         ("[]", "object"), ("[].", "object"), ("[]..x", "number"), ("[].a.b", "array"), ("[].a.b[]", "array"),
